@@ -327,3 +327,192 @@ ORDER_GROUP_TABLE = WITH + "SELECT * FROM order_group_t"
 ORDER_ITEM_TABLE = WITH + "SELECT * FROM order_item_t"
 PRODUCT_DETAIL_TABLE = WITH + "SELECT * FROM product_detail_t"
 PRODUCT_GROUP_TABLE = WITH + "SELECT * FROM product_group_t"
+
+# Catalogue: feature tokens split on the literal pipe, trimmed of spaces only.
+_TOKENS = r"""
+pairs AS (SELECT DISTINCT product_code, COALESCE(features, '') AS features FROM product_feed),
+feature_tokens AS (
+  SELECT product_code, features, CAST(g.i AS INT) AS pos,
+         trim(string_split(features, '|')[g.i], ' ') AS token
+  FROM pairs CROSS JOIN LATERAL generate_series(1, len(string_split(features, '|'))) AS g(i)),
+labels AS (
+  SELECT token,
+    (contains(l, 'lining') OR contains(l, 'lined') OR contains(l, '%')) AS composition,
+    ((contains(l, 'available in') AND NOT (contains(l, 'size') OR contains(l, 'online') OR contains(l, 'also')))
+     OR (contains(l, 'colour') AND NOT (contains(l, 'sale') OR contains(l, 'photo')))
+     OR contains(l, 'choose from burgundy') OR contains(l, 'choose from either blue or pink')
+     OR contains(l, 'denim marl.') OR contains(l, 'hot pink.') OR contains(l, 'pink.')
+     OR contains(l, 'pale pink/') OR l = 'navy.') AS colour,
+    ((contains(l, 'age') OR contains(l, 'months') OR contains(l, 'mths') OR contains(l, 'birth')
+      OR contains(l, 'years') OR contains(l, 'month'))
+     AND NOT (contains(l, 'page') OR contains(l, 'luggage') OR contains(l, 'colour')
+              OR contains(l, 'storage') OR contains(l, 'pregnancy'))) AS age,
+    (contains(l, 'minutes') OR contains(l, 'mins')) AS time,
+    (contains(l, 'kg') AND contains(l, 'weigh')) AS weight,
+    ((contains(l, 'cm') OR contains(l, 'quot') OR contains(l, 'square') OR contains(l, 'size')
+      OR contains(l, 'metres') OR contains(l, 'mm'))
+     AND NOT (contains(l, 'fit') OR contains(l, 'love') OR contains(l, 'toy')
+              OR contains(l, 'trimester'))) AS length_size
+  FROM (SELECT DISTINCT token, lower(token) AS l FROM feature_tokens)),
+labelled AS (
+  SELECT labels.*, NOT (composition OR colour OR age OR time OR weight OR length_size)
+         AND token <> '' AS is_description FROM labels)
+"""
+
+WITH_TOKENS = "WITH " + _TOKENS.strip() + "\n"
+
+FEATURE_TOKENS = WITH_TOKENS + "SELECT * FROM feature_tokens"
+FEATURE_TOKEN_LABELS = WITH_TOKENS + "SELECT * FROM labelled"
+
+PRODUCT_FEATURES = WITH_TOKENS + r""",
+t AS (SELECT f.product_code, f.features, f.pos, f.token, l.* EXCLUDE (token)
+      FROM feature_tokens f JOIN labelled l ON f.token = l.token
+      WHERE f.product_code IS NOT NULL)
+SELECT product_code,
+  string_agg(CASE WHEN composition THEN token END, ' ' ORDER BY features, pos) AS composition_feature,
+  string_agg(CASE WHEN colour THEN token END, ' ' ORDER BY features, pos) AS colour_feature,
+  string_agg(CASE WHEN age THEN token END, ' ' ORDER BY features, pos) AS age_feature,
+  string_agg(CASE WHEN time THEN token END, ' ' ORDER BY features, pos) AS time_feature,
+  string_agg(CASE WHEN weight THEN token END, ' ' ORDER BY features, pos) AS weight_feature,
+  string_agg(CASE WHEN length_size THEN token END, ' ' ORDER BY features, pos) AS length_size_feature,
+  string_agg(CASE WHEN is_description THEN token END, ' ' ORDER BY features, pos) AS description_feature
+FROM t GROUP BY product_code
+"""
+
+CLEAN_PRODUCT_ROWS = "WITH pf AS (" + PRODUCT_FEATURES + "),\n" + _TABLES.strip() + r"""
+SELECT c.product_group, c.product_code, c.variant_code, c.name, c.cup, c.size, c.leg_length,
+       c.colour, c.price, c.description, pf.* EXCLUDE (product_code)
+FROM clean_product c JOIN pf ON c.product_code = pf.product_code
+"""
+
+PRODUCT_INFO_TABLE = "WITH pf AS (" + PRODUCT_FEATURES + r""")
+SELECT n.product_code, n.name, n.description, pf.* EXCLUDE (product_code)
+FROM (SELECT DISTINCT product_code, name, description FROM product_feed
+      WHERE product_code IS NOT NULL) n
+JOIN pf ON n.product_code = pf.product_code
+"""
+
+FEATURE_ROW_COUNT_GUARD = "WITH c AS (" + CLEAN_PRODUCT_ROWS + r""")
+SELECT (SELECT COUNT(*) FROM product_feed) AS input_rows, (SELECT COUNT(*) FROM c) AS output_rows,
+       (SELECT COUNT(*) FROM product_feed) = (SELECT COUNT(*) FROM c) AS passed
+"""
+
+UNTAGGED_TOKEN_FREQUENCY = WITH_TOKENS + r""",
+s AS (SELECT f.token, COUNT(DISTINCT f.product_code) AS products, COUNT(*) AS occurrences
+      FROM feature_tokens f JOIN labelled l ON f.token = l.token
+      WHERE l.is_description GROUP BY f.token)
+SELECT CAST(row_number() OVER (ORDER BY products DESC, occurrences DESC, token) AS INT) AS rank,
+       token, products, occurrences
+FROM s ORDER BY rank LIMIT 100
+"""
+
+CATALOGUE_ATTRIBUTE_PROFILE = r"""
+WITH c AS (
+  SELECT cup, size, leg_length, colour,
+         CASE WHEN rtrim(cup) <> '' THEN cup END AS c_cup,
+         CASE WHEN rtrim(size) = '0' THEN '00' WHEN rtrim(size) <> '' THEN size END AS c_size,
+         CASE WHEN rtrim(leg_length) <> '' THEN leg_length END AS c_leg_length,
+         CASE WHEN rtrim(colour) <> '' THEN colour END AS c_colour
+  FROM product_feed)
+SELECT 'cup' AS attribute, COUNT(*) FILTER (WHERE cup IS NULL) AS null_rows,
+       COUNT(*) FILTER (WHERE rtrim(cup) = '') AS blank_rows,
+       COUNT(*) FILTER (WHERE rtrim(cup) <> '' AND (cup LIKE ' %' OR cup LIKE '% ')) AS padded_rows,
+       COUNT(DISTINCT c_cup) AS clean_values FROM c
+UNION ALL
+SELECT 'size', COUNT(*) FILTER (WHERE size IS NULL), COUNT(*) FILTER (WHERE rtrim(size) = ''),
+       COUNT(*) FILTER (WHERE rtrim(size) <> '' AND (size LIKE ' %' OR size LIKE '% ')),
+       COUNT(DISTINCT c_size) FROM c
+UNION ALL
+SELECT 'leg_length', COUNT(*) FILTER (WHERE leg_length IS NULL), COUNT(*) FILTER (WHERE rtrim(leg_length) = ''),
+       COUNT(*) FILTER (WHERE rtrim(leg_length) <> '' AND (leg_length LIKE ' %' OR leg_length LIKE '% ')),
+       COUNT(DISTINCT c_leg_length) FROM c
+UNION ALL
+SELECT 'colour', COUNT(*) FILTER (WHERE colour IS NULL), COUNT(*) FILTER (WHERE rtrim(colour) = ''),
+       COUNT(*) FILTER (WHERE rtrim(colour) <> '' AND (colour LIKE ' %' OR colour LIKE '% ')),
+       COUNT(DISTINCT c_colour) FROM c
+"""
+
+VARIANT_MULTI_GROUP = r"""
+WITH p AS (SELECT DISTINCT product_group, variant_code FROM product_feed)
+SELECT variant_code, COUNT(*) AS n_groups,
+       list_sort(list_distinct(list(product_group) FILTER (WHERE product_group IS NOT NULL))) AS groups
+FROM p GROUP BY variant_code HAVING COUNT(*) >= 2
+"""
+
+# Audit checks over the built tables.
+CHECK_PRIMARY_KEYS = WITH + r""",
+pf AS (SELECT DISTINCT product_code FROM clean_product),
+k AS (
+  SELECT 'location_region' AS table_name, [region] AS key_parts, COUNT(*) AS rows FROM location_region_t GROUP BY region
+  UNION ALL SELECT 'location_county', [county], COUNT(*) FROM location_county_t GROUP BY county
+  UNION ALL SELECT 'location_city', [city], COUNT(*) FROM location_city_t GROUP BY city
+  UNION ALL SELECT 'customer', [CAST(customer_city_id AS VARCHAR)], COUNT(*) FROM customer_t GROUP BY customer_city_id
+  UNION ALL SELECT 'order_group', [order_number], COUNT(*) FROM order_group_t GROUP BY order_number
+  UNION ALL SELECT 'product_info', [product_code], COUNT(*)
+            FROM (SELECT DISTINCT product_code, name, description FROM clean_product) GROUP BY product_code
+  UNION ALL SELECT 'product_detail', [variant_code], COUNT(*) FROM product_detail_t GROUP BY variant_code
+  UNION ALL SELECT 'product_group', [product_group, variant_code], COUNT(*) FROM product_group_t GROUP BY product_group, variant_code
+  UNION ALL SELECT 'order_item', [order_item_number], COUNT(*) FROM order_item_t GROUP BY order_item_number)
+SELECT * FROM k WHERE rows > 1 OR list_count(key_parts) < len(key_parts)
+"""
+
+CHECK_ORDER_NUMBERS = r"""
+SELECT order_number, COUNT(*) AS lines FROM order_line_feed GROUP BY order_number
+HAVING NOT COALESCE(contains(lower(order_number), 'or\') AND length(trim(order_number, ' ')) = 14
+                    AND substring(trim(order_number, ' '), 12, 1) = '\', false)
+"""
+
+CHECK_ITEM_NUMBERS = r"""
+SELECT order_item_number, order_number, COUNT(*) AS lines FROM order_line_feed
+GROUP BY order_item_number, order_number
+HAVING NOT COALESCE(contains(lower(order_item_number), lower(trim(order_number, ' '))), false)
+"""
+
+DUPLICATE_ORDER_LINES = r"""
+SELECT *, COUNT(*) AS copies FROM order_line_feed GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+CHECK_DEPENDENCIES = r"""
+WITH d AS (
+  SELECT 'customer_feed.id->gender,first_name,last_name,date_registered,city' AS dependency,
+         CAST(id AS VARCHAR) AS lhs_value, COUNT(*) AS n_values
+  FROM (SELECT DISTINCT id, gender, first_name, last_name, date_registered, city FROM customer_feed WHERE id IS NOT NULL) GROUP BY id
+  UNION ALL SELECT 'customer_feed.city->county', city, COUNT(*)
+  FROM (SELECT DISTINCT city, county FROM customer_feed WHERE city IS NOT NULL) GROUP BY city
+  UNION ALL SELECT 'customer_feed.county->region', county, COUNT(*)
+  FROM (SELECT DISTINCT county, region FROM customer_feed WHERE county IS NOT NULL) GROUP BY county
+  UNION ALL SELECT 'customer_feed.region->country', region, COUNT(*)
+  FROM (SELECT DISTINCT region, country FROM customer_feed WHERE region IS NOT NULL) GROUP BY region
+  UNION ALL SELECT 'order_line_feed.order_number->order_create_date,order_status_code,billing_currency,customer_city_id', order_number, COUNT(*)
+  FROM (SELECT DISTINCT order_number, order_create_date, order_status_code, billing_currency, customer_city_id FROM order_line_feed WHERE order_number IS NOT NULL) GROUP BY order_number
+  UNION ALL SELECT 'product_feed.variant_code->product_code,price', variant_code, COUNT(*)
+  FROM (SELECT DISTINCT variant_code, product_code, price FROM product_feed WHERE variant_code IS NOT NULL) GROUP BY variant_code
+  UNION ALL SELECT 'product_feed.product_code->name', product_code, COUNT(*)
+  FROM (SELECT DISTINCT product_code, name FROM product_feed WHERE product_code IS NOT NULL) GROUP BY product_code)
+SELECT * FROM d WHERE n_values > 1
+"""
+
+CHECK_FOREIGN_KEYS = WITH + r""",
+pi AS (SELECT DISTINCT product_code FROM clean_product),
+f AS (
+  SELECT 'location_county.region' AS reference, [c.region] AS key_parts, COUNT(*) AS child_rows
+  FROM location_county_t c WHERE c.region IS NOT NULL
+    AND c.region NOT IN (SELECT region FROM location_region_t WHERE region IS NOT NULL) GROUP BY c.region
+  UNION ALL SELECT 'location_city.county', [c.county], COUNT(*) FROM location_city_t c
+  WHERE c.county IS NOT NULL AND c.county NOT IN (SELECT county FROM location_county_t WHERE county IS NOT NULL) GROUP BY c.county
+  UNION ALL SELECT 'customer.city', [c.city], COUNT(*) FROM customer_t c
+  WHERE c.city IS NOT NULL AND c.city NOT IN (SELECT city FROM location_city_t WHERE city IS NOT NULL) GROUP BY c.city
+  UNION ALL SELECT 'order_group.customer_city_id', [CAST(c.customer_city_id AS VARCHAR)], COUNT(*) FROM order_group_t c
+  WHERE c.customer_city_id IS NOT NULL AND c.customer_city_id NOT IN (SELECT customer_city_id FROM customer_t WHERE customer_city_id IS NOT NULL) GROUP BY c.customer_city_id
+  UNION ALL SELECT 'product_detail.product_code', [c.product_code], COUNT(*) FROM product_detail_t c
+  WHERE c.product_code IS NOT NULL AND c.product_code NOT IN (SELECT product_code FROM pi) GROUP BY c.product_code
+  UNION ALL SELECT 'product_group.variant_code', [c.variant_code], COUNT(*) FROM product_group_t c
+  WHERE c.variant_code IS NOT NULL AND c.variant_code NOT IN (SELECT variant_code FROM product_detail_t WHERE variant_code IS NOT NULL) GROUP BY c.variant_code
+  UNION ALL SELECT 'order_item.order_number', [c.order_number], COUNT(*) FROM order_item_t c
+  WHERE c.order_number IS NOT NULL AND c.order_number NOT IN (SELECT order_number FROM order_group_t WHERE order_number IS NOT NULL) GROUP BY c.order_number
+  UNION ALL SELECT 'order_item.product_group,variant_code', [c.product_group, c.variant_code], COUNT(*) FROM order_item_t c
+  WHERE c.product_group IS NOT NULL AND c.variant_code IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM product_group_t p WHERE p.product_group = c.product_group AND p.variant_code = c.variant_code)
+  GROUP BY c.product_group, c.variant_code)
+SELECT * FROM f
+"""
