@@ -516,3 +516,136 @@ f AS (
   GROUP BY c.product_group, c.variant_code)
 SELECT * FROM f
 """
+
+# Order entry, stated per request with correlated "lower seq" conditions.
+_ENTRY = r"""
+o0 AS (SELECT DISTINCT ON (seq) * FROM order_requests ORDER BY seq),
+i0 AS (SELECT DISTINCT ON (seq) * FROM item_requests ORDER BY seq),
+stored_orders AS (SELECT DISTINCT order_number FROM order_line_feed),
+stored_items AS (SELECT DISTINCT order_item_number FROM order_line_feed),
+ids AS (SELECT DISTINCT id FROM customer_feed WHERE id IS NOT NULL),
+cat AS (SELECT DISTINCT variant_code, product_code, price FROM product_detail_t),
+o1 AS (
+  SELECT o0.*, CASE WHEN regexp_full_match(trim(customer_city_id, ' '), '[+-]?[0-9]+')
+                    THEN TRY_CAST(trim(customer_city_id, ' ') AS BIGINT) END AS cid
+  FROM o0),
+o2 AS (
+  SELECT o1.*, CASE
+    WHEN (customer_city_id IS NOT NULL AND cid IS NULL) OR length(order_number) > 32 THEN 'bad_value'
+    WHEN order_number IS NULL OR order_create_date IS NULL OR customer_city_id IS NULL THEN 'null_value'
+    WHEN NOT COALESCE(contains(lower(order_number), 'or\') AND length(trim(order_number, ' ')) = 14
+                      AND substring(trim(order_number, ' '), 12, 1) = '\', false) THEN 'invalid_number'
+    WHEN cid NOT IN (SELECT id FROM ids) THEN 'unknown_customer'
+    WHEN order_number IN (SELECT order_number FROM stored_orders) THEN 'duplicate_key'
+  END AS r FROM o1),
+orders_decided AS (
+  SELECT a.seq, 'order' AS kind, a.order_number, a.order_number AS record_number,
+         COALESCE(a.r, CASE WHEN EXISTS (SELECT 1 FROM o2 b WHERE b.r IS NULL
+                                         AND b.order_number = a.order_number AND b.seq < a.seq)
+                            THEN 'duplicate_key' ELSE 'accepted' END) AS outcome,
+         a.order_create_date, a.cid, a.submitted_at
+  FROM o2 a),
+i2 AS (
+  SELECT i0.*, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM cat c WHERE c.variant_code = i0.variant_code
+                     AND c.product_code = i0.product_code AND c.price = i0.unit_price) THEN 'unknown_product'
+    WHEN length(order_item_number) > 32 OR length(order_number) > 32 THEN 'bad_value'
+    WHEN quantity IS NULL THEN 'null_value'
+    WHEN NOT COALESCE(contains(lower(order_item_number), lower(trim(order_number, ' '))), false) THEN 'invalid_number'
+    WHEN order_number NOT IN (SELECT order_number FROM stored_orders)
+     AND NOT EXISTS (SELECT 1 FROM orders_decided d WHERE d.outcome = 'accepted'
+                     AND d.order_number = i0.order_number AND d.seq < i0.seq) THEN 'unknown_order'
+    WHEN product_group IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_group_t g
+         WHERE g.product_group = i0.product_group AND g.variant_code = i0.variant_code) THEN 'unknown_group_variant'
+    WHEN order_item_number IN (SELECT order_item_number FROM stored_items) THEN 'duplicate_key'
+  END AS r FROM i0),
+items_decided AS (
+  SELECT a.seq, 'item' AS kind, a.order_number, a.order_item_number AS record_number,
+         COALESCE(a.r, CASE WHEN EXISTS (SELECT 1 FROM i2 b WHERE b.r IS NULL
+                                         AND b.order_item_number = a.order_item_number AND b.seq < a.seq)
+                            THEN 'duplicate_key' ELSE 'accepted' END) AS outcome,
+         a.product_group, a.variant_code, a.quantity, a.unit_price, a.submitted_at
+  FROM i2 a)
+"""
+
+WITH_ENTRY = WITH + "," + _ENTRY
+
+ORDER_ENTRY_BATCH = WITH_ENTRY + r"""
+SELECT seq, kind, order_number, record_number, outcome FROM orders_decided
+UNION ALL SELECT seq, kind, order_number, record_number, outcome FROM items_decided
+"""
+
+CREATE_ORDERS = WITH_ENTRY + r"""
+SELECT seq, order_number, order_create_date, 0 AS order_status_code, 'GBP' AS billing_currency,
+       cid AS customer_city_id, CAST(0 AS BIGINT) AS total_line_items,
+       CAST(0 AS DECIMAL(19,4)) AS saved_total
+FROM orders_decided WHERE outcome = 'accepted'
+"""
+
+CREATE_ORDER_ITEMS = WITH_ENTRY + r"""
+SELECT seq, record_number AS order_item_number, order_number, product_group, variant_code, quantity,
+       CAST(quantity * unit_price AS DECIMAL(19,4)) AS line_item_total
+FROM items_decided WHERE outcome = 'accepted'
+"""
+
+REJECTED_REQUESTS = WITH_ENTRY + r"""
+SELECT seq, kind, order_number, record_number, outcome AS reason FROM orders_decided WHERE outcome <> 'accepted'
+UNION ALL
+SELECT seq, kind, order_number, record_number, outcome FROM items_decided WHERE outcome <> 'accepted'
+"""
+
+REFRESH_ORDER_TOTALS = WITH_ENTRY + r""",
+new_items AS (SELECT order_number, quantity, CAST(quantity * unit_price AS DECIMAL(19,4)) AS line_item_total
+              FROM items_decided WHERE outcome = 'accepted'),
+touched AS (SELECT DISTINCT order_number FROM new_items),
+lines AS (SELECT order_number, quantity, line_item_total FROM order_item_t
+          WHERE order_number IN (SELECT order_number FROM touched)
+          UNION ALL SELECT * FROM new_items),
+totals AS (SELECT order_number, CAST(SUM(quantity) AS BIGINT) AS total_line_items,
+                  CAST(SUM(line_item_total) AS DECIMAL(19,4)) AS saved_total FROM lines GROUP BY ALL),
+headers AS (SELECT * FROM order_headers WHERE order_number IN (SELECT order_number FROM touched)
+            UNION ALL
+            SELECT order_number, order_create_date, 0, 'GBP', cid FROM orders_decided
+            WHERE outcome = 'accepted' AND order_number IN (SELECT order_number FROM touched))
+SELECT h.*, t.total_line_items, t.saved_total FROM headers h JOIN totals t ON h.order_number = t.order_number
+"""
+
+REQUEST_OUTCOME_DAILY = WITH_ENTRY + r"""
+SELECT CAST(submitted_at AS DATE) AS day, kind, outcome, COUNT(*) AS requests
+FROM (SELECT kind, outcome, submitted_at FROM orders_decided
+      UNION ALL SELECT kind, outcome, submitted_at FROM items_decided)
+GROUP BY ALL
+"""
+
+CATALOGUE_MATCH = WITH + r"""
+SELECT DISTINCT ON (seq) seq, variant_code, product_code, unit_price FROM item_requests i
+WHERE EXISTS (SELECT 1 FROM product_detail_t c WHERE c.variant_code = i.variant_code
+              AND c.product_code = i.product_code AND c.price = i.unit_price)
+ORDER BY seq
+"""
+
+CATALOGUE_MISS = WITH + r"""
+SELECT DISTINCT ON (seq) seq, variant_code, product_code, unit_price FROM item_requests i
+WHERE NOT EXISTS (SELECT 1 FROM product_detail_t c WHERE c.variant_code = i.variant_code
+              AND c.product_code = i.product_code AND c.price = i.unit_price)
+ORDER BY seq
+"""
+
+ORDER_LOOKUP_TOTALS = WITH + r"""
+SELECT r.order_number, CAST(SUM(i.quantity) AS BIGINT) AS total_line_items,
+       CAST(SUM(i.line_item_total) AS DECIMAL(19,4)) AS saved_total
+FROM (SELECT DISTINCT order_number FROM item_requests) r
+LEFT JOIN order_item_t i ON r.order_number = i.order_number
+GROUP BY r.order_number
+"""
+
+EARLY_ITEM_REQUESTS = r"""
+WITH i AS (SELECT DISTINCT ON (seq) * FROM item_requests ORDER BY seq),
+o AS (SELECT DISTINCT ON (seq) * FROM order_requests ORDER BY seq),
+m AS (SELECT i.seq, i.order_number, i.submitted_at,
+             (SELECT MIN(o.seq) FROM o WHERE o.order_number = i.order_number AND o.seq > i.seq) AS header_seq
+      FROM i)
+SELECT m.seq, m.order_number, m.header_seq,
+       CAST(trunc((epoch_us(o.submitted_at) - epoch_us(m.submitted_at)) / 1000000.0) AS BIGINT) AS gap_seconds
+FROM m JOIN o ON o.seq = m.header_seq
+"""
