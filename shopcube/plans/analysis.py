@@ -259,3 +259,28 @@ def sales_by_billing_currency(spark: SparkSession, root: str) -> DataFrame:
         F.sum("units").cast("bigint").alias("units"),
         F.sum("sales_dec").alias("sales_dec"))
     return with_sales_double(out).select("billing_currency", "year", "orders", "units", "sales")
+
+
+def build_cube_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Both facts at the finest browsable grain (sums and counts only)."""
+    from shopcube.operators.summary import build_summary
+    model = model_of(spark, root)
+    return build_summary(model.warehouse.order_item, model.order_dimension,
+                         model.order_facts, model.product_dimension)
+
+
+# A representative cube-browser request: all four measures by country, quarter and
+# status, restricted to the last two full years.
+DEFAULT_CUBE_REQUEST = {
+    "measures": ("orders", "units", "sales", "share"),
+    "by": ("country", "quarter", "order_status_code"),
+    "where": {"year": ("2018", "2019")},
+}
+
+
+def cube_query(spark: SparkSession, root: str, measures=None, by=None, where=None) -> DataFrame:
+    """Any measures by any attributes with member filters, as the cube browser did."""
+    from shopcube.operators.cube import cube_query as run
+    req = DEFAULT_CUBE_REQUEST
+    return run(model_of(spark, root), measures or req["measures"], by or req["by"],
+               req["where"] if where is None else where)

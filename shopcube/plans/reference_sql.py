@@ -649,3 +649,18 @@ SELECT m.seq, m.order_number, m.header_seq,
        CAST(trunc((epoch_us(o.submitted_at) - epoch_us(m.submitted_at)) / 1000000.0) AS BIGINT) AS gap_seconds
 FROM m JOIN o ON o.seq = m.header_seq
 """
+
+BUILD_CUBE_SUMMARY = WITH + r"""
+SELECT order_status_code, year, quarter, month, day, country, region, city,
+       NULL::VARCHAR AS product_group, NULL::VARCHAR AS product_code, NULL::BOOLEAN AS is_unknown,
+       COUNT(*) AS orders, NULL::BIGINT AS units, NULL::DECIMAL(29,4) AS sales
+FROM order_facts GROUP BY ALL
+UNION ALL
+SELECT l.order_status_code, l.year, l.quarter, l.month, l.day, p.country, p.region, p.city,
+       l.product_group, l.product_code, l.is_unknown, 0, CAST(SUM(l.quantity) AS BIGINT),
+       CAST(SUM(l.line_item_total) AS DECIMAL(29,4))
+FROM line_product_facts l
+JOIN (SELECT DISTINCT order_number, country, region, city FROM order_facts) p
+  ON l.order_number = p.order_number
+GROUP BY ALL
+"""
