@@ -126,3 +126,14 @@ def variant_multi_group(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_groups"),
                  F.array_sort(F.collect_set("product_group")).alias("groups"))
             .where(F.col("n_groups") >= 2))
+
+
+def feature_token_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Category suggested by a model trained on rule-tagged tokens, for each distinct
+    token no rule tags."""
+    from shopcube.operators import token_classifier as tc
+    tokens = feat.feature_tokens(_feed(spark, root))
+    labelled = tc.labelled_tokens(tokens)
+    model = tc.train(labelled.where(F.col("category").isNotNull()))
+    untagged = labelled.where(F.col("is_description")).select("token")
+    return tc.classify(model, untagged)

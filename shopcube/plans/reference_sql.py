@@ -664,3 +664,15 @@ JOIN (SELECT DISTINCT order_number, country, region, city FROM order_facts) p
   ON l.order_number = p.order_number
 GROUP BY ALL
 """
+
+# A streamed run ends equal to the batch decision over all requests read.
+STREAM_ORDER_ENTRY = ORDER_ENTRY_BATCH
+
+# Streaming the order-line export ends with the order table of the whole export.
+STREAM_ORDER_LINE_LOAD = ORDER_GROUP_TABLE
+
+STREAM_DAILY_SALES = WITH_ENTRY + r"""
+SELECT CAST(submitted_at AS DATE) AS day, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(SUM(CAST(quantity * unit_price AS DECIMAL(19,4))) AS DECIMAL(29,4)) AS sales
+FROM items_decided WHERE outcome = 'accepted' GROUP BY ALL
+"""
