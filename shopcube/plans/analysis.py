@@ -284,3 +284,39 @@ def cube_query(spark: SparkSession, root: str, measures=None, by=None, where=Non
     req = DEFAULT_CUBE_REQUEST
     return run(model_of(spark, root), measures or req["measures"], by or req["by"],
                req["where"] if where is None else where)
+
+
+def unlisted_line_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose (group, variant) pair the catalogue does not list, per group: what
+    the product reports leave out.  Lines are summed per pair first, so the anti-join
+    runs on distinct pairs."""
+    model = model_of(spark, root)
+    pairs = (model.line_facts
+             .where(F.col("product_group").isNotNull() & F.col("variant_code").isNotNull())
+             .groupBy("product_group", "variant_code")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                  F.sum("line_item_total").alias("sales_dec")))
+    listed = model.product_dimension.select("product_group", "variant_code").distinct()
+    missing = pairs.join(listed, ["product_group", "variant_code"], "left_anti")
+    out = missing.groupBy("product_group").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"), F.sum("sales_dec").alias("sales_dec"))
+    return with_sales_double(out).select("product_group", "lines", "units", "sales")
+
+
+def summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Country, year and status cells from the cube summary beside the direct query,
+    with a flag telling whether all three measures agree."""
+    from shopcube.operators.summary import query_summary
+    by = ["country", "year", "order_status_code"]
+    summary = query_summary(build_cube_summary(spark, root), by).select(
+        *by, F.col("orders").alias("summary_orders"), F.col("units").alias("summary_units"),
+        F.col("sales").cast("double").alias("summary_sales"))
+    direct = _cells(model_of(spark, root), by, "full").select(
+        *by, F.col("orders").alias("direct_orders"), F.col("units").alias("direct_units"),
+        F.col("sales").alias("direct_sales"))
+    both = null_safe_join(summary, direct, by, "full")
+    same = (F.col("summary_orders").eqNullSafe(F.col("direct_orders"))
+            & F.col("summary_units").eqNullSafe(F.col("direct_units"))
+            & F.col("summary_sales").eqNullSafe(F.col("direct_sales")))
+    return both.withColumn("matches", same)

@@ -676,3 +676,13 @@ SELECT CAST(submitted_at AS DATE) AS day, COUNT(*) AS lines, CAST(SUM(quantity)
        CAST(SUM(CAST(quantity * unit_price AS DECIMAL(19,4))) AS DECIMAL(29,4)) AS sales
 FROM items_decided WHERE outcome = 'accepted' GROUP BY ALL
 """
+
+UNLISTED_LINE_SALES = WITH + r"""
+SELECT l.product_group, COUNT(*) AS lines, CAST(SUM(l.quantity) AS BIGINT) AS units,
+       CAST(SUM(l.line_item_total) AS DOUBLE) AS sales
+FROM line_facts l
+WHERE l.product_group IS NOT NULL AND l.variant_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM product_dimension p
+                  WHERE p.product_group = l.product_group AND p.variant_code = l.variant_code)
+GROUP BY l.product_group
+"""
