@@ -17,6 +17,12 @@ from shopcube.functions.text import text_length, trim_spaces
 from shopcube.schemas import FOREIGN_KEYS, TABLE_SPECS, ForeignKey, TableSpec
 
 
+def filter_equals(df: DataFrame, **values) -> DataFrame:
+    """Conjunctive equality lookup: rows whose columns equal all given values."""
+    preds = [F.col(c) == F.lit(v) for c, v in values.items()]
+    return df.where(reduce(lambda a, b: a & b, preds)) if preds else df
+
+
 def key_parts(cols: Sequence[str]) -> Column:
     """The key as an array of text, NULL parts kept as NULL."""
     return F.array(*[F.col(c).cast("string") for c in cols])

@@ -14,7 +14,7 @@ before any join, which shrinks the join inputs to order grain.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -125,13 +125,22 @@ def _columns_of(where: Column | Mapping | None) -> set[str]:
 
 @dataclass
 class CubeModel:
-    """Dimensions and facts of one warehouse, built lazily."""
+    """Dimensions and facts of one warehouse, built lazily.
+
+    ``order_attributes`` holds named calculations on the order dimension (a row
+    expression usable as an attribute, like the text date attributes)."""
 
     warehouse: Warehouse
+    order_attributes: dict[str, Column] = field(default_factory=dict)
+
+    def with_attribute(self, name: str, expr: Column) -> "CubeModel":
+        """A model whose order dimension has one more computed attribute."""
+        return CubeModel(self.warehouse, {**self.order_attributes, name: expr})
 
     @cached_property
     def order_dimension(self) -> DataFrame:
-        return order_dimension(self.warehouse.order_headers)
+        dim = order_dimension(self.warehouse.order_headers)
+        return dim.withColumns(self.order_attributes) if self.order_attributes else dim
 
     @cached_property
     def customer_dimension(self) -> DataFrame:
@@ -158,12 +167,22 @@ class CubeModel:
 
     # -- measures ---------------------------------------------------------------------
 
+    @cached_property
+    def order_facts_with_attributes(self) -> DataFrame:
+        if not self.order_attributes:
+            return self.order_facts
+        extra = self.order_dimension.select(
+            "order_number", "order_create_date", "order_status_code", "customer_city_id",
+            *self.order_attributes)
+        places = self.customer_dimension.select("customer_city_id", "city", "region", "country")
+        return extra.join(places, "customer_city_id", "left")
+
     def orders(self, by: Sequence[str], where: Column | Mapping | None = None,
                name: str = "orders", source: str = "facts") -> DataFrame:
         """Count of order rows per ``by`` cell: rows of the order facts (one per
         header and customer place match) or, with ``source='dimension'``, of the order
         dimension (one per header), which needs no customer join."""
-        facts = self.order_facts if source == "facts" else self.order_dimension
+        facts = self.order_facts_with_attributes if source == "facts" else self.order_dimension
         pred = _as_predicate(where)
         if pred is not None:
             facts = facts.where(pred)
@@ -187,7 +206,8 @@ class CubeModel:
         line counts once per place of its order."""
         needed = list(dict.fromkeys([*by, *sorted(_columns_of(where))]))
         product = [c for c in needed if c in PRODUCT_ATTRIBUTES]
-        order_cols = [c for c in needed if c in ORDER_ATTRIBUTES and c != "order_number"]
+        order_attrs = set(ORDER_ATTRIBUTES) | set(self.order_attributes)
+        order_cols = [c for c in needed if c in order_attrs and c != "order_number"]
         place = [c for c in needed if c in PLACE_ATTRIBUTES]
         if place and "customer_city_id" in order_cols:
             # With places, the customer is a leaf of the location hierarchy and comes
@@ -249,9 +269,24 @@ def status_share(df: DataFrame, by_without_status: Sequence[str], orders: str =
     return safe_ratio(F.col(orders), denom)
 
 
+def empty_cells(result: DataFrame, members: DataFrame, keys: Sequence[str],
+                ratio_columns: Sequence[str] = ("share",)) -> DataFrame:
+    """Keep every member combination: cells without facts get NULL measures and a
+    ratio of 0.  ``members`` lists the combinations (one column per key)."""
+    dense = null_safe_join(members.select(*keys).distinct(), result, list(keys), "left")
+    fix = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ratio_columns if c in result.columns}
+    return dense.withColumns(fix) if fix else dense
+
+
+def with_measure(result: DataFrame, name: str, expr: Column) -> DataFrame:
+    """A calculated member: an expression over the measures, evaluated per cell."""
+    return result.withColumn(name, expr)
+
+
 def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
                where: Column | Mapping | None = None, non_empty: bool = True,
-               unrelated: str = "repeat") -> DataFrame:
+               unrelated: str = "repeat",
+               calculated: Mapping[str, Column] | None = None) -> DataFrame:
     """Any of orders, units, sales and share by any attributes, with filters.
 
     Each grain is aggregated separately: orders ignore product attributes (the order
@@ -289,4 +324,17 @@ def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
         if non_empty and want_orders and product_by:
             result = result.where(F.col("units").isNotNull() | F.col("sales").isNotNull())
     cols = [*by] + [m for m in ("orders", "units", "sales", "share") if m in measures]
-    return result.select(*cols)
+    result = result.select(*cols)
+    if not non_empty:
+        grid = None
+        for attr in by:
+            src = (model.product_members([attr]) if attr in PRODUCT_ATTRIBUTES
+                   else model.customer_dimension if attr in PLACE_ATTRIBUTES
+                   else model.order_dimension)
+            col = src.select(attr).distinct()
+            grid = col if grid is None else grid.crossJoin(col)
+        if grid is not None:
+            result = empty_cells(result, grid, by)
+    for name, expr in (calculated or {}).items():
+        result = with_measure(result, name, expr)
+    return result

@@ -45,16 +45,26 @@ def migrate(spark: SparkSession, root: str, publish_root: str) -> DataFrame:
     if not guard["passed"]:
         summary = _summary(wh.tables(), wh.order_line_feed)
         return summary.withColumn("published", F.lit(False))
+    version_tag = f"migration-{hashlib.sha1(root.encode()).hexdigest()[:8]}"
+    clean, rows = publish_tables(wh.tables(), wh.order_line_feed, publish_root, version_tag)
+    result = [(r["table_name"], r["row_count"], r["violations"], clean) for r in rows]
+    return spark.createDataFrame(result, RESULT_SCHEMA)
+
+
+def publish_tables(tables: dict[str, DataFrame], order_line_feed: DataFrame,
+                   publish_root: str, batch_id: str) -> tuple[bool, list]:
+    """Stage the nine tables, audit the staged copies, and make them current only when
+    the audit finds nothing.  Returns whether they were published and the nine summary
+    rows (row count and findings per table)."""
+    spark = order_line_feed.sparkSession
     store = VersionedTables(spark, publish_root)
-    version = store.stage({name: wh.tables()[name] for name in TABLE_ORDER})
+    version = store.stage({name: tables[name] for name in TABLE_ORDER})
     staged = {name: store.read(name, version) for name in TABLE_ORDER}
-    summary = _summary(staged, wh.order_line_feed)
-    rows = summary.collect()  # nine rows
+    rows = _summary(staged, order_line_feed).collect()
     clean = sum(r["violations"] for r in rows) == 0
     if clean:
-        store.commit(version, f"migration-v{version}")
-    result = [(r["table_name"], r["row_count"], r["violations"], clean) for r in rows]
-    return spark.createDataFrame(result, RESULT_SCHEMA)
+        store.commit(version, batch_id)
+    return clean, rows
 
 
 def published_tables(spark: SparkSession, publish_root: str) -> dict[str, DataFrame] | None:

@@ -78,3 +78,18 @@ def test_children_add_up_to_parents(model):
     levels = {lv: out.where(F.col("level") == lv).agg(F.sum("orders")).collect()[0][0]
               for lv in range(5)}
     assert len(set(levels.values())) == 1 and levels[0] == 4
+
+
+def test_named_attribute_and_calculated_measure(model):
+    half = model.with_attribute("half", F.when(F.month("order_create_date") <= 6, "H1").otherwise("H2"))
+    got = cells(cube_query(half, ["orders", "sales"], ["half"],
+                           calculated={"avg": F.col("sales") / F.col("orders")}), "half")
+    assert got[("H1",)]["orders"] == 4 and got[("H1",)]["avg"] == 90.0 / 4
+
+
+def test_dense_cells_keep_empty_members(model):
+    got = cells(cube_query(model, ["orders", "units", "share"], ["region", "order_status_code"],
+                           non_empty=False), "region", "order_status_code")
+    empty = got[("South", 1)]
+    assert (empty["orders"], empty["units"], empty["share"]) == (None, None, 0.0)
+    assert len(got) == 4
