@@ -1,0 +1,98 @@
+"""Tables split into buckets, where each new version rewrites only touched buckets.
+
+A write of version ``v`` puts the rows of each touched bucket under
+``<root>/<table>/v=<v>/_bucket=<b>``.  On commit, one log row per (table, bucket) written
+is appended to ``<root>/_log``.  The current content of a table is, for each bucket, the
+rows of the newest committed version that wrote that bucket.  A version that died before
+its commit is invisible, and version numbers are reserved before any file is written, so
+files of a failed attempt are never reused.  The log holds paths, never data, so it stays
+small; only it is read on the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopcube.sources.versioned import read_parquet_or_none
+
+LOG_SCHEMA = "version bigint, batch_id string, table_name string, bucket bigint, has_rows boolean"
+
+
+class BucketedTables:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._pending: list[tuple[str, int, bool]] = []
+
+    def log(self) -> DataFrame | None:
+        """The commit log (None before the first commit)."""
+        return self._log()
+
+    def _log(self) -> DataFrame | None:
+        return read_parquet_or_none(self.spark, f"{self.root}/_log")
+
+    def is_applied(self, batch_id: str) -> bool:
+        log = self._log()
+        return bool(log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count())
+
+    def begin(self) -> int:
+        versions = [read_parquet_or_none(self.spark, f"{self.root}/{p}") for p in ("_log", "_staging")]
+        known = [df.agg(F.max("version")).first()[0] for df in versions if df is not None]
+        v = max([k for k in known if k is not None], default=0) + 1
+        self.spark.createDataFrame([(v,)], "version bigint").write.mode("append") \
+            .parquet(f"{self.root}/_staging")
+        self._pending = []
+        return v
+
+    def write(self, version: int, table: str, df: DataFrame, bucket: Column,
+              touched: Iterable[int]) -> None:
+        """Replace the given buckets of ``table`` by the rows of ``df`` (every row must
+        fall in a touched bucket; a touched bucket without rows becomes empty)."""
+        touched = sorted(set(int(b) for b in touched))
+        if not touched:
+            return
+        path = f"{self.root}/{table}/v={version}"
+        df.withColumn("_bucket", bucket.cast("bigint")).where(F.col("_bucket").isin(touched)) \
+            .write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        written = read_parquet_or_none(self.spark, path)
+        with_rows = set() if written is None else {
+            r[0] for r in written.select("_bucket").distinct().collect()}
+        self._pending += [(table, b, b in with_rows) for b in touched]
+
+    def commit(self, version: int, batch_id: str) -> None:
+        rows = [(version, batch_id, t, b, has) for t, b, has in self._pending]
+        if not rows:
+            rows = [(version, batch_id, "", -1, False)]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(
+            f"{self.root}/_log")
+        self._pending = []
+
+    def current_buckets(self, table: str) -> list[tuple[int, int, bool]]:
+        """(bucket, version, has_rows) of the current content of ``table``."""
+        log = self._log()
+        if log is None:
+            return []
+        latest = (log.where(F.col("table_name") == table)
+                  .groupBy("bucket").agg(F.max(F.struct("version", "has_rows")).alias("v")))
+        return [(r["bucket"], r["v"]["version"], r["v"]["has_rows"]) for r in latest.collect()]
+
+    def read(self, table: str, schema: str, buckets: Iterable[int] | None = None) -> DataFrame:
+        """Current rows of ``table`` (optionally only some buckets)."""
+        wanted = None if buckets is None else set(int(b) for b in buckets)
+        paths = [f"{self.root}/{table}/v={v}/_bucket={b}"
+                 for b, v, has in self.current_buckets(table)
+                 if has and (wanted is None or b in wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_version(self, table: str, version: int, schema: str) -> DataFrame:
+        """Rows written for ``table`` by a (possibly uncommitted) version."""
+        df = read_parquet_or_none(self.spark, f"{self.root}/{table}/v={version}")
+        if df is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(
+            f"{self.root}/{table}/v={version}").drop("_bucket")

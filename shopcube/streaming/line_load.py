@@ -3,8 +3,8 @@
 Each micro-batch appends its distinct new lines (full rows not yet stored) and its
 per-header partial sums to append-only tables partitioned by batch.  Order totals
 count every occurrence of a line, so they are sums of the partial sums; only orders
-touched by the batch are recomputed, and the order table of the new version is the
-previous one with those orders replaced.  A batch already in the commit log (replay
+touched by the batch are recomputed, and only the hash buckets of the order table
+holding them are rewritten.  A batch already in the commit log (replay
 after a restart) is skipped; the file source never hands the same file twice.
 """
 
@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from shopcube.operators.normalize import HEADER_COLUMNS, LINE_COLUMNS
 from shopcube.schemas import MONEY, ORDER_LINE_FEED
 from shopcube.sources.exports import export_path
-from shopcube.sources.versioned import VersionedTables, read_parquet_or_none
+from shopcube.sources.bucketed import BucketedTables
+from shopcube.sources.versioned import read_parquet_or_none
+
+ORDER_BUCKETS = 64  # hash buckets of the order table; a batch rewrites touched ones
 
 ORDER_TABLE_SCHEMA = ("order_number string, order_create_date timestamp_ntz, "
                       "order_status_code int, billing_currency string, customer_city_id bigint, "
@@ -38,15 +41,19 @@ class LineLoadSink:
     def __init__(self, spark: SparkSession, store_root: str):
         self.spark = spark
         self.root = store_root.rstrip("/")
-        self.store = VersionedTables(spark, f"{self.root}/orders")
+        self.store = BucketedTables(spark, f"{self.root}/orders")
 
-    def _committed(self, name: str) -> DataFrame | None:
+    def _committed(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
+        """Committed rows of an append-only table, optionally only some order buckets
+        (partition pruning on ``_bucket``)."""
         log = self.store.log()
         data = read_parquet_or_none(self.spark, f"{self.root}/{name}")
         if log is None or data is None:
             return None
-        done = log.select(F.col("batch_id").alias("_batch"))
-        return data.join(F.broadcast(done), "_batch", "left_semi").drop("_batch")
+        if buckets is not None:
+            data = data.where(F.col("_bucket").isin(buckets))
+        done = log.select(F.col("batch_id").alias("_batch")).distinct()
+        return data.join(F.broadcast(done), "_batch", "left_semi").drop("_batch", "_bucket")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"batch-{batch_id}"
@@ -56,37 +63,39 @@ class LineLoadSink:
         # Files of an attempt that died before committing stay invisible: each attempt
         # writes under its own tag and only committed tags are ever read.
         bid = f"{bid}-{uuid.uuid4().hex[:12]}"
-        lines = self._committed("lines")
+        bucket = F.pmod(F.xxhash64("order_number"), F.lit(ORDER_BUCKETS))
+        buckets = [int(r[0]) for r in batch.select(bucket).distinct().collect()]
+        if not buckets:
+            return
+        lines = self._committed("lines", buckets)
         distinct = batch.select(*LINE_COLUMNS).distinct()
         new_lines = distinct if lines is None else _null_safe_anti(distinct, lines, list(LINE_COLUMNS))
         partials = batch.groupBy(*HEADER_COLUMNS).agg(
             F.sum("quantity").alias("units"), F.sum("line_item_total").alias("sales"))
-        tag = F.lit(bid).alias("_batch")
-        new_lines.select("*", tag).write.mode("append").partitionBy("_batch") \
+        extra = [bucket.alias("_bucket"), F.lit(bid).alias("_batch")]
+        new_lines.select("*", *extra).write.mode("append").partitionBy("_bucket", "_batch") \
             .parquet(f"{self.root}/lines")
-        partials.select("*", tag).write.mode("append").partitionBy("_batch") \
+        partials.select("*", *extra).write.mode("append").partitionBy("_bucket", "_batch") \
             .parquet(f"{self.root}/partials")
         written = self.spark.read.parquet(f"{self.root}/partials")
-        mine = written.where(F.col("_batch") == bid)
+        mine = written.where(F.col("_batch") == bid).drop("_batch", "_bucket")
         touched = mine.select("order_number").distinct()
-        committed = self._committed("partials")
-        history = mine.drop("_batch") if committed is None else committed.unionByName(
-            mine.drop("_batch"))
+        committed = self._committed("partials", buckets)
+        history = mine if committed is None else committed.unionByName(mine)
         relevant = history.join(touched, "order_number", "left_semi")
         headers = relevant.select(*HEADER_COLUMNS).distinct()
         totals = relevant.groupBy("order_number").agg(
             F.sum("units").cast("bigint").alias("total_line_items"),
             F.sum("sales").cast(MONEY).alias("saved_total"))
         refreshed = headers.join(totals, "order_number", "inner")
-        previous = self.store.read("order_group")
-        if previous is None:
-            previous = self.spark.createDataFrame([], ORDER_TABLE_SCHEMA)
+        previous = self.store.read("order_group", ORDER_TABLE_SCHEMA, buckets)
         current = previous.join(touched, "order_number", "left_anti").unionByName(refreshed)
-        self.store.publish({"order_group": current}, bid)
+        version = self.store.begin()
+        self.store.write(version, "order_group", current, bucket, buckets)
+        self.store.commit(version, bid)
 
     def order_table(self) -> DataFrame:
-        df = self.store.read("order_group")
-        return self.spark.createDataFrame([], ORDER_TABLE_SCHEMA) if df is None else df
+        return self.store.read("order_group", ORDER_TABLE_SCHEMA)
 
     def line_table(self) -> DataFrame:
         df = self._committed("lines")

@@ -14,14 +14,15 @@ through the commit log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcube.functions.numeric import line_total
 from shopcube.operators import order_entry as E
 from shopcube.operators.normalize import HEADER_COLUMNS, Warehouse
 from shopcube.schemas import ITEM_REQUESTS, ORDER_REQUESTS
 from shopcube.sources.exports import export_path
-from shopcube.sources.versioned import VersionedTables
+from shopcube.sources.bucketed import BucketedTables
 
 # One stream carries both request kinds: the union of their columns plus the kind.
 REQUEST_COLUMNS = [
@@ -52,93 +53,167 @@ def request_stream(spark: SparkSession, order_source: str, item_source: str,
         _as_requests(read(ITEM_REQUESTS, item_source), "item"))
 
 
+SEQ_SPAN = 100_000          # requests per seq bucket
+ORDER_BUCKETS = 64          # hash buckets of the refreshed order totals
+
+_SCHEMAS = {
+    "requests": ", ".join(f"{c} {t}" for c, t in REQUEST_COLUMNS),
+    "outcomes": "seq bigint, kind string, order_number string, record_number string, "
+                "outcome string, submitted_at timestamp_ntz",
+    "new_orders": "seq bigint, order_number string, order_create_date timestamp_ntz, "
+                  "order_status_code int, billing_currency string, customer_city_id bigint, "
+                  "total_line_items bigint, saved_total decimal(19,4)",
+    "new_items": "seq bigint, order_item_number string, order_number string, "
+                 "product_group string, variant_code string, quantity int, "
+                 "line_item_total decimal(19,4), submitted_at timestamp_ntz",
+    "rejected": "seq bigint, kind string, order_number string, record_number string, "
+                "reason string",
+    "order_totals": "order_number string, order_create_date timestamp_ntz, "
+                    "order_status_code int, billing_currency string, customer_city_id bigint, "
+                    "total_line_items bigint, saved_total decimal(19,4)",
+    "daily_sales": "day date, lines bigint, units bigint, sales decimal(29,4)",
+}
+
+
+def _seq_bucket() -> Column:
+    return F.floor(F.col("seq") / SEQ_SPAN)
+
+
+def _order_bucket() -> Column:
+    return F.pmod(F.xxhash64("order_number"), F.lit(ORDER_BUCKETS))
+
+
+def _day_bucket() -> Column:
+    return (F.year("day") * 10000 + F.month("day") * 100 + F.dayofmonth("day")).cast("bigint")
+
+
+def _ints(df: DataFrame, col: Column) -> list[int]:
+    """A short list of bucket numbers (bounded by the buckets a batch touches)."""
+    return [int(r[0]) for r in df.select(col.cast("bigint")).distinct().collect() if r[0] is not None]
+
+
 class OrderEntrySink:
     """``foreachBatch`` handler keeping the request log, outcomes, new headers and
-    lines, refreshed totals, rejects and daily sales of accepted lines."""
+    lines, rejects, refreshed order totals and daily sales of accepted lines.
+
+    Tables keyed by seq are bucketed by seq range, so a batch rewrites only the buckets
+    from its lowest new seq on (normally the last one); order totals are bucketed by a
+    hash of the order number and daily sales by day, and only touched buckets are
+    rewritten."""
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, store_root: str):
         self.spark = spark
         self.wh = warehouse
-        self.store = VersionedTables(spark, store_root)
+        self.store = BucketedTables(spark, store_root)
 
-    def _current(self, name: str, empty: DataFrame) -> DataFrame:
-        df = self.store.read(name)
-        return empty if df is None else df
+    def read(self, name: str, buckets=None) -> DataFrame:
+        return self.store.read(name, _SCHEMAS[name], buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"batch-{batch_id}"
         if self.store.is_applied(bid):
             return
-        spark = self.spark
-        empty_log = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in REQUEST_COLUMNS))
-        log = self._current("requests", empty_log)
-        new = E.unique_requests(batch).join(log.select("seq"), "seq", "left_anti")
-        low = new.agg(F.min("seq")).first()[0]
+        incoming = E.unique_requests(batch.select(*[c for c, _ in REQUEST_COLUMNS]))
+        req_buckets = _ints(incoming, _seq_bucket())
+        seen = self.read("requests", req_buckets)
+        new = incoming.join(seen.select("seq"), "seq", "left_anti")
+        low, high = new.agg(F.min("seq"), F.max("seq")).first()
         if low is None:
             return
-        log = log.unionByName(new)
-        outcomes_schema = "seq bigint, kind string, order_number string, record_number string, " \
-                          "outcome string, submitted_at timestamp_ntz"
-        kept = self._current("outcomes", spark.createDataFrame([], outcomes_schema)).where(
-            F.col("seq") < low)
-        accepted_before = kept.where(F.col("outcome") == E.ACCEPTED)
+        version = self.store.begin()
+        self.store.write(version, "requests", seen.unionByName(new), _seq_bucket(), req_buckets)
+        first = low // SEQ_SPAN
+        known = [b for b, _, _ in self.store.current_buckets("outcomes")]
+        touched = range(first, max([high // SEQ_SPAN, *known]) + 1)
+        stored_reqs = self.read("requests", [b for b in touched if b not in req_buckets])
+        pending = (stored_reqs.unionByName(self.store.read_version("requests", version,
+                                                                   _SCHEMAS["requests"]))
+                   .where(F.col("seq") >= low))
+        before = {n: self.read(n).where(F.col("seq") < low)
+                  for n in ("outcomes", "new_orders", "new_items", "rejected")}
         ids = self.wh.customer_feed.select(F.col("id").alias("customer_city_id"))
         state = E.EntryState.from_tables(
             self.wh.order_headers.select("order_number").unionByName(
-                accepted_before.where(F.col("kind") == "order").select("order_number")),
+                before["new_orders"].select("order_number")),
             self.wh.order_line_feed.select("order_item_number").unionByName(
-                accepted_before.where(F.col("kind") == "item")
-                .select(F.col("record_number").alias("order_item_number"))),
+                before["new_items"].select("order_item_number")),
             ids, self.wh.product_detail, self.wh.product_group)
-        version = self.store.begin()
-        log = self.store.write(version, "requests", log)
-        pending = log.where(F.col("seq") >= low)
         decision = E.decide(pending.where(F.col("kind") == "order"),
                             pending.where(F.col("kind") == "item"), state)
-        outcomes = self.store.write(version, "outcomes", kept.unionByName(decision.outcomes))
-        for name, df in self._derive(log, outcomes).items():
-            self.store.write(version, name, df)
-        self.store.commit(version, bid)
-
-    def _derive(self, log: DataFrame, outcomes: DataFrame) -> dict[str, DataFrame]:
-        """Headers, lines, totals, rejects and daily sales from all outcomes."""
-        accepted = outcomes.where(F.col("outcome") == E.ACCEPTED).select("seq")
-        reqs = log.join(accepted, "seq", "left_semi")
-        orders = reqs.where(F.col("kind") == "order").select(
+        kept = {n: df.where(_seq_bucket() >= first) for n, df in before.items()}
+        self.store.write(version, "outcomes", kept["outcomes"].unionByName(decision.outcomes),
+                         _seq_bucket(), touched)
+        decided = self.store.read_version("outcomes", version, _SCHEMAS["outcomes"]).where(
+            F.col("seq") >= low)
+        accepted = decided.where(F.col("outcome") == E.ACCEPTED).select("seq")
+        reqs = pending.join(accepted, "seq", "left_semi")
+        new_orders = reqs.where(F.col("kind") == "order").select(
             "seq", "order_number", "order_create_date",
             F.lit(E.NEW_ORDER_STATUS).alias("order_status_code"),
             F.lit(E.NEW_ORDER_CURRENCY).alias("billing_currency"),
             E.parse_customer_id(F.col("customer_city_id")).alias("customer_city_id"),
             F.lit(0).cast("bigint").alias("total_line_items"),
             F.lit(0).cast("decimal(19,4)").alias("saved_total"))
-        items = reqs.where(F.col("kind") == "item").select(
+        new_items = reqs.where(F.col("kind") == "item").select(
             "seq", "order_item_number", "order_number", "product_group", "variant_code",
-            "quantity", (F.col("quantity") * F.col("unit_price")).cast("decimal(19,4)")
-            .alias("line_item_total"), "submitted_at")
-        touched = items.select("order_number").distinct()
-        stored = self.wh.order_item.join(touched, "order_number", "left_semi").select(
-            "order_number", "quantity", "line_item_total")
-        totals = (stored.unionByName(items.select("order_number", "quantity", "line_item_total"))
-                  .groupBy("order_number")
-                  .agg(F.sum("quantity").cast("bigint").alias("total_line_items"),
-                       F.sum("line_item_total").cast("decimal(19,4)").alias("saved_total")))
-        headers = (self.wh.order_headers.join(touched, "order_number", "left_semi")
-                   .unionByName(orders.select(*HEADER_COLUMNS)
-                                .join(touched, "order_number", "left_semi")))
-        refreshed = headers.join(totals, "order_number", "inner")
-        rejected = outcomes.where(F.col("outcome") != E.ACCEPTED).select(
+            "quantity", line_total("quantity", "unit_price").alias("line_item_total"),
+            "submitted_at")
+        rejected = decided.where(F.col("outcome") != E.ACCEPTED).select(
             "seq", "kind", "order_number", "record_number", F.col("outcome").alias("reason"))
-        daily = (items.groupBy(F.to_date("submitted_at").alias("day"))
-                 .agg(F.count(F.lit(1)).alias("lines"),
-                      F.sum("quantity").cast("bigint").alias("units"),
-                      F.sum("line_item_total").cast("decimal(29,4)").alias("sales")))
-        return {"new_orders": orders, "new_items": items.drop("submitted_at"),
-                "order_totals": refreshed, "rejected": rejected, "daily_sales": daily}
+        self.store.write(version, "new_orders", kept["new_orders"].unionByName(new_orders),
+                         _seq_bucket(), touched)
+        self.store.write(version, "new_items", kept["new_items"].unionByName(new_items),
+                         _seq_bucket(), touched)
+        self.store.write(version, "rejected", kept["rejected"].unionByName(rejected),
+                         _seq_bucket(), touched)
+        # Everything accepted after this batch: earlier decisions plus this batch's.
+        all_orders = before["new_orders"].unionByName(
+            self.store.read_version("new_orders", version, _SCHEMAS["new_orders"])
+            .where(F.col("seq") >= low))
+        all_items = before["new_items"].unionByName(
+            self.store.read_version("new_items", version, _SCHEMAS["new_items"])
+            .where(F.col("seq") >= low))
+        item_reqs = pending.where(F.col("kind") == "item")
+        self._refresh_totals(version, item_reqs.select("order_number").distinct(),
+                             all_orders, all_items)
+        self._refresh_daily(version, item_reqs, all_items)
+        self.store.commit(version, bid)
+
+    def _refresh_totals(self, version: int, touched: DataFrame, all_orders: DataFrame,
+                        all_items: DataFrame) -> None:
+        """Recompute the totals of orders named by re-decided line requests."""
+        buckets = _ints(touched, _order_bucket())
+        items = all_items.join(touched, "order_number", "left_semi")
+        gained = items.select("order_number").distinct()
+        stored = self.wh.order_item.join(gained, "order_number", "left_semi")
+        lines = stored.select("order_number", "quantity", "line_item_total").unionByName(
+            items.select("order_number", "quantity", "line_item_total"))
+        totals = lines.groupBy("order_number").agg(
+            F.sum("quantity").cast("bigint").alias("total_line_items"),
+            F.sum("line_item_total").cast("decimal(19,4)").alias("saved_total"))
+        headers = (self.wh.order_headers.join(gained, "order_number", "left_semi")
+                   .unionByName(all_orders.select(*HEADER_COLUMNS)
+                                .join(gained, "order_number", "left_semi")))
+        refreshed = headers.join(totals, "order_number", "inner")
+        previous = self.read("order_totals", buckets).join(touched, "order_number", "left_anti")
+        self.store.write(version, "order_totals", previous.unionByName(refreshed),
+                         _order_bucket(), buckets)
+
+    def _refresh_daily(self, version: int, item_reqs: DataFrame, all_items: DataFrame) -> None:
+        """Recompute the days on which re-decided line requests were sent."""
+        days = item_reqs.select(F.to_date("submitted_at").alias("day")).distinct()
+        buckets = _ints(days, _day_bucket())
+        daily = (all_items.withColumn("day", F.to_date("submitted_at"))
+                 .join(days, "day", "left_semi")
+                 .groupBy("day").agg(F.count(F.lit(1)).alias("lines"),
+                                     F.sum("quantity").cast("bigint").alias("units"),
+                                     F.sum("line_item_total").cast("decimal(29,4)").alias("sales")))
+        self.store.write(version, "daily_sales", daily, _day_bucket(), buckets)
 
 
 def run_order_entry_stream(spark: SparkSession, root: str, order_source: str,
                            item_source: str, work_dir: str,
-                           max_files_per_trigger: int | None = None) -> VersionedTables:
+                           max_files_per_trigger: int | None = None) -> "OrderEntrySink":
     """Process every request file available now (resuming from the checkpoint) and
     return the store holding the current tables."""
     sink = OrderEntrySink(spark, Warehouse.read(spark, root), f"{work_dir}/tables")
@@ -147,7 +222,7 @@ def run_order_entry_stream(spark: SparkSession, root: str, order_source: str,
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return sink.store
+    return sink
 
 
 def export_sources(root: str) -> tuple[str, str]:
@@ -158,14 +233,14 @@ def export_sources(root: str) -> tuple[str, str]:
 def stream_order_entry(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every request after streaming both request exports."""
     from shopcube.session import fresh_dir
-    store = run_order_entry_stream(spark, root, *export_sources(root),
-                                   work_dir=fresh_dir(spark, "order-entry-stream"))
-    return store.read("outcomes").select(*E.OUTCOME_COLUMNS)
+    sink = run_order_entry_stream(spark, root, *export_sources(root),
+                                  work_dir=fresh_dir(spark, "order-entry-stream"))
+    return sink.read("outcomes").select(*E.OUTCOME_COLUMNS)
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily lines, units and sales of lines accepted from the request streams."""
     from shopcube.session import fresh_dir
-    store = run_order_entry_stream(spark, root, *export_sources(root),
-                                   work_dir=fresh_dir(spark, "daily-sales-stream"))
-    return store.read("daily_sales")
+    sink = run_order_entry_stream(spark, root, *export_sources(root),
+                                  work_dir=fresh_dir(spark, "daily-sales-stream"))
+    return sink.read("daily_sales")
