@@ -182,7 +182,7 @@ def rollup_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_status_share(spark: SparkSession, root: str) -> DataFrame:
-    """Share of each status within its year, as the cube codes the measure."""
+    """Share of each status within its year (the status share measure)."""
     orders = model_of(spark, root).orders(["year", "order_status_code"], source="dimension")
     return orders.select("year", "order_status_code", "orders",
                          status_share(orders, ["year"]).alias("share"))
@@ -269,8 +269,8 @@ def build_cube_summary(spark: SparkSession, root: str) -> DataFrame:
                          model.order_facts, model.product_dimension)
 
 
-# A representative cube-browser request: all four measures by country, quarter and
-# status, restricted to the last two full years.
+# A representative ad-hoc request: all four measures by country, quarter and status,
+# restricted to the last two full years.
 DEFAULT_CUBE_REQUEST = {
     "measures": ("orders", "units", "sales", "share"),
     "by": ("country", "quarter", "order_status_code"),
@@ -279,7 +279,7 @@ DEFAULT_CUBE_REQUEST = {
 
 
 def cube_query(spark: SparkSession, root: str, measures=None, by=None, where=None) -> DataFrame:
-    """Any measures by any attributes with member filters, as the cube browser did."""
+    """Any measures by any attributes with member filters, as an analyst browses."""
     from shopcube.operators.cube import cube_query as run
     req = DEFAULT_CUBE_REQUEST
     return run(model_of(spark, root), measures or req["measures"], by or req["by"],
