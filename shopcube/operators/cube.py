@@ -235,6 +235,14 @@ class CubeModel:
         return dim.unionByName(unknown).select(*attrs).distinct()
 
 
+def build_dimensions(model: "CubeModel") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The customer, product and order dimensions, after checking their keys: NULL,
+    repeated or dangling keys stop the build with an error naming one of them."""
+    from shopcube.operators.constraints import require_clean_dimension_keys
+    require_clean_dimension_keys(model.warehouse.tables())
+    return model.customer_dimension, model.product_dimension, model.order_dimension
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL; one copy of each key column is kept."""
     if not keys:

@@ -60,6 +60,12 @@ def write_quarantine(reasons: DataFrame, load_location: str, quarantine_location
     """Clean lines to the load table, quarantined lines (with reasons) to their own;
     every distinct line lands in exactly one of the two, none is dropped."""
     reasons.where(F.col("reason").isNull()).drop("reason") \
-        .write.mode("overwrite").parquet(load_location)
+        .write.mode("errorifexists").parquet(load_location)
     reasons.where(F.col("reason").isNotNull()) \
-        .write.mode("overwrite").parquet(quarantine_location)
+        .write.mode("errorifexists").parquet(quarantine_location)
+
+
+def read_quarantine(spark, load_location: str, quarantine_location: str) -> DataFrame:
+    """Both written tables as one frame (reason NULL for loadable lines)."""
+    load = spark.read.parquet(load_location).withColumn("reason", F.lit(None).cast("string"))
+    return load.unionByName(spark.read.parquet(quarantine_location))

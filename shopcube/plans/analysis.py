@@ -261,14 +261,24 @@ def sales_by_billing_currency(spark: SparkSession, root: str) -> DataFrame:
     return with_sales_double(out).select("billing_currency", "year", "orders", "units", "sales")
 
 
-def build_cube_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Both facts at the finest browsable grain (sums and counts only)."""
+def cube_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Both facts at the finest browsable grain (sums and counts only), lazily."""
     from shopcube.operators.summary import build_summary
     model = model_of(spark, root)
     return build_summary(model.warehouse.order_item, model.order_dimension,
                          model.order_facts, model.product_dimension)
 
 
+def build_cube_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cube summary as a year-partitioned table (a whole new table below the
+    shared folder each time the facts change) and return it read back."""
+    from shopcube.operators.summary import GRAIN, read_summary, write_summary
+    from shopcube.session import fresh_dir
+    location = fresh_dir(spark, "cube-summary")
+    write_summary(cube_summary(spark, root), location)
+    return read_summary(spark, location).select(*GRAIN, "orders", "units", "sales")
+
+
 # A representative ad-hoc request: all four measures by country, quarter and status,
 # restricted to the last two full years.
 DEFAULT_CUBE_REQUEST = {
@@ -309,7 +319,7 @@ def summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     with a flag telling whether all three measures agree."""
     from shopcube.operators.summary import query_summary
     by = ["country", "year", "order_status_code"]
-    summary = query_summary(build_cube_summary(spark, root), by).select(
+    summary = query_summary(cube_summary(spark, root), by).select(
         *by, F.col("orders").alias("summary_orders"), F.col("units").alias("summary_units"),
         F.col("sales").cast("double").alias("summary_sales"))
     direct = _cells(model_of(spark, root), by, "full").select(

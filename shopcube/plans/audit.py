@@ -49,6 +49,12 @@ def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return Q.quarantine_reasons(read_export(spark, root, "order_line_feed"),
-                                read_export(spark, root, "customer_feed"),
-                                read_export(spark, root, "product_feed"))
+    """Write loadable lines to a load table and the rest, with reasons, to a quarantine
+    table (below the shared folder); return both read back, so every line shows."""
+    from shopcube.session import fresh_dir
+    reasons = Q.quarantine_reasons(read_export(spark, root, "order_line_feed"),
+                                   read_export(spark, root, "customer_feed"),
+                                   read_export(spark, root, "product_feed"))
+    work = fresh_dir(spark, "quarantine")
+    Q.write_quarantine(reasons, f"{work}/load", f"{work}/quarantine")
+    return Q.read_quarantine(spark, f"{work}/load", f"{work}/quarantine")

@@ -686,3 +686,25 @@ WHERE l.product_group IS NOT NULL AND l.variant_code IS NOT NULL
                   WHERE p.product_group = l.product_group AND p.variant_code = l.variant_code)
 GROUP BY l.product_group
 """
+
+QUARANTINE_ORDER_LINES = r"""
+WITH l AS (SELECT *, COUNT(*) AS copies FROM order_line_feed GROUP BY ALL),
+ids AS (SELECT DISTINCT id FROM customer_feed WHERE id IS NOT NULL),
+pairs AS (SELECT DISTINCT product_group, variant_code FROM product_feed),
+conflicts AS (
+  SELECT order_number FROM (SELECT DISTINCT order_number, order_create_date, order_status_code,
+                                   billing_currency, customer_city_id FROM order_line_feed)
+  WHERE order_number IS NOT NULL GROUP BY order_number HAVING COUNT(*) > 1)
+SELECT l.*, CASE
+  WHEN quantity IS NULL OR line_item_total IS NULL THEN 'null_quantity'
+  WHEN NOT COALESCE(contains(lower(order_number), 'or\') AND length(trim(order_number, ' ')) = 14
+                    AND substring(trim(order_number, ' '), 12, 1) = '\', false) THEN 'bad_order_number'
+  WHEN NOT COALESCE(contains(lower(order_item_number), lower(trim(order_number, ' '))), false) THEN 'bad_item_number'
+  WHEN customer_city_id IS NULL OR customer_city_id NOT IN (SELECT id FROM ids) THEN 'unknown_customer'
+  WHEN product_group IS NOT NULL AND variant_code IS NOT NULL AND NOT EXISTS (
+       SELECT 1 FROM pairs p WHERE p.product_group = l.product_group AND p.variant_code = l.variant_code)
+       THEN 'unknown_group_variant'
+  WHEN order_number IN (SELECT order_number FROM conflicts) THEN 'header_conflict'
+END AS reason
+FROM l
+"""

@@ -225,6 +225,20 @@ def run_order_entry_stream(spark: SparkSession, root: str, order_source: str,
     return sink
 
 
+def apply_order_entry_batch(spark: SparkSession, root: str, store_root: str,
+                            batch_id: int, order_requests: DataFrame,
+                            item_requests: DataFrame) -> OrderEntrySink:
+    """Apply one batch of requests to the stored tables (the same handler the stream
+    uses): accepted headers and lines are appended, touched order totals recomputed,
+    rejects written with reasons.  Re-applying a batch id, or requests whose seq was
+    already seen, changes nothing."""
+    sink = OrderEntrySink(spark, Warehouse.read(spark, root), store_root)
+    batch = _as_requests(order_requests, "order").unionByName(
+        _as_requests(item_requests, "item"))
+    sink(batch, batch_id)
+    return sink
+
+
 def export_sources(root: str) -> tuple[str, str]:
     """Stream sources for the request exports of a folder."""
     return (export_path(root, "order_requests") + "*", export_path(root, "item_requests") + "*")

@@ -93,3 +93,19 @@ def test_dense_cells_keep_empty_members(model):
     empty = got[("South", 1)]
     assert (empty["orders"], empty["units"], empty["share"]) == (None, None, 0.0)
     assert len(got) == 4
+
+
+def test_dimension_build_checks_keys(model, spark, tmp_path):
+    from builders import SMALL_CUSTOMERS, SMALL_LINES, SMALL_PRODUCTS, write_exports
+    from shopcube.operators.constraints import DimensionKeyError
+    from shopcube.operators.cube import build_dimensions
+    customer, product, order = build_dimensions(model)
+    assert customer.count() == 2 and product.count() == 3
+    # Made-up second listing of customer 2 in another city: a duplicate key.
+    root = write_exports(spark, str(tmp_path), product_feed=SMALL_PRODUCTS,
+                         customer_feed=SMALL_CUSTOMERS + [
+                             (2, "M", "Bob", "Ray", SMALL_CUSTOMERS[1][4], "Northton",
+                              "Northshire", "North", "UK")],
+                         order_line_feed=SMALL_LINES)
+    with pytest.raises(DimensionKeyError):
+        build_dimensions(CubeModel(Warehouse.read(spark, root)))

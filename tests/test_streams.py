@@ -46,7 +46,7 @@ def test_split_and_out_of_order_requests_equal_batch(spark, root, tmp_path):
     split_file(f"{root}/item_requests.parquet", str(items), 3)
     store = run_order_entry_stream(spark, root, str(orders), str(items), str(tmp_path / "work"),
                                    max_files_per_trigger=1)
-    expected = sorted(tuple(r) for r in batch_jobs.order_entry_batch(spark, root).collect())
+    expected = sorted(tuple(r) for r in batch_jobs.order_entry_outcomes(spark, root).collect())
     assert outcomes_of(store) == expected
     totals = sorted(map(str, store.read("order_totals").collect()))
     assert totals == sorted(map(str, batch_jobs.refresh_order_totals(spark, root).collect()))
@@ -71,7 +71,7 @@ def test_restart_resumes_without_loss_or_repeat(spark, root, tmp_path):
     # A file re-sent under a new name: every seq in it was already seen.
     os.link(o_parts[0], orders / "a-again.parquet")
     store = run_order_entry_stream(spark, root, str(orders), str(items), work)
-    expected = sorted(tuple(r) for r in batch_jobs.order_entry_batch(spark, root).collect())
+    expected = sorted(tuple(r) for r in batch_jobs.order_entry_outcomes(spark, root).collect())
     assert outcomes_of(store) == expected
     daily = store.read("daily_sales").collect()
     accepted = batch_jobs.create_order_items(spark, root).count()
