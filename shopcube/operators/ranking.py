@@ -5,7 +5,7 @@ For groups that grow with the data (all product codes of the catalogue) the rows
 instead range-partitioned and sorted across the cluster, saved as a checkpoint so the
 order is fixed, numbered inside each partition, and shifted by the sizes of the
 earlier partitions holding the same group (a table with one row per partition and
-group, small enough to broadcast).
+group).
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ def distributed_row_number(df: DataFrame, partition_by: Sequence[str],
     before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = local.join(F.broadcast(spans.drop("_n")), ["_pid", *partition_by], "inner")
+    # One row per (partition, group): at most partitions + groups rows, so adaptive
+    # execution broadcasts it whenever the number of groups is modest.
+    numbered = local.join(spans.drop("_n"), ["_pid", *partition_by], "inner")
     return numbered.withColumn(
         name, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("int")
     ).drop("_pid", "_idx", "_first", "_offset")

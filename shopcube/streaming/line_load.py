@@ -53,7 +53,7 @@ class LineLoadSink:
         if buckets is not None:
             data = data.where(F.col("_bucket").isin(buckets))
         done = log.select(F.col("batch_id").alias("_batch")).distinct()
-        return data.join(F.broadcast(done), "_batch", "left_semi").drop("_batch", "_bucket")
+        return data.join(done, "_batch", "left_semi").drop("_batch", "_bucket")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"batch-{batch_id}"

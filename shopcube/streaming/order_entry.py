@@ -129,8 +129,11 @@ class OrderEntrySink:
         pending = (stored_reqs.unionByName(self.store.read_version("requests", version,
                                                                    _SCHEMAS["requests"]))
                    .where(F.col("seq") >= low))
-        before = {n: self.read(n).where(F.col("seq") < low)
-                  for n in ("outcomes", "new_orders", "new_items", "rejected")}
+        # Accepted keys of every bucket are needed to check new keys; outcomes and
+        # rejects only for the buckets being rewritten.
+        before = {n: self.read(n).where(F.col("seq") < low) for n in ("new_orders", "new_items")}
+        before.update({n: self.read(n, touched).where(F.col("seq") < low)
+                       for n in ("outcomes", "rejected")})
         ids = self.wh.customer_feed.select(F.col("id").alias("customer_city_id"))
         state = E.EntryState.from_tables(
             self.wh.order_headers.select("order_number").unionByName(
