@@ -708,3 +708,129 @@ SELECT l.*, CASE
 END AS reason
 FROM l
 """
+
+# All nine built tables, product_info included, for the audit statements.
+WITH_ALL_TABLES = WITH + ",\nproduct_info_t AS (" + PRODUCT_INFO_TABLE + ")\n"
+
+DIMENSION_MEMBERS = WITH + r""",
+members AS (
+  SELECT DISTINCT 'order_status_code' AS attribute, CAST(order_status_code AS VARCHAR) AS member
+  FROM order_dimension WHERE order_status_code IS NOT NULL
+  UNION ALL SELECT DISTINCT 'day', day FROM order_dimension WHERE day IS NOT NULL
+  UNION ALL SELECT DISTINCT 'month', month FROM order_dimension WHERE month IS NOT NULL
+  UNION ALL SELECT DISTINCT 'year', year FROM order_dimension WHERE year IS NOT NULL
+  UNION ALL SELECT DISTINCT 'quarter', quarter FROM order_dimension WHERE quarter IS NOT NULL
+  UNION ALL SELECT DISTINCT 'city', city FROM customer_dimension WHERE city IS NOT NULL
+  UNION ALL SELECT DISTINCT 'region', region FROM customer_dimension WHERE region IS NOT NULL
+  UNION ALL SELECT DISTINCT 'country', country FROM customer_dimension WHERE country IS NOT NULL
+  UNION ALL SELECT DISTINCT 'product_group', product_group FROM product_dimension WHERE product_group IS NOT NULL
+  UNION ALL SELECT DISTINCT 'product_code', product_code FROM product_dimension WHERE product_code IS NOT NULL),
+keyed AS (
+  SELECT *, CASE WHEN attribute = 'month' THEN month(strptime(member, '%B'))
+                 WHEN attribute IN ('order_status_code', 'day', 'year', 'quarter') THEN TRY_CAST(member AS BIGINT)
+            END AS cal FROM members)
+SELECT attribute, member,
+       CAST(row_number() OVER (PARTITION BY attribute ORDER BY member) AS INT) AS position,
+       CAST(CASE WHEN attribute IN ('order_status_code', 'day', 'month', 'year', 'quarter')
+                 THEN row_number() OVER (PARTITION BY attribute ORDER BY cal NULLS LAST, member)
+                 ELSE row_number() OVER (PARTITION BY attribute ORDER BY member) END AS INT)
+         AS calendar_position
+FROM keyed
+"""
+
+
+def _column_rule_selects() -> str:
+    """One SELECT per (table, column, rule), from the declared table specifications."""
+    from shopcube.schemas import TABLE_SPECS
+    parts = []
+    for name, spec in TABLE_SPECS.items():
+        for col in spec.column_names:
+            if col not in spec.nullable:
+                parts.append(f"SELECT '{name}' AS table_name, '{col}' AS column_name, "
+                             f"'not_null' AS rule, COUNT(*) FILTER (WHERE {col} IS NULL) AS rows "
+                             f"FROM {name}_t")
+        for col, limit in spec.max_length:
+            parts.append(f"SELECT '{name}', '{col}', 'max_length', "
+                         f"COUNT(*) FILTER (WHERE length(rtrim({col})) > {limit}) FROM {name}_t")
+    return "\nUNION ALL ".join(parts)
+
+
+CHECK_COLUMN_RULES = WITH_ALL_TABLES + ",\nr AS (" + _column_rule_selects() + """)
+SELECT * FROM r WHERE rows > 0
+"""
+
+FEATURE_LABEL_COVERAGE = "WITH pf AS (" + PRODUCT_FEATURES + "),\ntk AS (" + WITH_TOKENS + r"""
+SELECT f.token, l.* EXCLUDE (token) FROM feature_tokens f JOIN labelled l ON f.token = l.token),
+n AS (SELECT COUNT(*) AS n FROM pf),
+c AS (
+  SELECT 'composition' AS label, (SELECT COUNT(composition_feature) FROM pf) AS products,
+         (SELECT COUNT(*) FROM tk WHERE composition) AS tokens
+  UNION ALL SELECT 'colour', (SELECT COUNT(colour_feature) FROM pf), (SELECT COUNT(*) FROM tk WHERE colour)
+  UNION ALL SELECT 'age', (SELECT COUNT(age_feature) FROM pf), (SELECT COUNT(*) FROM tk WHERE age)
+  UNION ALL SELECT 'time', (SELECT COUNT(time_feature) FROM pf), (SELECT COUNT(*) FROM tk WHERE time)
+  UNION ALL SELECT 'weight', (SELECT COUNT(weight_feature) FROM pf), (SELECT COUNT(*) FROM tk WHERE weight)
+  UNION ALL SELECT 'length_size', (SELECT COUNT(length_size_feature) FROM pf), (SELECT COUNT(*) FROM tk WHERE length_size)
+  UNION ALL SELECT 'description', (SELECT COUNT(description_feature) FROM pf), (SELECT COUNT(*) FROM tk WHERE is_description))
+SELECT label, products, CASE WHEN n.n = 0 THEN 0.0 ELSE products / n.n END AS share, tokens
+FROM c CROSS JOIN n
+"""
+
+CONSTRAINT_AUDIT = r"""
+WITH pk AS (SELECT table_name, COUNT(*) AS findings FROM (""" + CHECK_PRIMARY_KEYS + r""") GROUP BY ALL),
+cr AS (SELECT table_name, COUNT(*) AS findings FROM (""" + CHECK_COLUMN_RULES + r""") GROUP BY ALL),
+fk AS (SELECT split_part(reference, '.', 1) AS table_name, COUNT(*) AS findings
+       FROM (""" + CHECK_FOREIGN_KEYS + r""") GROUP BY ALL),
+num AS (SELECT COUNT(*) AS findings FROM (""" + CHECK_ORDER_NUMBERS + r""") x
+        WHERE x.order_number IN (SELECT order_number FROM order_line_feed)),
+item AS (SELECT COUNT(*) AS findings FROM (""" + CHECK_ITEM_NUMBERS + r""")),
+grid AS (
+  SELECT t AS table_name, c AS check_name FROM (VALUES
+    ('location_region'), ('location_county'), ('location_city'), ('customer'), ('order_group'),
+    ('product_info'), ('product_detail'), ('product_group'), ('order_item')) v(t),
+    (VALUES ('primary_key'), ('column_rules')) w(c)
+  UNION ALL SELECT * FROM (VALUES ('location_county', 'foreign_key'), ('location_city', 'foreign_key'),
+    ('customer', 'foreign_key'), ('order_group', 'foreign_key'), ('product_detail', 'foreign_key'),
+    ('product_group', 'foreign_key'), ('order_item', 'foreign_key'),
+    ('order_group', 'order_number'), ('order_item', 'item_number')))
+SELECT g.table_name, g.check_name, CAST(COALESCE(
+  CASE g.check_name WHEN 'primary_key' THEN (SELECT findings FROM pk WHERE pk.table_name = g.table_name)
+                    WHEN 'column_rules' THEN (SELECT findings FROM cr WHERE cr.table_name = g.table_name)
+                    WHEN 'foreign_key' THEN (SELECT findings FROM fk WHERE fk.table_name = g.table_name)
+                    WHEN 'order_number' THEN (SELECT findings FROM num)
+                    WHEN 'item_number' THEN (SELECT findings FROM item) END, 0) AS BIGINT) AS findings
+FROM grid g
+"""
+
+CHECK_DIMENSION_KEYS = WITH_ALL_TABLES + r""",
+k AS (
+  SELECT 'customer' AS dimension, customer_city_id, COUNT(*) AS rows FROM customer_t GROUP BY customer_city_id),
+pg AS (SELECT product_group, variant_code, COUNT(*) AS rows FROM product_group_t GROUP BY ALL),
+og AS (SELECT order_number, COUNT(*) AS rows FROM order_group_t GROUP BY ALL)
+SELECT 'customer' AS dimension, 'null_key' AS problem, [CAST(customer_city_id AS VARCHAR)] AS key_parts, rows
+FROM k WHERE customer_city_id IS NULL
+UNION ALL SELECT 'customer', 'duplicate_key', [CAST(customer_city_id AS VARCHAR)], rows
+FROM k WHERE customer_city_id IS NOT NULL AND rows > 1
+UNION ALL SELECT 'customer', 'missing_parent', [city], COUNT(*) FROM customer_t c
+WHERE NOT EXISTS (SELECT 1 FROM location_city_t p WHERE p.city = c.city) GROUP BY city
+UNION ALL SELECT 'customer', 'missing_parent', [county], COUNT(*) FROM location_city_t c
+WHERE NOT EXISTS (SELECT 1 FROM location_county_t p WHERE p.county = c.county) GROUP BY county
+UNION ALL SELECT 'customer', 'missing_parent', [region], COUNT(*) FROM location_county_t c
+WHERE NOT EXISTS (SELECT 1 FROM location_region_t p WHERE p.region = c.region) GROUP BY region
+UNION ALL SELECT 'product', 'null_key', [product_group, variant_code], rows FROM pg
+WHERE product_group IS NULL OR variant_code IS NULL
+UNION ALL SELECT 'product', 'duplicate_key', [product_group, variant_code], rows FROM pg
+WHERE product_group IS NOT NULL AND variant_code IS NOT NULL AND rows > 1
+UNION ALL SELECT 'product', 'missing_parent', [variant_code], COUNT(*) FROM product_group_t c
+WHERE NOT EXISTS (SELECT 1 FROM product_detail_t p WHERE p.variant_code = c.variant_code) GROUP BY variant_code
+UNION ALL SELECT 'product', 'missing_parent', [product_code], COUNT(*) FROM product_detail_t c
+WHERE NOT EXISTS (SELECT 1 FROM product_info_t p WHERE p.product_code = c.product_code) GROUP BY product_code
+UNION ALL SELECT 'order', 'null_key', [order_number], rows FROM og WHERE order_number IS NULL
+UNION ALL SELECT 'order', 'duplicate_key', [order_number], rows FROM og WHERE order_number IS NOT NULL AND rows > 1
+"""
+
+APPROX_TOP_VARIANTS_BY_UNITS = WITH + r""",
+u AS (SELECT variant_code, CAST(SUM(quantity) AS BIGINT) AS units FROM order_item_t
+      WHERE variant_code IS NOT NULL AND quantity IS NOT NULL GROUP BY variant_code)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, variant_code) AS INT) AS rank, variant_code, units
+FROM u ORDER BY rank LIMIT 20
+"""
