@@ -7,7 +7,7 @@ written from the definitions, not from the Spark plans.
 """
 
 # Shared building blocks: the built tables, dimensions and facts.
-_TABLES = r"""
+_ORDER_TABLES = r"""
 order_headers AS (
   SELECT DISTINCT order_number, order_create_date, order_status_code, billing_currency,
          customer_city_id FROM order_line_feed),
@@ -20,7 +20,10 @@ order_group_t AS (
   FROM order_headers h JOIN order_totals t ON h.order_number = t.order_number),
 order_item_t AS (
   SELECT DISTINCT order_item_number, order_number, product_group, variant_code, quantity,
-         line_item_total FROM order_line_feed),
+         line_item_total FROM order_line_feed)
+"""
+
+_BASE_TABLES = r"""
 customer_t AS (
   SELECT DISTINCT id AS customer_city_id, gender, first_name, last_name, date_registered, city
   FROM customer_feed),
@@ -38,7 +41,10 @@ clean_product AS (
 product_detail_t AS (
   SELECT DISTINCT variant_code, product_code, cup, size, leg_length, colour, price
   FROM clean_product),
-product_group_t AS (SELECT DISTINCT product_group, variant_code FROM product_feed),
+product_group_t AS (SELECT DISTINCT product_group, variant_code FROM product_feed)
+"""
+
+_MODEL = r"""
 order_dimension AS (
   SELECT order_number, order_create_date, order_status_code, customer_city_id,
          CAST(day(order_create_date) AS VARCHAR) AS day,
@@ -80,6 +86,7 @@ line_product_facts AS (
   FROM line_facts l WHERE l.product_group IS NULL OR l.variant_code IS NULL)
 """
 
+_TABLES = ",\n".join(part.strip() for part in (_ORDER_TABLES, _BASE_TABLES, _MODEL))
 WITH = "WITH " + _TABLES.strip() + "\n"
 
 ORDERS_UNITS_SALES_BY_COUNTRY_YEAR_STATUS = WITH + r""",
@@ -834,3 +841,61 @@ u AS (SELECT variant_code, CAST(SUM(quantity) AS BIGINT) AS units FROM order_ite
 SELECT CAST(row_number() OVER (ORDER BY units DESC, variant_code) AS INT) AS rank, variant_code, units
 FROM u ORDER BY rank LIMIT 20
 """
+
+# The default ad-hoc request of cube_query: all four measures by country, quarter and
+# status for 2018 and 2019.
+CUBE_QUERY = WITH + r""",
+o AS (SELECT country, quarter, order_status_code, COUNT(*) AS orders FROM order_facts
+      WHERE year IN ('2018', '2019') GROUP BY ALL),
+s AS (SELECT *, orders / SUM(orders) OVER (PARTITION BY country, quarter) AS share FROM o),
+l AS (SELECT p.country, l.quarter, l.order_status_code, CAST(SUM(l.quantity) AS BIGINT) AS units,
+             CAST(SUM(l.line_item_total) AS DOUBLE) AS sales
+      FROM line_facts l JOIN (SELECT DISTINCT order_number, country FROM order_facts) p
+        ON l.order_number = p.order_number
+      WHERE l.year IN ('2018', '2019') GROUP BY ALL)
+SELECT COALESCE(s.country, l.country) AS country, COALESCE(s.quarter, l.quarter) AS quarter,
+       COALESCE(s.order_status_code, l.order_status_code) AS order_status_code,
+       s.orders, l.units, l.sales, s.share
+FROM s FULL JOIN l ON s.country IS NOT DISTINCT FROM l.country
+  AND s.quarter IS NOT DISTINCT FROM l.quarter
+  AND s.order_status_code IS NOT DISTINCT FROM l.order_status_code
+"""
+
+# The stored tables after applying all requests: headers and lines extended by the
+# accepted requests, then the summary rebuilt over them.
+_EXTENDED_ORDER_TABLES = r"""
+order_headers AS (
+  SELECT DISTINCT order_number, order_create_date, order_status_code, billing_currency,
+         customer_city_id FROM order_line_feed
+  UNION ALL
+  SELECT order_number, order_create_date, 0, 'GBP', cid FROM orders_decided WHERE outcome = 'accepted'),
+order_item_t AS (
+  SELECT DISTINCT order_item_number, order_number, product_group, variant_code, quantity,
+         line_item_total FROM order_line_feed
+  UNION ALL
+  SELECT record_number, order_number, product_group, variant_code, quantity,
+         CAST(quantity * unit_price AS DECIMAL(19,4)) FROM items_decided WHERE outcome = 'accepted')
+"""
+
+INCREMENTAL_CUBE_REFRESH = ("WITH " + ",\n".join(
+    part.strip() for part in (_BASE_TABLES, _ENTRY, _EXTENDED_ORDER_TABLES, _MODEL))
+    + "\n" + BUILD_CUBE_SUMMARY[len(WITH):])
+
+MIGRATE_FLAT_TO_3NF = r"""
+WITH guard AS (""" + FEATURE_ROW_COUNT_GUARD + r"""),
+audit AS (SELECT table_name, SUM(findings) AS violations FROM (""" + CONSTRAINT_AUDIT + r""")
+          GROUP BY table_name),
+counts AS (
+  SELECT 'location_region' AS table_name, (SELECT COUNT(*) FROM (""" + LOCATION_REGION_TABLE + r""")) AS row_count
+  UNION ALL SELECT 'location_county', (SELECT COUNT(*) FROM (""" + LOCATION_COUNTY_TABLE + r"""))
+  UNION ALL SELECT 'location_city', (SELECT COUNT(*) FROM (""" + LOCATION_CITY_TABLE + r"""))
+  UNION ALL SELECT 'customer', (SELECT COUNT(*) FROM (""" + CUSTOMER_TABLE + r"""))
+  UNION ALL SELECT 'order_group', (SELECT COUNT(*) FROM (""" + ORDER_GROUP_TABLE + r"""))
+  UNION ALL SELECT 'product_info', (SELECT COUNT(*) FROM (""" + PRODUCT_INFO_TABLE + r"""))
+  UNION ALL SELECT 'product_detail', (SELECT COUNT(*) FROM (""" + PRODUCT_DETAIL_TABLE + r"""))
+  UNION ALL SELECT 'product_group', (SELECT COUNT(*) FROM (""" + PRODUCT_GROUP_TABLE + r"""))
+  UNION ALL SELECT 'order_item', (SELECT COUNT(*) FROM (""" + ORDER_ITEM_TABLE + r""")))
+SELECT c.table_name, c.row_count, CAST(a.violations AS BIGINT) AS violations,
+       (SELECT passed FROM guard) AND (SELECT SUM(violations) FROM audit) = 0 AS published
+FROM counts c JOIN audit a ON c.table_name = a.table_name
+"""
