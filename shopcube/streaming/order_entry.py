@@ -136,7 +136,7 @@ class OrderEntrySink:
                        for n in ("outcomes", "rejected")})
         ids = self.wh.customer_feed.select(F.col("id").alias("customer_city_id"))
         state = E.EntryState.from_tables(
-            self.wh.order_headers.select("order_number").unionByName(
+            self.wh.order_line_feed.select("order_number").unionByName(
                 before["new_orders"].select("order_number")),
             self.wh.order_line_feed.select("order_item_number").unionByName(
                 before["new_items"].select("order_item_number")),
