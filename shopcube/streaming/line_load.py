@@ -63,6 +63,7 @@ class LineLoadSink:
         # Files of an attempt that died before committing stay invisible: each attempt
         # writes under its own tag and only committed tags are ever read.
         bid = f"{bid}-{uuid.uuid4().hex[:12]}"
+        batch = self._unseen_files(batch, bid)
         bucket = F.pmod(F.xxhash64("order_number"), F.lit(ORDER_BUCKETS))
         buckets = [int(r[0]) for r in batch.select(bucket).distinct().collect()]
         if not buckets:
@@ -94,6 +95,34 @@ class LineLoadSink:
         self.store.write(version, "order_group", current, bucket, buckets)
         self.store.commit(version, bid)
 
+    def _unseen_files(self, batch: DataFrame, bid: str) -> DataFrame:
+        """Rows of the files whose content was not loaded before.
+
+        A file's fingerprint is its row count and the sum of its rows' hashes; a file
+        re-sent under another name (or twice in one batch) has the same fingerprint and
+        is skipped, so repeated lines inside one export still count but a repeated
+        export does not.  Fingerprints are stored with the batch and count once it
+        commits."""
+        cols = [F.col(c) for c in batch.columns]
+        tagged = batch.withColumn("_file", F.input_file_name()).withColumn(
+            "_row_hash", F.xxhash64(*cols))
+        prints = tagged.groupBy("_file").agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum(F.col("_row_hash").cast("decimal(38,0)"))
+            .alias("_hash_sum"))
+        first = prints.groupBy("_rows", "_hash_sum").agg(F.min("_file").alias("_file"))
+        seen = self._committed("fingerprints")
+        if seen is not None:
+            first = first.join(seen, ["_rows", "_hash_sum"], "left_anti")
+        first.select("_rows", "_hash_sum", F.lit(-1).alias("_bucket"),
+                     F.lit(bid).alias("_batch")) \
+            .write.mode("append").partitionBy("_bucket", "_batch") \
+            .parquet(f"{self.root}/fingerprints")
+        keep = self.spark.read.parquet(f"{self.root}/fingerprints").where(
+            F.col("_batch") == bid).select("_rows", "_hash_sum")
+        files = prints.join(keep, ["_rows", "_hash_sum"], "left_semi").join(
+            first.select("_file"), "_file", "left_semi").select("_file")
+        return tagged.join(files, "_file", "left_semi").drop("_file", "_row_hash")
+
     def order_table(self) -> DataFrame:
         return self.store.read("order_group", ORDER_TABLE_SCHEMA)
 

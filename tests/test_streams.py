@@ -89,3 +89,17 @@ def test_line_load_equals_batch_tables(spark, root, tmp_path):
     assert sorted(map(str, again.order_table().collect())) == expected_orders
     expected_lines = sorted(map(str, tables.order_item_table(spark, root).collect()))
     assert sorted(map(str, sink.line_table().collect())) == expected_lines
+
+
+def test_line_load_ignores_resent_file(spark, root, tmp_path):
+    src = tmp_path / "lines"
+    parts = split_file(f"{root}/order_line_feed.parquet", str(tmp_path / "all"), 2)
+    os.makedirs(src)
+    os.link(parts[0], src / "a.parquet")
+    work = str(tmp_path / "work")
+    run_line_load(spark, str(src), work)
+    os.link(parts[1], src / "b.parquet")
+    os.link(parts[0], src / "a-resent.parquet")  # the same export under a new name
+    sink = run_line_load(spark, str(src), work, max_files_per_trigger=1)
+    expected = sorted(map(str, tables.order_group_table(spark, root).collect()))
+    assert sorted(map(str, sink.order_table().collect())) == expected
