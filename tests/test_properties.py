@@ -60,3 +60,41 @@ def test_file_split_changes_nothing(spark, sf_small, split_root, job):
     a = sorted(map(str, job(spark, sf_small).collect()))
     b = sorted(map(str, job(spark, split_root).collect()))
     assert a == b
+
+
+def test_summary_reconciliation_matches_on_clean_data(spark, tmp_path):
+    root = write_exports(spark, str(tmp_path), product_feed=SMALL_PRODUCTS,
+                         customer_feed=SMALL_CUSTOMERS, order_line_feed=SMALL_LINES)
+    rows = analysis.summary_reconciliation(spark, root).collect()
+    assert rows and all(r["matches"] for r in rows)
+
+
+def test_order_totals_match_brute_force(spark, tmp_path_factory):
+    """Random made-up lines (repeats, NULL quantities, conflicting headers): totals per
+    header row equal sums computed in Python over every line of the order."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from builders import money, ts
+    from shopcube.operators.normalize import order_group
+    from shopcube.schemas import ORDER_LINE_FEED
+
+    line = st.tuples(st.sampled_from(["A", "B", "C"]), st.sampled_from([0, 1]),
+                     st.one_of(st.none(), st.integers(-3, 50)), st.integers(0, 9999))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(line, min_size=1, max_size=30))
+    def check(lines):
+        rows = [(f"OR\\{o}\\{i}", f"OR\\{o}", ts("2019-01-01 00:00:00"), status, "GBP", 1,
+                 "Baby", "V1", q, money(cents / 100))
+                for i, (o, status, q, cents) in enumerate(lines)]
+        df = spark.createDataFrame(rows, ORDER_LINE_FEED)
+        got = {(r["order_number"], r["order_status_code"]): (r["total_line_items"], r["saved_total"])
+               for r in order_group(df).collect()}
+        for (order, status), (units, sales) in got.items():
+            mine = [r for r in rows if r[1] == order]
+            qs = [r[8] for r in mine if r[8] is not None]
+            assert units == (sum(qs) if qs else None)
+            assert sales == sum(r[9] for r in mine)
+        assert set(got) == {(r[1], r[3]) for r in rows}
+
+    check()
