@@ -300,7 +300,13 @@ def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
     Each grain is aggregated separately: orders ignore product attributes (the order
     fact has no product link, so the count repeats for every product member, or is NULL
     with ``unrelated='null'``); line measures use every attribute.  ``share`` is the
-    status share over the requested cell with the filter on the numerator only."""
+    status share over the requested cell with the filter on the numerator only.
+
+    ``non_empty=False`` keeps every combination of the attributes' members with NULL
+    measures and a share of 0; the grid has the product of the member counts as rows,
+    so it is meant for attributes with bounded members (status, time, place levels,
+    product groups), not for per-order or per-customer attributes.  ``calculated``
+    adds expressions over the measures, evaluated per cell after aggregation."""
     by = list(by)
     want_orders = "orders" in measures or "share" in measures
     want_lines = "units" in measures or "sales" in measures
