@@ -58,8 +58,10 @@ class BucketedTables:
         df.withColumn("_bucket", bucket.cast("bigint")).where(F.col("_bucket").isin(touched)) \
             .write.mode("errorifexists").partitionBy("_bucket").parquet(path)
         written = read_parquet_or_none(self.spark, path)
+        # Buckets that received rows, from the file listing (no job is run).
         with_rows = set() if written is None else {
-            r[0] for r in written.select("_bucket").distinct().collect()}
+            int(part.split("=", 1)[1]) for f in written.inputFiles()
+            for part in f.split("/") if part.startswith("_bucket=")}
         self._pending += [(table, b, b in with_rows) for b in touched]
 
     def commit(self, version: int, batch_id: str) -> None:
