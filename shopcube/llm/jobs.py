@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcube.llm import byte_bpe, chat_views, language_id, minhash_dedup, mixture, sharding, span_dedup, token_files
+from shopcube.llm import (
+    byte_bpe, chat_views, language_id, minhash_dedup, mixture, sharding, span_dedup, token_files, vector_dedup,
+)
 from shopcube.llm.storage import read_table
 from shopcube.session import fresh_dir
 
@@ -81,6 +83,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", "lang_pred", "score")
 
 
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all embeddings with a cosine of 0.95 or more, and mark one of each group to be kept."""
+    return vector_dedup.near_vectors(read_table(spark, folder, "embeddings"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that are near-duplicates, and mark one of each group to be kept."""
     return minhash_dedup.near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
