@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,7 +29,7 @@ from shopcube.llm.token_files import id_lists, slices
 #: Splits a text into the pieces that are merged separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces kept with their ids in one Python worker, the longest such piece, and kept pairs.
-KNOWN_PIECES, KNOWN_LENGTH, KNOWN_PAIRS = 600_000, 40, 1_000_000
+KNOWN_PIECES, KNOWN_LENGTH, KNOWN_PAIRS = 500_000, 40, 500_000
 NO_MERGE = 1 << 62
 
 
@@ -100,6 +101,12 @@ class ByteBpe:
         return b"".join(map(self.token.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def byte_bpe(rank_file: bytes, pattern: str) -> ByteBpe:
+    """An encoder that later tasks of the same Python worker use again, with the pieces it knows."""
+    return ByteBpe(parse_ranks(rank_file), pattern)
+
+
 class _Pieces(dict):
     def __init__(self, bpe: ByteBpe):
         super().__init__()
@@ -135,7 +142,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary file
 
     def encoder():
-        bpe = ByteBpe(parse_ranks(ranks.value), pattern)
+        bpe = byte_bpe(ranks.value, pattern)
         return lambda texts: id_lists([bpe.encode(t or "") for t in texts.to_pylist()])
 
     return _with_column(docs, ids_col, T.ArrayType(T.IntegerType()), text_col, encoder)

@@ -10,7 +10,7 @@ gets the language whose prototype has the largest cosine with its profile.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -70,6 +70,12 @@ class Profiler:
         return total / max(np.linalg.norm(total), 1e-12)
 
 
+@lru_cache(maxsize=1)
+def profiler(seed: int) -> Profiler:
+    """A profiler that later tasks of the same Python worker use again."""
+    return Profiler(seed)
+
+
 def fit_languages(labelled: DataFrame, *, most_texts: int = 20_000, text_col: str = "text",
                   lang_col: str = "lang", seed: int = 7) -> dict[str, np.ndarray]:
     """A prototype for each language of the labelled rows.
@@ -84,10 +90,10 @@ def fit_languages(labelled: DataFrame, *, most_texts: int = 20_000, text_col: st
         rows = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(most_texts / total * (1 << 30)))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        profiler, sums = Profiler(seed), {}
+        profile, sums = profiler(seed).profile, {}
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
-                if (p := profiler.profile(text)) is not None:
+                if (p := profile(text)) is not None:
                     sums[lang] = sums.get(lang, 0) + p.astype(np.float64)
         yield pd.DataFrame({"lang": list(sums), "place": [list(range(DIMENSIONS))] * len(sums), "total": list(sums.values())})
 
@@ -110,11 +116,11 @@ def predict_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_c
     matrix = np.array([prototypes[n] for n in names]).reshape(len(names), DIMENSIONS)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        profiler = Profiler(seed)
+        profile = profiler(seed).profile
         for batch in (x for whole in batches for x in slices(whole)):
             langs, scores = [], []
             for text in batch.column(batch.num_columns - 1).to_pylist():
-                found = profiler.profile(text) if names else None
+                found = profile(text) if names else None
                 cosines = [0.0] if found is None else matrix @ found
                 best = int(np.argmax(cosines))
                 langs.append(UNKNOWN if found is None else names[best])

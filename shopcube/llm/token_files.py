@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Words kept with their ids in one Python worker, and the longest word that is kept.
-KNOWN_WORDS, KNOWN_LENGTH = 600_000, 40
+KNOWN_WORDS, KNOWN_LENGTH = 500_000, 40
 STOPS = ".,;:!?"
 #: Separators for Python's split() that the tokenizers' patterns do not take as white space.
 ODD_SEPARATORS = re.compile("[\x1c-\x1f\x85]")
@@ -77,6 +78,12 @@ class _Words(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str, words_apart: bool) -> TextEncoder:
+    """An encoder that later tasks of the same Python worker use again, with the words it knows."""
+    return TextEncoder(tokenizer_json, words_apart)
+
+
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """An Arrow list column from each row's ids in bytes."""
     offsets = np.zeros(len(encoded) + 1, np.int32)
@@ -103,7 +110,7 @@ def encode_ordered(docs: DataFrame, tokenizer_path: str, *, end_id: int | None =
     end = b"" if end_id is None else np.asarray([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = TextEncoder(rules.value, words_apart), TaskContext.get().partitionId(), 0
+        encoder, part, start = text_encoder(rules.value, words_apart), TaskContext.get().partitionId(), 0
         for batch in (x for whole in batches for x in slices(whole)):
             encoded = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
             n = np.array([len(x) // 4 for x in encoded], np.int64)
@@ -138,10 +145,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     Only the columns that a query uses are read: lengths and positions need no ids.
     """
     rows = spark.read.parquet(path)
-    # One row for each written file, so one task can number them.
+    # One short row for each written file: few enough for one task to number and for all to hold.
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("_n")).select(
         F.col("part").alias("_part"),
         (F.sum("_n").over(Window.orderBy("part")) - F.col("_n")).alias("_before"))
-    return (rows.join(parts, F.col("part") == F.col("_part"))
+    return (rows.join(F.broadcast(parts), F.col("part") == F.col("_part"))
             .withColumn("start", F.col("_before") + F.col("part_start"))
             .drop("_part", "_before", "part", "part_start"))
