@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcube.llm import (
-    byte_bpe, chat_views, language_id, minhash_dedup, mixture, sharding, span_dedup, token_files, vector_dedup,
+    byte_bpe, chat_views, language_id, minhash_dedup, mixture, neighbour_graph, sharding, span_dedup, token_files, vector_dedup,
 )
 from shopcube.llm.storage import read_table
 from shopcube.session import fresh_dir
@@ -88,6 +88,11 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     return vector_dedup.near_vectors(read_table(spark, folder, "embeddings"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the five nearest neighbours of every fiftieth embedding among all others."""
+    return neighbour_graph.nearest(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that are near-duplicates, and mark one of each group to be kept."""
     return minhash_dedup.near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))

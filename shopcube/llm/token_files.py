@@ -48,7 +48,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words_apart = words_apart
-        self.known = _Words(self._plain)
+        self.known = _Words(self._plain, self.tokenizer.model)
 
     def _plain(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -61,9 +61,9 @@ class TextEncoder:
 
 
 class _Words(dict):
-    def __init__(self, encode):
+    def __init__(self, encode, model):
         super().__init__()
-        self.encode = encode
+        self.encode, self.model = encode, model
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(STOPS)
@@ -71,6 +71,8 @@ class _Words(dict):
             ids = self[small]
         elif core != word and core[-1:].lower().isalpha():  # stops after a letter are encoded apart
             ids = self[core] + self[word[len(core):]]
+        elif word.isascii() and word.isalpha():  # nothing to normalise or to split
+            ids = np.asarray([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
         else:
             ids = self.encode(word)
         if len(self) < KNOWN_WORDS and len(word) <= KNOWN_LENGTH:
