@@ -31,5 +31,5 @@ def safe_ratio(n: Column | str, d: Column | str) -> Column:
 
 def format_percent(ratio: Column | str) -> Column:
     """Ratio as percentage text rounded half up to two decimals: 0.25 -> '25.00%'."""
-    pct = F.round(_col(ratio).cast("decimal(38,10)") * 100, 2).cast("decimal(38,2)")
+    pct = F.round(_col(ratio).cast("decimal(30,18)") * 100, 2).cast("decimal(38,2)")
     return F.concat(pct.cast("string"), F.lit("%"))

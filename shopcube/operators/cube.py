@@ -13,6 +13,7 @@ before any join, which shrinks the join inputs to order grain.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
@@ -118,9 +119,19 @@ def _as_predicate(where: Column | Mapping[str, Sequence] | None) -> Column | Non
 
 
 def _columns_of(where: Column | Mapping | None) -> set[str]:
+    """Attributes that a filter uses; for an expression, all whose names occur in it."""
+    if where is None or isinstance(where, Mapping):
+        return set(where or ())
+    return set(re.findall(r"\w+", str(where))) & {
+        *PRODUCT_ATTRIBUTES, *PLACE_ATTRIBUTES, *ORDER_ATTRIBUTES}
+
+
+def _order_filter(where: Column | Mapping | None, without: set[str]) -> Column | Mapping | None:
+    """The part of a filter that limits order counts: no product attributes, and none of
+    ``without``.  An expression can't be taken apart, so it is left out if it uses any."""
     if isinstance(where, Mapping):
-        return set(where)
-    return set()
+        return {k: v for k, v in where.items() if k not in {*PRODUCT_ATTRIBUTES, *without}}
+    return None if _columns_of(where) & {*PRODUCT_ATTRIBUTES, *without} else where
 
 
 @dataclass
@@ -171,9 +182,7 @@ class CubeModel:
     def order_facts_with_attributes(self) -> DataFrame:
         if not self.order_attributes:
             return self.order_facts
-        extra = self.order_dimension.select(
-            "order_number", "order_create_date", "order_status_code", "customer_city_id",
-            *self.order_attributes)
+        extra = self.order_dimension
         places = self.customer_dimension.select("customer_city_id", "city", "region", "country")
         return extra.join(places, "customer_city_id", "left")
 
@@ -314,13 +323,10 @@ def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
     product_by = [c for c in by if c in PRODUCT_ATTRIBUTES]
     result = None
     if want_orders:
-        result = model.orders(order_by, where)
+        result = model.orders(order_by, _order_filter(where, set()))
         if "share" in measures:
             status_free = [c for c in order_by if c != "order_status_code"]
-            where_no_status = None
-            if isinstance(where, Mapping):
-                where_no_status = {k: v for k, v in where.items() if k != "order_status_code"}
-            total = model.orders(order_by, where_no_status or None, name="_all_orders")
+            total = model.orders(order_by, _order_filter(where, {"order_status_code"}), name="_all_orders")
             result = null_safe_join(total, result, order_by, "left")
             result = result.withColumn("share", status_share(result, status_free, "orders",
                                                               "_all_orders"))
@@ -333,8 +339,7 @@ def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
             result = model.product_members(product_by).crossJoin(result)
     if want_lines:
         lines = with_sales_double(model.lines(by, where))
-        result = lines if result is None else drill_across(result, lines, by,
-                                                           "full" if non_empty else "left")
+        result = lines if result is None else drill_across(result, lines, by)
         if non_empty and want_orders and product_by:
             result = result.where(F.col("units").isNotNull() | F.col("sales").isNotNull())
     cols = [*by] + [m for m in ("orders", "units", "sales", "share") if m in measures]
@@ -347,6 +352,12 @@ def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
                    else model.order_dimension)
             col = src.select(attr).distinct()
             grid = col if grid is None else grid.crossJoin(col)
+        if isinstance(where, Mapping):
+            chosen = {k: v for k, v in where.items() if k in by}
+        else:
+            chosen = where if _columns_of(where) <= set(by) else None
+        if grid is not None and (pred := _as_predicate(chosen)) is not None:
+            grid = grid.where(pred)
         if grid is not None:
             result = empty_cells(result, grid, by)
     for name, expr in (calculated or {}).items():

@@ -120,10 +120,13 @@ def cube_cells_country_year_status(spark: SparkSession, root: str) -> DataFrame:
     flags = {"all_country": "country", "all_year": "year", "all_status": "order_status_code"}
 
     def cubed(df: DataFrame, aggs) -> DataFrame:
-        return df.cube(*by).agg(*aggs, *[F.grouping(c).cast("boolean").alias(f)
-                                         for f, c in flags.items()])
+        cells = df.cube(*by).agg(*aggs, *[F.grouping(c).cast("boolean").alias(f)
+                                          for f, c in flags.items()])
+        total = df.agg(*aggs).withColumns({f: F.lit(True) for f in flags})
+        return cells.where(~(F.col("all_country") & F.col("all_year") & F.col("all_status"))) \
+            .unionByName(total, allowMissingColumns=True)  # there even without any facts
 
-    orders = cubed(model.orders(by), [F.sum("orders").cast("bigint").alias("orders")])
+    orders = cubed(model.orders(by), [_order_count()])
     lines = cubed(model.lines(by), [F.sum("units").cast("bigint").alias("units"),
                                     F.sum("sales_dec").alias("sales_dec")])
     keys = by + list(flags)
@@ -134,7 +137,13 @@ def cube_cells_country_year_status(spark: SparkSession, root: str) -> DataFrame:
 def _levels(df: DataFrame, hierarchy: list[str], aggs) -> DataFrame:
     """Rollup down a hierarchy with a ``level`` column (0 = grand total)."""
     level = sum((1 - F.grouping(c)) for c in hierarchy)
-    return df.rollup(*hierarchy).agg(*aggs, level.cast("int").alias("level"))
+    below = df.rollup(*hierarchy).agg(*aggs, level.cast("int").alias("level")).where("level > 0")
+    total = df.agg(*aggs).withColumn("level", F.lit(0))  # there even without any facts
+    return below.unionByName(total, allowMissingColumns=True)
+
+
+def _order_count():
+    return F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders")
 
 
 def _sums() -> list:
@@ -142,8 +151,7 @@ def _sums() -> list:
 
 
 def _rollup_report(model: CubeModel, hierarchy: list[str], source: str) -> DataFrame:
-    orders = _levels(model.orders(hierarchy, source=source), hierarchy,
-                     [F.sum("orders").cast("bigint").alias("orders")])
+    orders = _levels(model.orders(hierarchy, source=source), hierarchy, [_order_count()])
     lines = _levels(model.lines(hierarchy), hierarchy, _sums())
     out = with_sales_double(null_safe_join(orders, lines, ["level", *hierarchy], "full"))
     return out.select("level", *hierarchy, "orders", "units", "sales")
@@ -206,7 +214,7 @@ def dense_status_cells(spark: SparkSession, root: str) -> DataFrame:
     statuses = model.order_facts.select("order_status_code").distinct()
     grid = regions.crossJoin(statuses)
     by = ["region", "order_status_code"]
-    cells = null_safe_join(grid, _cells(model, by), by, "left")
+    cells = null_safe_join(grid, _cells(model, by, "full"), by, "left")
     share = status_share(cells, ["region"])
     return cells.select(*by, "orders", "units", "sales", share.alias("share"))
 
@@ -279,12 +287,10 @@ def build_cube_summary(spark: SparkSession, root: str) -> DataFrame:
     return read_summary(spark, location).select(*GRAIN, "orders", "units", "sales")
 
 
-# A representative ad-hoc request: all four measures by country, quarter and status,
-# restricted to the last two full years.
+# A representative ad-hoc request: all four measures by country, quarter and status.
 DEFAULT_CUBE_REQUEST = {
     "measures": ("orders", "units", "sales", "share"),
     "by": ("country", "quarter", "order_status_code"),
-    "where": {"year": ("2018", "2019")},
 }
 
 
@@ -292,8 +298,7 @@ def cube_query(spark: SparkSession, root: str, measures=None, by=None, where=Non
     """Any measures by any attributes with member filters, as an analyst browses."""
     from shopcube.operators.cube import cube_query as run
     req = DEFAULT_CUBE_REQUEST
-    return run(model_of(spark, root), measures or req["measures"], by or req["by"],
-               req["where"] if where is None else where)
+    return run(model_of(spark, root), measures or req["measures"], by or req["by"], where)
 
 
 def unlisted_line_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -846,13 +846,13 @@ FROM u ORDER BY rank LIMIT 20
 # status for 2018 and 2019.
 CUBE_QUERY = WITH + r""",
 o AS (SELECT country, quarter, order_status_code, COUNT(*) AS orders FROM order_facts
-      WHERE year IN ('2018', '2019') GROUP BY ALL),
+      GROUP BY ALL),
 s AS (SELECT *, orders / SUM(orders) OVER (PARTITION BY country, quarter) AS share FROM o),
 l AS (SELECT p.country, l.quarter, l.order_status_code, CAST(SUM(l.quantity) AS BIGINT) AS units,
              CAST(SUM(l.line_item_total) AS DOUBLE) AS sales
       FROM line_facts l JOIN (SELECT DISTINCT order_number, country FROM order_facts) p
         ON l.order_number = p.order_number
-      WHERE l.year IN ('2018', '2019') GROUP BY ALL)
+      GROUP BY ALL)
 SELECT COALESCE(s.country, l.country) AS country, COALESCE(s.quarter, l.quarter) AS quarter,
        COALESCE(s.order_status_code, l.order_status_code) AS order_status_code,
        s.orders, l.units, l.sales, s.share

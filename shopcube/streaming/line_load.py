@@ -96,30 +96,30 @@ class LineLoadSink:
         self.store.commit(version, bid)
 
     def _unseen_files(self, batch: DataFrame, bid: str) -> DataFrame:
-        """Rows of the files whose content was not loaded before.
+        """Rows of the files that were not loaded before.
 
-        A file's fingerprint is its row count and the sum of its rows' hashes; a file
-        re-sent under another name (or twice in one batch) has the same fingerprint and
-        is skipped, so repeated lines inside one export still count but a repeated
-        export does not.  Fingerprints are stored with the batch and count once it
+        A file's fingerprint is its name, its row count and the sum of its rows' hashes; a
+        file sent again, to whatever folder, has the same fingerprint and is skipped.
+        Two exports with different names both count, even if they hold equal lines.  Fingerprints are stored with the batch and count once it
         commits."""
         cols = [F.col(c) for c in batch.columns]
+        same = ["_name", "_rows", "_hash_sum"]
         tagged = batch.withColumn("_file", F.input_file_name()).withColumn(
             "_row_hash", F.xxhash64(*cols))
-        prints = tagged.groupBy("_file").agg(
+        prints = tagged.groupBy("_file", F.substring_index("_file", "/", -1).alias("_name")).agg(
             F.count(F.lit(1)).alias("_rows"), F.sum(F.col("_row_hash").cast("decimal(38,0)"))
             .alias("_hash_sum"))
-        first = prints.groupBy("_rows", "_hash_sum").agg(F.min("_file").alias("_file"))
+        first = prints.groupBy(*same).agg(F.min("_file").alias("_file"))
         seen = self._committed("fingerprints")
         if seen is not None:
-            first = first.join(seen, ["_rows", "_hash_sum"], "left_anti")
-        first.select("_rows", "_hash_sum", F.lit(-1).alias("_bucket"),
+            first = first.join(seen, same, "left_anti")
+        first.select(*same, F.lit(-1).alias("_bucket"),
                      F.lit(bid).alias("_batch")) \
             .write.mode("append").partitionBy("_bucket", "_batch") \
             .parquet(f"{self.root}/fingerprints")
         keep = self.spark.read.parquet(f"{self.root}/fingerprints").where(
-            F.col("_batch") == bid).select("_rows", "_hash_sum")
-        files = prints.join(keep, ["_rows", "_hash_sum"], "left_semi").join(
+            F.col("_batch") == bid).select(*same)
+        files = prints.join(keep, same, "left_semi").join(
             first.select("_file"), "_file", "left_semi").select("_file")
         return tagged.join(files, "_file", "left_semi").drop("_file", "_row_hash")
 

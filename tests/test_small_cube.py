@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import EMPTY_ORDER, SMALL_CUSTOMERS, SMALL_LINES, SMALL_PRODUCTS, write_exports
+from shopcube.functions.numeric import format_percent
 from shopcube.operators.cube import CubeModel, cube_query
 from shopcube.operators.normalize import HEADER_COLUMNS, Warehouse
+from shopcube.operators.order_entry import parse_customer_id
+from shopcube.plans import analysis
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +112,47 @@ def test_dimension_build_checks_keys(model, spark, tmp_path):
                          order_line_feed=SMALL_LINES)
     with pytest.raises(DimensionKeyError):
         build_dimensions(CubeModel(Warehouse.read(spark, root)))
+
+
+def test_product_filter_leaves_order_counts_alone(model):
+    r = cube_query(model, ["orders", "units"], ["order_status_code"], where={"product_group": ["no such group"]})
+    assert {(x["order_status_code"], x["orders"], x["units"]) for x in r.collect()} == {(0, 3, None), (1, 1, None)}
+
+
+def test_expression_filter_on_an_attribute_outside_the_cells(model):
+    for where in (F.col("order_status_code") == 1, {"order_status_code": [1]}):
+        r = cube_query(model, ["orders", "units", "sales"], [], where=where).collect()[0]
+        assert (r["orders"], r["units"], r["sales"]) == (1, 1, 10.0)
+
+
+def test_expression_filter_limits_the_total_of_the_share(model):
+    by = ["month", "order_status_code"]
+    named = cube_query(model, ["share"], by, where={"month": ["January"]}).collect()
+    assert named and sorted(named) == sorted(cube_query(model, ["share"], by, where=F.col("month") == "January").collect())
+
+
+def test_dense_cells_stay_inside_the_filter(model):
+    r = cube_query(model, ["orders"], ["order_status_code"], where={"order_status_code": [1]}, non_empty=False)
+    assert [tuple(x) for x in r.collect()] == [(1, 1)]
+
+
+def test_named_attribute_with_a_time_attribute(model):
+    open_orders = model.with_attribute("is_new", F.col("order_status_code") == 0)
+    r = cube_query(open_orders, ["orders"], ["is_new", "year"]).groupBy("is_new").agg(F.sum("orders")).collect()
+    assert {tuple(x) for x in r} == {(True, 3), (False, 1)}
+
+
+def test_totals_of_an_empty_shop(spark, tmp_path):
+    root = write_exports(spark, str(tmp_path), product_feed=[], customer_feed=[], order_line_feed=[])
+    for report in (analysis.rollup_time, analysis.rollup_location, analysis.cube_cells_country_year_status):
+        assert [(r["orders"], r["units"]) for r in report(spark, root).collect()] == [(0, None)]
+
+
+def test_percent_is_rounded_once(spark):
+    r = spark.sql("select 100 / 2000001D as tiny, 0.28285D as half").select(format_percent("tiny"), format_percent("half"))
+    assert tuple(r.first()) == ("0.00%", "28.29%")
+
+
+def test_customer_id_with_a_line_break_is_no_number(spark):
+    r = spark.createDataFrame([("1\n",), (" 1 ",)], "id string").select(parse_customer_id(F.col("id")))
+    assert [x[0] for x in r.collect()] == [None, 1]

@@ -96,10 +96,21 @@ def test_line_load_ignores_resent_file(spark, root, tmp_path):
     parts = split_file(f"{root}/order_line_feed.parquet", str(tmp_path / "all"), 2)
     os.makedirs(src)
     os.link(parts[0], src / "a.parquet")
-    work = str(tmp_path / "work")
-    run_line_load(spark, str(src), work)
     os.link(parts[1], src / "b.parquet")
-    os.link(parts[0], src / "a-resent.parquet")  # the same export under a new name
-    sink = run_line_load(spark, str(src), work, max_files_per_trigger=1)
+    sink = run_line_load(spark, str(src), str(tmp_path / "work"))
+    os.makedirs(tmp_path / "again")
+    os.link(parts[0], tmp_path / "again" / "a.parquet")  # the same export once more
+    sink(spark.read.parquet(str(tmp_path / "again" / "a.parquet")), 99)
     expected = sorted(map(str, tables.order_group_table(spark, root).collect()))
     assert sorted(map(str, sink.order_table().collect())) == expected
+
+
+def test_line_load_counts_equal_lines_of_different_files(spark, root, tmp_path):
+    one = spark.read.parquet(f"{root}/order_line_feed.parquet").where("quantity = 1").limit(1)
+    one.coalesce(1).write.parquet(str(tmp_path / "one"))
+    part = next(p for p in os.listdir(tmp_path / "one") if p.endswith(".parquet"))
+    os.makedirs(tmp_path / "src")
+    for name in ("monday.parquet", "tuesday.parquet"):
+        os.link(tmp_path / "one" / part, tmp_path / "src" / name)
+    sink = run_line_load(spark, str(tmp_path / "src"), str(tmp_path / "load"))
+    assert [r["total_line_items"] for r in sink.order_table().collect()] == [2]
\ No newline at end of file
