@@ -95,7 +95,8 @@ def fit_languages(labelled: DataFrame, *, most_texts: int = 20_000, text_col: st
             for text, lang in zip(batch["text"], batch["lang"]):
                 if (p := profile(text)) is not None:
                     sums[lang] = sums.get(lang, 0) + p.astype(np.float64)
-        yield pd.DataFrame({"lang": list(sums), "place": [list(range(DIMENSIONS))] * len(sums), "total": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "place": [list(range(DIMENSIONS))] * len(sums), "total": list(sums.values())})
 
     sums = (rows.mapInPandas(add_up, "lang string, place array<int>, total array<double>")
             .select("lang", F.explode(F.arrays_zip("place", "total")).alias("x"))

@@ -76,11 +76,12 @@ def plan_mixture(docs: DataFrame, weights: list[float] | dict[str | None, float]
     a null size counts as 0.  All rows stay, also those that no shard takes.
     """
     docs = docs.drop("source_size", "target", "mix_shards")
-    keyed = docs.withColumns({
-        "_source": F.struct(F.col(source_col).cast("string").alias("name")),
-        "_block": F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(blocks)).cast("int")})
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("_row"), F.coalesce(F.col(size_col), F.lit(0)).alias("_size"),
+        F.struct(F.col(source_col).cast("string").alias("name")).alias("_source"),
+        F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(blocks)).cast("int").alias("_block"))
     found: dict[str | None, dict[int, int]] = {}
-    for row in keyed.groupBy("_source.name", "_block").agg(F.sum(F.coalesce(F.col(size_col), F.lit(0))).alias("n")).collect():
+    for row in keyed.groupBy("_source.name", "_block").agg(F.sum("_size").alias("n")).collect():
         found.setdefault(row["name"], {})[row["_block"]] = int(row["n"])
     names = sorted(found, key=lambda s: (s is None, s or ""))
     if not isinstance(weights, dict):
@@ -101,7 +102,7 @@ def plan_mixture(docs: DataFrame, weights: list[float] | dict[str | None, float]
     table = docs.sparkSession.createDataFrame(
         plan, "_source struct<name:string>, _block int, source_size bigint, target double, mix_shards array<int>")
     table = F.broadcast(table) if len(plan) <= BROADCAST_ROWS else saved(table, "mixture-plan")
-    return keyed.join(table, ["_source", "_block"]).select(*docs.columns, "source_size", "target", "mix_shards")
+    return keyed.join(table, ["_source", "_block"]).select("_row.*", "source_size", "target", "mix_shards")
 
 
 def mixed(planned: DataFrame, *, id_col: str = "doc_id", seed: int = 7) -> DataFrame:

@@ -36,9 +36,10 @@ def interleave(docs: DataFrame, shards: int, *, source_col: str = "source", id_c
     """
     docs = docs.drop("shard", "slot")
     hashable = [c for c, kind in docs.dtypes if "map" not in kind and "variant" not in kind]
-    shuffled = docs.withColumns({
-        "_source": F.struct(F.col(source_col)),  # a struct is never null, so null sources join too
-        "_key": F.xxhash64(F.lit(seed), F.col(id_col)), "_tie": F.xxhash64(F.lit(seed), *hashable)})
+    shuffled = docs.select(
+        F.struct(*docs.columns).alias("_row"),
+        F.struct(F.col(source_col)).alias("_source"),  # a struct is never null, so null sources join too
+        F.xxhash64(F.lit(seed), F.col(id_col)).alias("_key"), F.xxhash64(F.lit(seed), *hashable).alias("_tie"))
 
     total = docs.count()
     bits = max(0, (total // CELL_ROWS).bit_length())
@@ -67,7 +68,7 @@ def interleave(docs: DataFrame, shards: int, *, source_col: str = "source", id_c
     return (ranked.join(parts, "_part").withColumn("_at", at)
             .withColumn("shard", F.expr(f"cast((_at * {shards}L) div {max(total, 1)}L as int)"))
             .withColumn("slot", F.expr(f"_at - (shard * {max(total, 1)}L + {shards - 1}L) div {shards}L"))
-            .select(*docs.columns, "shard", "slot"))
+            .select("_row.*", "shard", "slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcube.llm.storage import saved
+from shopcube.llm.storage import saved, unused
 from shopcube.llm.token_files import slices
 
 #: Least number of words in a span.
@@ -118,6 +118,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
+    key, places = unused(docs, "_id"), unused(docs, "_places")
     schema = docs.select(*[F.col(c).cast("string").alias(c) if c == text_col else F.col(c) for c in kept]).schema.add("removed", "integer")
-    return (docs.select(*kept, F.col(id_col).cast("bigint").alias("_id"))
-            .join(cuts.withColumnRenamed("id", "_id"), "_id", "left").select(*kept, "_places").mapInArrow(cut, schema))
+    return (docs.select(*kept, F.col(id_col).cast("bigint").alias(key))
+            .join(cuts.toDF(key, places), key, "left").select(*kept, places).mapInArrow(cut, schema))

@@ -11,6 +11,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has such a column."""
+    while name.lower() in map(str.lower, df.columns):
+        name = "_" + name
+    return name
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
 

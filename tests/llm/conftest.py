@@ -1,0 +1,4 @@
+import os
+
+# Python workers import the library from here.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [os.getcwd(), os.environ.get("PYTHONPATH", "")]))
