@@ -13,12 +13,13 @@ so bytes are mapped to the characters of Latin-1.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,11 @@ def parse_ranks(file_content: bytes) -> dict[bytes, int]:
 
 
 class ByteBpe:
-    """Encodes and decodes with one rank table, which must hold all 256 single bytes."""
+    """Encodes and decodes with one rank table.
+
+    It must hold all 256 single bytes, and rank each token above the two it is merged from, as
+    training leaves them.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES):
         self.ranks = ranks
@@ -51,25 +56,51 @@ class ByteBpe:
             self.ends.add_word(token.decode("latin-1"), (rank, len(token)))
         self.ends.make_automaton()
         self.pairs: dict[tuple[int | None, int], bool] = {}
+        self.known_edges: dict[int, tuple[list, list] | None] = {}
         self.known = _Pieces(self)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Merge neighbours, lowest rank and leftmost first.  Slow: for short strings only."""
-        parts, ranks = [piece[i:i + 1] for i in range(len(piece))], self.ranks
-        while len(parts) > 1:
-            costs = [ranks.get(a + b, NO_MERGE) for a, b in zip(parts, parts[1:])]
-            lowest = min(costs)
-            if lowest == NO_MERGE:
-                break
-            i = costs.index(lowest)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [ranks[p] for p in parts]
+    def edges(self, rank: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None:
+        """What stands first, and what stands last, in a token while it is merged: each part with the
+        rank of the merge that ends it.  None if merging doesn't make the token."""
+        if rank not in self.known_edges:
+            token, first, last = self.token[rank], [], []
+            parts = [token[i:i + 1] for i in range(len(token))]
+            while len(parts) > 1:
+                costs = [self.ranks.get(a + b, NO_MERGE) for a, b in zip(parts, parts[1:])]
+                lowest = min(costs)
+                if lowest == NO_MERGE:
+                    break
+                i = costs.index(lowest)
+                if i == 0:
+                    first.append((parts[0], lowest))
+                if i == len(parts) - 2:
+                    last.append((parts[-1], lowest))
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            end = [(token, NO_MERGE)]
+            self.known_edges[rank] = (first + end, last + end) if len(parts) == 1 else None
+        return self.known_edges[rank]
 
     def fit(self, left: int | None, right: int) -> bool:
         """Whether two tokens stay apart when merged (with no left one: whether merging
-        makes the right one at all)."""
-        joined = (b"" if left is None else self.token[left]) + self.token[right]
-        fit = self.merge(joined) == [x for x in (left, right) if x is not None]
+        makes the right one at all).
+
+        Up to the first merge across their border, both are merged as if alone.  So it is enough
+        to look at the parts that meet there, from one merge to the next.
+        """
+        after, before = self.edges(right), left is None or self.edges(left)
+        fit = bool(after and before)
+        if fit and left is not None:
+            i = j = 0
+            while fit:
+                (a, a_ends), (b, b_ends) = before[1][i], after[0][j]
+                rank = self.ranks.get(a + b, NO_MERGE)
+                fit = not (rank < a_ends and rank <= b_ends)  # of equal ranks, the leftmost is merged first
+                if a_ends == b_ends == NO_MERGE:
+                    break
+                if a_ends <= b_ends:
+                    i += 1
+                else:
+                    j += 1
         if len(self.pairs) < KNOWN_PAIRS:
             self.pairs[left, right] = fit
         return fit
@@ -113,7 +144,8 @@ class _Pieces(dict):
         self.bpe = bpe
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.asarray(self.bpe.encode_piece(piece.encode("utf-8")), "<u4").tobytes()
+        tokens = self.bpe.encode_piece(piece.encode("utf-8"))
+        ids = struct.pack(f"<{len(tokens)}I", *tokens)
         if len(self) < KNOWN_PIECES and len(piece) <= KNOWN_LENGTH:
             self[piece] = ids
         return ids
@@ -155,7 +187,16 @@ def decode_ids(df: DataFrame, ranks_path: str, ids_col: str = "ids",
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
 
     def decoder():
-        token = {rank: token for token, rank in parse_ranks(ranks.value).items()}.__getitem__
-        return lambda lists: pa.array([b"".join(map(token, ids or ())) for ids in lists.to_pylist()], pa.binary())
+        token = {rank: token for token, rank in parse_ranks(ranks.value).items()}
+        tokens = pa.array([token.get(i) for i in range(max(token) + 1)], pa.binary())
+
+        def join(lists: pa.ListArray) -> pa.Array:
+            ends = lists.offsets.to_numpy()
+            found = tokens.take(lists.values.slice(ends[0], ends[-1] - ends[0]))
+            if found.null_count:
+                raise ValueError("the rank file lacks some of the ids")
+            return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends - ends[0]), found), b"")
+
+        return join
 
     return _with_column(df, bytes_col, T.BinaryType(), ids_col, decoder)
