@@ -44,15 +44,19 @@ class Profiler:
         letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), (LETTERS, DIMENSIONS))
         self.places = [np.roll(letters, shift, axis=1) for shift in (2, 1, 0)]
         self.row = np.full(LETTERS ** 3, -1, np.int32)
-        self.vectors = np.empty((0, DIMENSIONS), np.float32)
+        self.vectors, self.made = np.empty((1024, DIMENSIONS), np.float32), 0  # room, and rows in use
+        self.part = np.empty((256, DIMENSIONS), np.float32)  # vectors that are summed up at once
 
     def _rows(self, runs: np.ndarray) -> np.ndarray:
         new = runs[self.row[runs] < 0]
         if len(new):
             first, second, third = new // LETTERS ** 2, new // LETTERS % LETTERS, new % LETTERS
-            made = self.places[0][first] * self.places[1][second] * self.places[2][third]
-            self.row[new] = np.arange(len(new)) + len(self.vectors)
-            self.vectors = np.concatenate([self.vectors, made])
+            end = self.made + len(new)
+            if end > len(self.vectors):
+                self.vectors = np.concatenate([self.vectors, np.empty((end, DIMENSIONS), np.float32)])
+            self.vectors[self.made:end] = self.places[0][first] * self.places[1][second] * self.places[2][third]
+            self.row[new] = np.arange(self.made, end)
+            self.made = end
         return self.row[runs]
 
     def profile(self, text: str | None) -> np.ndarray | None:
@@ -65,8 +69,12 @@ class Profiler:
         if codes[-1]:
             codes = np.append(codes, 0)
         runs, times = np.unique((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:], return_counts=True)
-        rows = self._rows(runs)
-        total = times.astype(np.float32) @ self.vectors[rows]
+        rows, times = self._rows(runs), times.astype(np.float32)
+        total = np.zeros(DIMENSIONS, np.float32)
+        for at in range(0, len(rows), len(self.part)):
+            here = slice(at, at + len(self.part))
+            part = np.take(self.vectors, rows[here], axis=0, out=self.part[:len(rows[here])], mode="clip")
+            total += np.einsum("i,ij->j", times[here], part)  # unlike @, starts no threads beside Spark's tasks
         return total / max(np.linalg.norm(total), 1e-12)
 
 
