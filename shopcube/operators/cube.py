@@ -162,7 +162,7 @@ class CubeModel:
     @cached_property
     def product_dimension(self) -> DataFrame:
         w = self.warehouse
-        return product_dimension(w.product_group, w.product_detail, w.product_info)
+        return product_dimension(w.product_group, w.product_detail, w.product_codes)
 
     @cached_property
     def order_facts(self) -> DataFrame:
@@ -335,13 +335,19 @@ def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
         if product_by:
             if unrelated == "null":
                 result = result.withColumn("orders", F.lit(None).cast("bigint"))
-            # The order count has no product link: it repeats for every product member.
-            result = model.product_members(product_by).crossJoin(result)
+            # The order count has no product link: it repeats for every product member, or
+            # (below) for every cell that has lines if only such cells are asked for.
+            if not (want_lines and non_empty):
+                result = model.product_members(product_by).crossJoin(result)
     if want_lines:
         lines = with_sales_double(model.lines(by, where))
-        result = lines if result is None else drill_across(result, lines, by)
-        if non_empty and want_orders and product_by:
-            result = result.where(F.col("units").isNotNull() | F.col("sales").isNotNull())
+        if result is None:
+            result = lines
+        elif product_by and non_empty:
+            filled = lines.where(F.col("units").isNotNull() | F.col("sales").isNotNull())
+            result = null_safe_join(filled, result, order_by, "left")
+        else:
+            result = drill_across(result, lines, by)
     cols = [*by] + [m for m in ("orders", "units", "sales", "share") if m in measures]
     result = result.select(*cols)
     if not non_empty:

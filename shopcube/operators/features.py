@@ -114,18 +114,27 @@ def feature_token_labels(tokens: DataFrame) -> DataFrame:
     return keyword_tag(tokens.select("token").distinct(), "token")
 
 
-def collapse_features(tagged: DataFrame, key: str = "product_code") -> DataFrame:
-    """Seven space-joined feature columns per key, tokens ordered by source text, then
-    position; repeats kept; a column without tokens is NULL."""
-    order = "WITHIN GROUP (ORDER BY features, pos)"
-    aggs = [F.expr(f"listagg(CASE WHEN {label} THEN token END, ' ') {order}")
-              .alias(f"{label}_feature") for label in LABELS]
-    aggs.append(F.expr(f"listagg(CASE WHEN is_description THEN token END, ' ') {order}")
-                  .alias("description_feature"))
-    return tagged.groupBy(key).agg(*aggs)
-
-
 def product_features(product_feed: DataFrame) -> DataFrame:
-    """Feature columns of every non-NULL product code."""
-    tokens = feature_tokens(product_feed.where(F.col("product_code").isNotNull()))
-    return collapse_features(keyword_tag(tokens, "token"))
+    """Seven space-joined feature columns of every non-NULL product code: tokens ordered by source
+    text, then position; repeats kept; a column without tokens is NULL.
+
+    Tokens are tagged and joined inside the row of their text, so no token is shuffled and a text's
+    memory grows with its length only.  The few different texts of a product are then put together."""
+    texts = (product_feed.where(F.col("product_code").isNotNull())
+             .select("product_code", F.coalesce("features", F.lit("")).alias("features")).distinct()
+             .withColumn("_tokens", F.transform(F.split("features", re.escape("|"), -1), trim_spaces)))
+
+    def tagged(label: str):
+        return lambda token: _any(r.predicate(F.lower(token)) for r in FEATURE_RULES[label])
+
+    def untagged(token: Column) -> Column:
+        return (token != F.lit("")) & ~_any(tagged(label)(token) for label in LABELS)
+
+    picks = {f"{label}_feature": tagged(label) for label in LABELS} | {"description_feature": untagged}
+    # No token that is picked is empty, so an empty text means that there was none.
+    per_text = texts.select("product_code", F.struct("features", *[
+        F.nullif(F.array_join(F.filter("_tokens", pick), " "), F.lit("")).alias(name)
+        for name, pick in picks.items()]).alias("_text"))
+    ordered = per_text.groupBy("product_code").agg(F.sort_array(F.collect_list("_text")).alias("_texts"))
+    return ordered.select("product_code", *[
+        F.nullif(F.array_join(F.col("_texts")[name], " "), F.lit("")).alias(name) for name in picks])

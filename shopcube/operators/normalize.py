@@ -165,6 +165,11 @@ class Warehouse:
     def product_info(self) -> DataFrame:
         return product_info(self.product_feed, self.product_features)
 
+    @cached_property
+    def product_codes(self) -> DataFrame:
+        """The keys of ``product_info``, without its feature columns."""
+        return distinct_projection(self.product_feed.where(F.col("product_code").isNotNull()), ["product_code"])
+
     @cached_property
     def product_group(self) -> DataFrame:
         return product_group(self.product_feed)

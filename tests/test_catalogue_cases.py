@@ -52,6 +52,17 @@ def test_expected_features(spark, root):
             assert got[code][col] == expected.get(col), (code, col)
 
 
+def test_long_and_several_texts_of_one_product(spark):
+    from shopcube.operators.features import product_features
+    long = "|".join(["Machine wash", "Weighs 2kg"] * 25_000)  # made up, far longer than real texts
+    feed = spark.createDataFrame([("P1", long), ("P1", "Add water| Weighs 3kg"), ("P1", long)],
+                                 "product_code string, features string")
+    row = product_features(feed).first()
+    assert row["weight_feature"] == " ".join(["Weighs 3kg"] + ["Weighs 2kg"] * 25_000)
+    assert row["description_feature"] == " ".join(["Add water"] + ["Machine wash"] * 25_000)
+    assert row["colour_feature"] is None
+
+
 def test_tokens_keep_empty_pieces(spark, root):
     toks = [r for r in catalogue.feature_tokens(spark, root).collect() if r["product_code"] == "P3"]
     assert sorted((r["pos"], r["token"]) for r in toks) == [
