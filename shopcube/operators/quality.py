@@ -56,16 +56,11 @@ def quarantine_reasons(order_line_feed: DataFrame, customer_feed: DataFrame,
     return flagged.select(*FEED_COLUMNS, "copies", reason.alias("reason"))
 
 
-def write_quarantine(reasons: DataFrame, load_location: str, quarantine_location: str) -> None:
-    """Clean lines to the load table, quarantined lines (with reasons) to their own;
-    every distinct line lands in exactly one of the two, none is dropped."""
-    reasons.where(F.col("reason").isNull()).drop("reason") \
-        .write.mode("errorifexists").parquet(load_location)
-    reasons.where(F.col("reason").isNotNull()) \
-        .write.mode("errorifexists").parquet(quarantine_location)
-
-
-def read_quarantine(spark, load_location: str, quarantine_location: str) -> DataFrame:
-    """Both written tables as one frame (reason NULL for loadable lines)."""
-    load = spark.read.parquet(load_location).withColumn("reason", F.lit(None).cast("string"))
-    return load.unionByName(spark.read.parquet(quarantine_location))
+def write_quarantine(reasons: DataFrame, location: str) -> DataFrame:
+    """Write clean lines to the folder ``outcome=load`` and the others, with their reasons, to
+    ``outcome=quarantine``, in one pass; every distinct line lands in exactly one of the two.
+    Returns both read back."""
+    outcome = F.when(F.col("reason").isNull(), F.lit("load")).otherwise(F.lit("quarantine"))
+    (reasons.withColumn("outcome", outcome)
+     .write.mode("errorifexists").partitionBy("outcome").parquet(location))
+    return reasons.sparkSession.read.schema(reasons.schema).parquet(location).select(*reasons.columns)

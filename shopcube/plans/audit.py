@@ -55,6 +55,4 @@ def quarantine_order_lines(spark: SparkSession, root: str) -> DataFrame:
     reasons = Q.quarantine_reasons(read_export(spark, root, "order_line_feed"),
                                    read_export(spark, root, "customer_feed"),
                                    read_export(spark, root, "product_feed"))
-    work = fresh_dir(spark, "quarantine")
-    Q.write_quarantine(reasons, f"{work}/load", f"{work}/quarantine")
-    return Q.read_quarantine(spark, f"{work}/load", f"{work}/quarantine")
+    return Q.write_quarantine(reasons, fresh_dir(spark, "quarantine"))

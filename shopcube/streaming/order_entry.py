@@ -21,6 +21,7 @@ from shopcube.functions.numeric import line_total
 from shopcube.operators import order_entry as E
 from shopcube.operators.normalize import HEADER_COLUMNS, Warehouse
 from shopcube.schemas import ITEM_REQUESTS, ORDER_REQUESTS
+from shopcube.session import saved
 from shopcube.sources.exports import export_path
 from shopcube.sources.bucketed import BucketedTables
 
@@ -117,14 +118,14 @@ class OrderEntrySink:
         req_buckets = _ints(incoming, _seq_bucket())
         seen = self.read("requests", req_buckets)
         new = incoming.join(seen.select("seq"), "seq", "left_anti")
-        low, high = new.agg(F.min("seq"), F.max("seq")).first()
+        low = new.agg(F.min("seq")).first()[0]
         if low is None:
             return
         version = self.store.begin()
         self.store.write(version, "requests", seen.unionByName(new), _seq_bucket(), req_buckets)
         first = low // SEQ_SPAN
         known = [b for b, _, _ in self.store.current_buckets("outcomes")]
-        touched = range(first, max([high // SEQ_SPAN, *known]) + 1)
+        touched = sorted({b for b in [*known, *req_buckets] if b >= first})
         stored_reqs = self.read("requests", [b for b in touched if b not in req_buckets])
         pending = (stored_reqs.unionByName(self.store.read_version("requests", version,
                                                                    _SCHEMAS["requests"]))
@@ -134,11 +135,11 @@ class OrderEntrySink:
         before = {n: self.read(n).where(F.col("seq") < low) for n in ("new_orders", "new_items")}
         before.update({n: self.read(n, touched).where(F.col("seq") < low)
                        for n in ("outcomes", "rejected")})
+        lines = saved(E.requested_lines(self.wh.order_line_feed, pending, pending), "requested-lines")
         ids = self.wh.customer_feed.select(F.col("id").alias("customer_city_id"))
         state = E.EntryState.from_tables(
-            self.wh.order_line_feed.select("order_number").unionByName(
-                before["new_orders"].select("order_number")),
-            self.wh.order_line_feed.select("order_item_number").unionByName(
+            lines.select("order_number").unionByName(before["new_orders"].select("order_number")),
+            lines.select("order_item_number").unionByName(
                 before["new_items"].select("order_item_number")),
             ids, self.wh.product_detail, self.wh.product_group)
         decision = E.decide(pending.where(F.col("kind") == "order"),
@@ -178,23 +179,24 @@ class OrderEntrySink:
             .where(F.col("seq") >= low))
         item_reqs = pending.where(F.col("kind") == "item")
         self._refresh_totals(version, item_reqs.select("order_number").distinct(),
-                             all_orders, all_items)
+                             all_orders, all_items, Warehouse(self.wh.product_feed, self.wh.customer_feed, lines))
         self._refresh_daily(version, item_reqs, all_items)
         self.store.commit(version, bid)
 
     def _refresh_totals(self, version: int, touched: DataFrame, all_orders: DataFrame,
-                        all_items: DataFrame) -> None:
-        """Recompute the totals of orders named by re-decided line requests."""
+                        all_items: DataFrame, stored_tables: Warehouse) -> None:
+        """Recompute the totals of orders named by re-decided line requests; ``stored_tables``
+        holds at least all stored lines of these orders."""
         buckets = _ints(touched, _order_bucket())
         items = all_items.join(touched, "order_number", "left_semi")
         gained = items.select("order_number").distinct()
-        stored = self.wh.order_item.join(gained, "order_number", "left_semi")
+        stored = stored_tables.order_item.join(gained, "order_number", "left_semi")
         lines = stored.select("order_number", "quantity", "line_item_total").unionByName(
             items.select("order_number", "quantity", "line_item_total"))
         totals = lines.groupBy("order_number").agg(
             F.sum("quantity").cast("bigint").alias("total_line_items"),
             F.sum("line_item_total").cast("decimal(19,4)").alias("saved_total"))
-        headers = (self.wh.order_headers.join(gained, "order_number", "left_semi")
+        headers = (stored_tables.order_headers.join(gained, "order_number", "left_semi")
                    .unionByName(all_orders.select(*HEADER_COLUMNS)
                                 .join(gained, "order_number", "left_semi")))
         refreshed = headers.join(totals, "order_number", "inner")

@@ -44,6 +44,23 @@ def test_unused_exports_are_not_scanned(spark, sf_small):
     assert "product_feed" not in text
 
 
+def test_product_dimension_leaves_features_alone(spark, sf_small):
+    text = plan_text(analysis.model_of(spark, sf_small).product_dimension)
+    assert "Generate" not in text and "features" not in text
+
+
+def test_order_totals_read_only_the_requested_lines(spark, sf_small):
+    text = plan_text(order_entry.refresh_order_totals(spark, sf_small))
+    assert "requested-lines" in text and "order_line_feed" not in text
+
+
+def test_cells_with_lines_need_no_cross_join(spark, sf_small):
+    from shopcube.operators.cube import cube_query
+    text = plan_text(cube_query(analysis.model_of(spark, sf_small), ["orders", "units"],
+                                ["product_code", "city", "month"]))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
 def test_projection_reaches_scan(spark, sf_small):
     text = plan_text(analysis.number_of_orders_by_status(spark, sf_small))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
