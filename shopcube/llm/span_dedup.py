@@ -89,8 +89,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = saved(_all_spans(texts), "spans")
     # Spans are summed up to their first place; a span that fills the table arrives as one row per task.
     place = F.struct("id", "place")
-    repeated = (found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("last > first").drop("last"))
+    # Written first, so that the join below can send them to all tasks if they are few, or else split
+    # the span that fills the table.
+    repeated = saved(found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                     .where("last > first").drop("last"), "repeated-spans")
     cuts = saved(found.join(repeated, "span").where(place > F.col("first")).where("id is not null")
                  .groupBy("id").agg(F.collect_set("place").alias("_places")), "repeats")
 
