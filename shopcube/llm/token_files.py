@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Words kept with their ids in one Python worker, and the longest word that is kept.
-KNOWN_WORDS, KNOWN_LENGTH = 500_000, 40
+KNOWN_WORDS, KNOWN_LENGTH = 250_000, 40
 STOPS = ".,;:!?"
 #: Separators for Python's split() that the tokenizers' patterns do not take as white space.
 ODD_SEPARATORS = re.compile("[\x1c-\x1f\x85]")
@@ -66,16 +66,17 @@ class _Words(dict):
         self.encode, self.model = encode, model
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(STOPS)
+        core, often = word.rstrip(STOPS), True
         if word.isascii() and (small := word.lower()) != word:
-            ids = self[small]
+            often, ids = small in self, self[small]
         elif core != word and core[-1:].lower().isalpha():  # stops after a letter are encoded apart
-            ids = self[core] + self[word[len(core):]]
+            often, ids = core in self, self[core] + self[word[len(core):]]
         elif word.isascii() and word.isalpha():  # nothing to normalise or to split
             ids = np.asarray([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
         else:
             ids = self.encode(word)
-        if len(self) < KNOWN_WORDS and len(word) <= KNOWN_LENGTH:
+        # A spelling that is soon worked out from another one is kept only if that one was met before.
+        if often and len(self) < KNOWN_WORDS and len(word) <= KNOWN_LENGTH:
             self[word] = ids
         return ids
 
