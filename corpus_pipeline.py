@@ -16,10 +16,13 @@ from shopcube.llm.storage import read_table, saved
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language (no letters at all), and fill in missing languages."""
+    """Drop documents without any letter, and fill in missing languages.
+
+    If no document is labelled, no language can be learned; all get ``und`` and go on.
+    """
     found = language_id.predict_languages(docs, language_id.fit_languages(docs))
-    known = found.where(F.col("lang_pred") != language_id.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    lettered = found.where((F.col("lang_pred") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    return lettered.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -89,10 +89,11 @@ def fit_languages(labelled: DataFrame, *, most_texts: int = 20_000, text_col: st
     """A prototype for each language of the labelled rows.
 
     ``most_texts`` bounds the sample: about so many rows are drawn, at random but repeatably, and
-    all rows if there are fewer.  Rows without a language teach nothing.  Only one summed vector
+    all rows if there are fewer.  Rows without a language, or with ``und``, teach nothing.  Only one summed vector
     for each language and partition leaves the executors' tasks.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
+    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).where(
+        F.col("lang") != UNKNOWN)
     total = rows.select("lang").count()
     if total > most_texts:
         rows = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(most_texts / total * (1 << 30)))

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopcube.llm import byte_bpe, chat_views, language_id, minhash_dedup, mixture, sharding, span_dedup, token_files
 
 ODD_TEXTS = [None, "", " ", "\n\t", "a", "A b c", "naïve café, it's 12 o'clock!!", "日本語 текст 😀\x1c\x85x", "no " * 3000,
@@ -62,6 +63,15 @@ def test_languages_are_told_apart(spark):
     assert language_id.predict_languages(rows(spark, ["text"]), {}).first()["lang_pred"] == "und"
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_with_letters_go_on_without_labels(spark, label):
+    texts = ["the cat and the dog", "der Hund und die Katze", "123 !?", "", None, "текст"]
+    for known in (label, "en"):  # nothing is labelled, or the first text only
+        docs = rows(spark, texts).withColumn("lang", F.when(F.col("doc_id") == 0, F.lit(known)).otherwise(F.lit(label)))
+        out = corpus_pipeline.identify_languages(spark, docs, "").orderBy("doc_id").collect()
+        assert [(r["doc_id"], r["lang"]) for r in out] == [(i, (known if i == 0 else label or known) or "und") for i in (0, 1, 5)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 7, 500])
 def test_shards_are_even_and_match_the_mixture(spark, monkeypatch, count):
     monkeypatch.setattr(sharding, "CELL_ROWS", 50)
