@@ -13,6 +13,7 @@ precision; the final order comes from the original vectors in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -204,22 +205,29 @@ def nearest(vectors: DataFrame, queries: str, count: int = 5, *, id_col: str = "
     precision.  Equal cosines go to the smaller id.  With fewer candidates, all of them are returned.  All
     rows are in the index.  The result is approximate: now and then a neighbour is missed.
 
-    Ids are integers that tell rows apart.  Vectors that are null, empty or zero, hold null or
-    non-finite components, or are shorter than the longest take no part, nor do rows with a null id.
+    Ids are integers that tell rows apart.  Vectors of different length are no neighbours; each length
+    has an index of its own.  Vectors that are null, empty or zero, or hold null or non-finite components
+    take no part, nor do rows with a null id.
     """
     rows = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("node"), F.col(vector_col).alias("v"), F.expr(queries).alias("asks"))
-    size = max(rows.agg(F.max(F.size("v"))).first()[0] or 0, 1)
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, units = unit_rows(batch.column(1).to_pylist())
-            fit = [i for i, u in enumerate(units) if len(u) == size]
-            at = pa.array(kept[fit], pa.int64())
+            at = pa.array(kept, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(2).take(at), _binary(units[i].astype(np.float16) for i in fit), _binary(units[i] for i in fit)],
-                names=["node", "asks", "unit", "exact"])
+                [batch.column(0).take(at), batch.column(2).take(at), _binary(u.astype(np.float16) for u in units), _binary(units),
+                 pa.array([len(u) for u in units], pa.int32())], names=["node", "asks", "unit", "exact", "size"])
 
-    units = saved(rows.mapInArrow(scale, "node bigint, asks boolean, unit binary, exact binary"), "unit-vectors")
+    units = saved(rows.mapInArrow(scale, "node bigint, asks boolean, unit binary, exact binary, size int"), "unit-vectors")
+    lengths = units.groupBy("size").agg(F.count(F.lit(1)).alias("n"), F.max("asks").alias("asked")).where("n > 1 and asked").orderBy("size")
+    found = [_nearest(units.where(F.col("size") == r["size"]).drop("size"), r["size"], count, seed) for r in lengths.collect()]
+    nothing = units.sparkSession.createDataFrame([], "node bigint, rank int, link bigint, score double")
+    return reduce(DataFrame.unionByName, found or [nothing]).withColumnsRenamed({"node": "query_id", "link": id_col})
+
+
+def _nearest(units: DataFrame, size: int, count: int, seed: int) -> DataFrame:
+    """The search among unit vectors of one length."""
     nothing = F.lit(b"").cast("binary")
     lists = saved(_merged(units.select("node", "unit", nothing.alias("ids"), nothing.alias("scores")), _first_lists(units, size, seed), NEIGHBOURS), "neighbour-lists")
     for _ in range(ROUNDS):
@@ -233,7 +241,7 @@ def nearest(vectors: DataFrame, queries: str, count: int = 5, *, id_col: str = "
     while searching:
         lists = _advance(lists, graph, LIST, size)
         searching = bool(lists.where(F.contains("seen", F.lit(b"\0"))).limit(1).count())
-    return _rechecked(lists, units, count).withColumnsRenamed({"node": "query_id", "link": id_col})
+    return _rechecked(lists, units, count)
 
 
 def _rechecked(lists: DataFrame, units: DataFrame, count: int) -> DataFrame:

@@ -13,6 +13,7 @@ writing pairs down.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ BLOCK = 1000
 
 def unit_rows(vectors: list[list[float] | None]) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the usable vectors, and these at length one; the others are null, empty or zero, hold
-    null or non-finite components, or have another length than most."""
+    null or non-finite components."""
     rows, found = [], []
     for i, v in enumerate(vectors):
         if v and None not in v:
@@ -44,43 +45,51 @@ def unit_rows(vectors: list[list[float] | None]) -> tuple[np.ndarray, np.ndarray
     return np.array(rows, int), found
 
 
-def _hashed(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    """Unit vectors as bytes of doubles, with their step in each table."""
+@lru_cache(maxsize=4)
+def _grid(size: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Directions for vectors of this length, shifts of the steps, and factors that mix steps into one number."""
     rng = np.random.default_rng(seed)
-    directions = rng.standard_normal((size, TABLES * DIRECTIONS))
-    shifts = rng.uniform(0, STEP, TABLES * DIRECTIONS)
-    factors = rng.integers(1, 1 << 62, DIRECTIONS) | 1
+    return (rng.standard_normal((size, TABLES * DIRECTIONS)), rng.uniform(0, STEP, TABLES * DIRECTIONS),
+            rng.integers(1, 1 << 62, DIRECTIONS) | 1)
 
+
+def _hashed(vectors: DataFrame, seed: int) -> DataFrame:
+    """Unit vectors as bytes of doubles, with their length and their step in each table."""
     def hash_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (x for whole in batches for x in slices(whole, 2000)):
             rows, units = unit_rows(batch.column(1).to_pylist())
-            fits = [i for i, u in enumerate(units) if len(u) == size]
-            units = np.array([units[i] for i in fits]).reshape(-1, size)
-            steps = np.floor((units @ directions + shifts) / STEP).astype(np.int64).reshape(-1, TABLES, DIRECTIONS)
-            keys = ((steps * factors).sum(axis=2) >> 20).astype("<i4")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows[fits], pa.int64())), pa.array([u.tobytes() for u in units], pa.binary()),
-                 pa.array([k.tobytes() for k in keys], pa.binary())], names=["node", "unit", "steps"])
+            sizes = np.array([len(u) for u in units], np.int32)
+            for size in np.unique(sizes).tolist():
+                fits = np.flatnonzero(sizes == size)
+                same = np.array([units[i] for i in fits])
+                directions, shifts, factors = _grid(size, seed)
+                steps = np.floor((same @ directions + shifts) / STEP).astype(np.int64).reshape(-1, TABLES, DIRECTIONS)
+                keys = ((steps * factors).sum(axis=2) >> 20).astype("<i4")
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows[fits], pa.int64())), pa.array([u.tobytes() for u in same], pa.binary()),
+                     pa.array([k.tobytes() for k in keys], pa.binary()), pa.array(sizes[fits])], names=["node", "unit", "steps", "size"])
 
-    return vectors.mapInArrow(hash_steps, "node bigint, unit binary, steps binary")
+    return vectors.mapInArrow(hash_steps, "node bigint, unit binary, steps binary, size int")
 
 
 def _at_steps(hashed: DataFrame) -> DataFrame:
+    """Each vector's step at each place; a place is a table for vectors of one length."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             steps = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<i4")
+            places = batch.column(2).to_numpy().astype(np.int64)[:, None] * TABLES + np.arange(TABLES)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.tile(np.arange(TABLES, dtype=np.int32), batch.num_rows)), pa.array(steps),
+                [pa.array(places.ravel()), pa.array(steps),
                  pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), TABLES))], names=["place", "step", "node"])
 
-    return hashed.select("node", "steps").mapInArrow(spread, "place int, step int, node bigint")
+    return hashed.select("node", "steps", "size").mapInArrow(spread, "place bigint, step int, node bigint")
 
 
 def _comparer(least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each node of a block pair: links found here first, and the smallest node it hangs together with."""
         for rows in groups(batches, 4):
-            table, low, high = (rows[c][0].as_py() for c in ("place", "low", "high"))
+            place, low, high = (rows[c][0].as_py() for c in ("place", "low", "high"))
             side, node = rows["side"].to_numpy(), rows["node"].to_numpy()
             units = np.frombuffer(b"".join(rows["unit"].to_pylist())).reshape(len(node), -1)
             steps = np.frombuffer(b"".join(rows["steps"].to_pylist()), "<i4").reshape(-1, TABLES)
@@ -89,7 +98,7 @@ def _comparer(least: float):
             a, b = left[a], right[b]
             new = (a < b) if low == high else np.ones(len(a), bool)
             a, b = a[new], b[new]
-            for earlier in range(table):
+            for earlier in range(place % TABLES):
                 new = steps[a, earlier] != steps[b, earlier]
                 a, b = a[new], b[new]
             if len(a):
@@ -112,13 +121,12 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, *, id_col: str
     ``kept`` says whether the row stands for its group.  Cosines are computed in double precision.
     The tables are laid out for cosines of 0.95 and more.  Ids are integers that tell rows apart.
 
-    Vectors that are null, empty or zero, hold null or non-finite components, or differ in length from the
-    longest are linked with nothing, as are rows with a null id.
+    Only vectors of equal length are compared.  Vectors that are null, empty or zero, or hold null or
+    non-finite components are linked with nothing, as are rows with a null id.
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("node"), F.col(vector_col).alias("v"))
-    size = rows.agg(F.max(F.size("v"))).first()[0] or 0
-    hashed = saved(_hashed(rows.where("node is not null and size(v) > 0"), max(size, 1), seed), "unit-vectors")
-    blocks = block_pairs(_at_steps(hashed), ["place", "step"], "node", BLOCK).join(hashed, "node")
+    hashed = saved(_hashed(rows.where("node is not null and size(v) > 0"), seed), "unit-vectors")
+    blocks = block_pairs(_at_steps(hashed), ["place", "step"], "node", BLOCK).join(hashed.drop("size"), "node")
     found = saved(together(blocks, ["place", "step", "low", "high"]).mapInArrow(
         _comparer(least_cosine), "node bigint, lowest bigint, links bigint"), "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("n_links"))

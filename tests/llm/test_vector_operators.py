@@ -20,6 +20,16 @@ def made_vectors(spark, count):
     return spark.createDataFrame(table, "vec_id bigint, embedding array<double>, node int"), unit @ unit.T
 
 
+def test_vectors_of_another_length_leave_the_others_alone(spark):
+    vectors, _ = made_vectors(spark, 60)
+    longer = spark.createDataFrame([(100, [1.0] * 17, 1), (101, [None] * 18, 1), (102, [2.0] * 17, 1)], vectors.schema)
+    for find in (vector_dedup.near_vectors, lambda v: neighbour_graph.nearest(v, "true")):
+        alone, mixed = (sorted(map(tuple, find(v).collect())) for v in (vectors, vectors.union(longer)))
+        assert len(alone) >= 60 and [r for r in mixed if r[0] < 100] == alone
+        added = [r for r in mixed if r[0] >= 100]
+        assert [r[:3] for r in added] in ([(100, 1, 100), (101, 0, 101), (102, 1, 100)], [(100, 1, 102), (102, 1, 100)])
+
+
 @pytest.mark.parametrize("block", [1000, 30])
 def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
