@@ -84,19 +84,22 @@ def profiler(seed: int) -> Profiler:
     return Profiler(seed)
 
 
-def fit_languages(labelled: DataFrame, *, most_texts: int = 20_000, text_col: str = "text",
-                  lang_col: str = "lang", seed: int = 7) -> dict[str, np.ndarray]:
+def fit_languages(labelled: DataFrame, *, most_texts: int = 20_000, id_col: str = "doc_id",
+                  text_col: str = "text", lang_col: str = "lang", seed: int = 7) -> dict[str, np.ndarray]:
     """A prototype for each language of the labelled rows.
 
-    ``most_texts`` bounds the sample: about so many rows are drawn, at random but repeatably, and
-    all rows if there are fewer.  Rows without a language, or with ``und``, teach nothing.  Only one summed vector
+    ``most_texts`` bounds the sample of each language: about so many of its rows are drawn, at random
+    but repeatably, and all if there are fewer.  Rows are told apart by id and text, so copies of a text
+    are drawn one by one; ``id_col`` is needed only if some language has more rows than that.  Rows without a language, or with ``und``, teach nothing.  Only one summed vector
     for each language and partition leaves the executors' tasks.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang") != UNKNOWN)
-    total = rows.select("lang").count()
-    if total > most_texts:
-        rows = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(most_texts / total * (1 << 30)))
+    labelled = labelled.where(F.col(lang_col) != UNKNOWN)
+    sizes = labelled.groupBy(F.col(lang_col).alias("lang")).count().where(F.col("count") > most_texts).collect()
+    if sizes:
+        shares = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], int(most_texts / r["count"] * (1 << 30)))))
+        drawn = F.pmod(F.xxhash64(id_col, text_col, F.lit(seed)), F.lit(1 << 30))
+        labelled = labelled.where(drawn < F.coalesce(F.try_element_at(shares, F.col(lang_col)), F.lit(1 << 30)))
+    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profile, sums = profiler(seed).profile, {}
