@@ -7,13 +7,38 @@ Everything is done with Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopcube.llm.storage import saved
+
 #: Turns of one dialogue that are rendered together.
 PART_TURNS = 1000
 
 
+def _parts(rows: DataFrame) -> DataFrame:
+    """Add ``part``: 0 and up for turns with a number, -1 and down for those without.
+
+    The turns of a long dialogue are dealt out by ranges of their order and numbered within each range, so
+    no task holds the whole dialogue.
+    """
+    order = ["n", "who", "content", "copy"]
+    same = lambda other: F.col("_id").eqNullSafe(other["_of"]) & (F.col("last") == other["_last"])
+    long = saved(rows.groupBy(F.col("_id").alias("_of"), F.col("last").alias("_last")).count()
+                 .where(F.col("count") > PART_TURNS).drop("count"), "long-dialogues")
+    rows = rows.distinct()
+    short = rows.join(long, same(long), "left_anti").withColumn("at", F.lit(0).cast("bigint"))
+    dealt = saved(rows.join(long, same(long), "left_semi").repartitionByRange("_id", "last", *order)
+                  .withColumn("range", F.spark_partition_id()), "long-dialogues-in-order")
+    sizes = dealt.groupBy(F.col("_id").alias("_of"), F.col("last").alias("_last"), F.col("range").alias("_range")).count()
+    before = sizes.withColumn("_before", F.sum("count").over(Window.partitionBy("_of", "_last").orderBy("_range")) - F.col("count"))
+    number = F.row_number().over(Window.partitionBy("_id", "last", "range").orderBy(*order)) - 1
+    numbered = (dealt.withColumn("at", number).join(before, same(before) & (F.col("range") == F.col("_range")))
+                .withColumn("at", F.col("at") + F.col("_before")).select(*rows.columns, "at"))
+    part = F.expr(f"at div {PART_TURNS}")
+    return short.unionByName(numbered).withColumn("part", F.when(F.col("last"), -1 - part).otherwise(part))
+
+
 def participant_views(turns: DataFrame, *, conversation: str = "conv_id", turn: str = "turn",
                       speaker: str = "role", text: str = "text", system: str = "system") -> DataFrame:
     """One row for each dialogue and participant.
@@ -24,21 +49,23 @@ def participant_views(turns: DataFrame, *, conversation: str = "conv_id", turn:
 
     A turn reads ``<|im_start|>role name=speaker`` and a line break, then its text, ``<|im_end|>``
     and a line break; ``<|`` in texts and names becomes ``< |``, so that no text can pose as a mark.
-    A dialogue with very high turn numbers is rendered in parts of 1000 turn numbers each; a
-    participant gets a view of the parts in which it speaks.
+    A dialogue of more than 1000 turns is rendered in parts of 1000 turns each; a participant gets a
+    view of the parts in which it speaks.
 
     Rows that repeat a turn in full count once.  Turns with equal numbers are ordered by speaker and
-    text, and turns without a number come last, in a part of their own.  A null speaker is the user
+    text, and turns without a number come last, in parts of their own: -1, -2 and so on.  A null speaker is the user
     "unknown", who gets no view.  A null text is empty.  A dialogue with system turns only has no
-    view.  Null dialogue ids count as one dialogue.  Other columns are ignored.
+    view.  Null dialogue ids count as one dialogue, in which equal turns all stay, as they may come from
+    different ones.  Other columns are ignored.
     """
     safe = lambda c: F.replace(F.coalesce(c, F.lit("")), F.lit("<|"), F.lit("< |"))
     rows = turns.select(
         F.col(conversation).alias("_id"), F.col(turn).cast("bigint").alias("n"),
-        F.col(speaker).cast("string").alias("who"), F.col(text).cast("string").alias("content")).distinct()
-    whole = (rows.withColumn("part", F.expr(f"n div {PART_TURNS}"))
-             .groupBy("_id", "part")
-             .agg(F.sort_array(F.collect_list(F.struct(F.col("n").isNull().alias("last"), "n", "who", "content"))).alias("turns"),
+        F.col(speaker).cast("string").alias("who"), F.col(text).cast("string").alias("content"),
+        F.col(turn).cast("bigint").isNull().alias("last"),
+        F.when(F.col(conversation).isNull(), F.monotonically_increasing_id()).alias("copy"))
+    whole = (_parts(rows).groupBy("_id", "part")
+             .agg(F.sort_array(F.collect_list(F.struct("n", "who", "content"))).alias("turns"),
                   F.collect_set(F.when(F.col("who") != system, F.col("who"))).alias("who")))
     view = whole.select("_id", "part", "turns", F.explode("who").alias("participant"))
 
@@ -59,6 +86,6 @@ def participant_views(turns: DataFrame, *, conversation: str = "conv_id", turn:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     return (view.withColumn("messages", F.transform("turns", message))
-            .select(F.col("_id").alias(conversation), F.coalesce("part", F.lit(-1)).cast("int").alias("part"), "participant",
+            .select(F.col("_id").alias(conversation), F.col("part").cast("int").alias("part"), "participant",
                     F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit("<|im_end|>\n"))), "").alias("text"),
                     "messages", F.aggregate("messages", start, add_span, lambda done: done["spans"]).alias("learn_spans")))
