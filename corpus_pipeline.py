@@ -27,8 +27,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    dropped = minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(saved(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+    dropped = minhash_dedup.text_groups(docs).where("not kept").select("doc_id", "text_hash")
+    return docs.withColumn("text_hash", F.xxhash64("text")).join(
+        saved(dropped, "dropped"), ["doc_id", "text_hash"], "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -101,7 +101,7 @@ def signature(runs: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row: id, size of the set, two sums that tell different sets apart, and the signature."""
+    """Per row: id, size of the set, two sums that tell different sets apart, the signature, and a hash of the text."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (x for whole in batches for x in slices(whole)):
             rows = []
@@ -111,11 +111,12 @@ def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                              signature(runs).tobytes() if len(runs) else b""))
             size, one, two, signed = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(signed, pa.binary())],
-                names=["id", "n", "sum1", "sum2", "signature"])
+                [batch.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(signed, pa.binary()),
+                 batch.column(2)], names=["id", "n", "sum1", "sum2", "signature", "text_hash"])
 
-    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        sign, "id bigint, n bigint, sum1 bigint, sum2 bigint, signature binary")
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash")).mapInArrow(
+        sign, "id bigint, n bigint, sum1 bigint, sum2 bigint, signature binary, text_hash bigint")
 
 
 def _filed(nodes: DataFrame) -> DataFrame:
@@ -136,15 +137,16 @@ def _filed(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "signature").mapInArrow(file, "file bigint, node bigint")
 
 
-def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _sets(docs: DataFrame, text_col: str) -> DataFrame:
+    """Each text's set, under the number that ``near_duplicates`` gives it."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (x for whole in batches for x in slices(whole)):
-            sets = [word_runs(t).view(np.int64) for t in batch.column(1).to_pylist()]
+            sets = [word_runs(t).view(np.int64) for t in batch.column(0).to_pylist()]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *sets])))], names=["node", "runs"])
+                [pa.array([int(s.sum()) for s in sets], pa.int64()), pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *sets])))], names=["node", "runs"])
 
-    return docs.select(F.col(id_col).cast("bigint").alias("node"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+    return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(
         collect, "node bigint, runs array<bigint>")
 
 
@@ -193,22 +195,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Two texts are linked if they share at least 75 of 100 of their distinct runs of five words.  Null
     texts and texts without words are linked with nothing.  Ids are integers; a null id is linked with
-    nothing and kept, and rows that repeat an id take part each for itself but get one component.
+    nothing and kept, and rows that repeat an id take part each for itself.
     """
+    return text_groups(docs, id_col, text_col).drop("text_hash")
+
+
+def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``near_duplicates`` with ``text_hash``, Spark's xxhash64 of the text, to tell rows with equal ids apart."""
     rows = saved(_signed(docs, id_col, text_col), "signatures")
     equal = ["n", "sum1", "sum2"]
+    # A set is numbered by its sum, as texts with equal ids may have different sets.
     nodes = saved(rows.where("n > 0 and id is not null").groupBy(*equal).agg(
-        F.min("id").alias("node"), F.min("signature").alias("signature")), "distinct-sets")
+        F.min("id").alias("id"), F.min("signature").alias("signature")).withColumn("node", F.col("sum1")), "distinct-sets")
 
     filed = _filed(nodes)
     names = filed.groupBy("file").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("last > head").drop("last")
     members = saved(filed.join(names, "file").select("head", "node").distinct(), "file-members")
-    compared = docs.join(members.select(F.col("node").alias(id_col)).distinct(), id_col, "left_semi")
-    sets = saved(_sets(compared, id_col, text_col).dropDuplicates(["node"]), "word-runs")
+    compared = docs.join(nodes.join(members, "node", "left_semi").select(F.col("id").alias(id_col)), id_col, "left_semi")
+    sets = saved(_sets(compared, text_col).dropDuplicates(["node"]), "word-runs")
     blocks = together(block_pairs(members, ["head"], "node", BLOCK).join(sets, "node"), ["head", "low", "high"])
     found = component_ids(blocks.mapInArrow(_compare, "a bigint, b bigint"), "a", "b")
-    whole = nodes.join(found, "node", "left").select(*equal, F.coalesce("component", "node").alias("component_id"))
+    linked = saved(nodes.select("node", "id").join(found, "node"), "linked-sets")
+    lowest = saved(linked.groupBy("component").agg(F.min("id").alias("component_id")), "lowest-ids")
+    whole = (nodes.join(linked.join(lowest, "component").select("node", "component_id"), "node", "left")
+             .select(*equal, F.coalesce("component_id", "id").alias("component_id")))
     return (rows.join(saved(whole, "set-groups"), equal, "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+                    F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"), "text_hash")
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True))))

@@ -66,15 +66,15 @@ def spans(parts: list[str], least: int = SPAN_WORDS) -> tuple[np.ndarray, np.nda
 def _all_spans(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (x for whole in batches for x in slices(whole)):
-            found = [spans(sentences(t or ""))[0] for t in batch.column(1).to_pylist()]
+            found = [spans(sentences(t or ""))[0] for t in batch.column(2).to_pylist()]
             sizes = [len(f) for f in found]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.empty(0, np.int64), *found])),
-                 batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
+                 *(batch.column(c).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))) for c in (0, 1)),
                  pa.array(np.concatenate([np.empty(0, np.int32), *(np.arange(n, dtype=np.int32) for n in sizes)]))],
-                names=["span", "id", "place"])
+                names=["span", "id", "version", "place"])
 
-    return docs.mapInArrow(cut, "span bigint, id bigint, place int")
+    return docs.mapInArrow(cut, "span bigint, id bigint, version bigint, place int")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,19 +82,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     All rows stay, even if nothing is left of their text, and so do all other columns (an older
     ``removed`` is replaced).  Null texts stay null.  Ids are integers; rows with a null id are not
-    changed, but others may repeat them.  Rows with equal ids count as one text: what only they
-    share stays in each of them.  A passage that a text repeats within itself stays once.
+    changed, but others may repeat them.  Rows with equal ids and texts count as one text: what only
+    they share stays in each of them.  Different texts with equal ids are told apart by a hash.  A passage that a text repeats within itself stays once.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    row = [F.col(id_col).cast("bigint"), F.xxhash64(F.col(text_col).cast("string"))]
+    texts = docs.select(*row, F.col(text_col).cast("string")).toDF("id", "version", "text")
     found = saved(_all_spans(texts), "spans")
     # Spans are summed up to their first place; a span that fills the table arrives as one row per task.
-    place = F.struct("id", "place")
+    place = F.struct("id", "version", "place")
     # Written first, so that the join below can send them to all tasks if they are few, or else split
     # the span that fills the table.
     repeated = saved(found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                      .where("last > first").drop("last"), "repeated-spans")
     cuts = saved(found.join(repeated, "span").where(place > F.col("first")).where("id is not null")
-                 .groupBy("id").agg(F.collect_set("place").alias("_places")), "repeats")
+                 .groupBy("id", "version").agg(F.collect_set("place").alias("_places")), "repeats")
 
     kept = [c for c in docs.columns if c != "removed"]
     at = kept.index(text_col)
@@ -120,7 +121,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    key, places = unused(docs, "_id"), unused(docs, "_places")
+    key, version, places = (unused(docs, c) for c in ("_id", "_version", "_places"))
     schema = docs.select(*[F.col(c).cast("string").alias(c) if c == text_col else F.col(c) for c in kept]).schema.add("removed", "integer")
-    return (docs.select(*kept, F.col(id_col).cast("bigint").alias(key))
-            .join(cuts.toDF(key, places), key, "left").select(*kept, places).mapInArrow(cut, schema))
+    return (docs.select(*kept, row[0].alias(key), row[1].alias(version))
+            .join(cuts.toDF(key, version, places), [key, version], "left").select(*kept, places).mapInArrow(cut, schema))
