@@ -1,9 +1,9 @@
 """Removing passages that repeat an earlier text.
 
-A text is cut into sentences.  From each sentence on, a span takes consecutive sentences until it
-holds at least 20 words, and is hashed.  Spans with equal hashes, in whatever texts of the table,
+A text is cut into sentences, and long ones into smaller parts.  From each part on, a span takes
+consecutive parts until it holds at least 20 words, and is hashed.  Spans with equal hashes, in whatever texts of the table,
 are the same passage; its first place (lowest id, then earliest in the text) stays, and every
-sentence that another place covers is removed.
+part that another place covers is removed.
 """
 
 from __future__ import annotations
@@ -27,15 +27,39 @@ SENTENCE = regex.compile(r"[^.!?\n]*+(?:[.!?]++(?!\S)|[.!?]++(?=\S)[^.!?\n]*+)*+
 #: Characters from which a sentence is long, and its clauses.
 LONG = 60
 CLAUSE = regex.compile(r"[^,;:]++(?:[,;:]++\s*+|$)|[,;:]++\s*+")
+#: A word with the white space after it, and how many words come to one after which a long clause is cut.
+WORD = regex.compile(r"\s*+\S++\s*+|\s++")
+CUT_WORDS = 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def pieces(clause: str) -> list[str]:
+    """A long clause cut after words that their own hash chooses, so that copies of a passage are cut
+    alike whatever stands around them, and after words met just before, for text that goes in circles."""
+    if len(clause) <= LONG:
+        return [clause]
+    found, start = [], 0
+    words = WORD.findall(clause)
+    bare = [w.strip() for w in words]
+    for end, word in enumerate(bare, 1):
+        if end == len(words) or xxhash.xxh3_64_intdigest(word) % CUT_WORDS == 0 or word in bare[max(0, end - 5):end - 1]:
+            found.append("".join(words[start:end]))
+            start = end
+    return found
+
+
 def sentences(text: str) -> list[str]:
-    """Parts of the text that add up to it: sentences, the long ones cut after their commas.
+    """Parts of the text that add up to it: sentences, the long ones cut after their commas, and what is
+    still long cut between words.
 
-    A passage pasted into the middle of a sentence shares no span that starts in that sentence, so
-    sentences must be short against the passages looked for.
+    A passage pasted into the middle of a part shares no span that starts in that part, so parts must be
+    short against the passages looked for.
     """
+    return [p for clause in clauses(text) for p in pieces(clause)]
+
+
+def clauses(text: str) -> list[str]:
+    """Sentences, the long ones cut after their commas."""
     parts = []
     for sentence in SENTENCE.findall(text):
         if len(sentence) > LONG:
@@ -78,7 +102,8 @@ def _all_spans(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the repeated passages cut out of ``text_col``, and ``removed``, the number of sentences cut.
+    """``docs`` with the repeated passages cut out of ``text_col``, and ``removed``, the number of sentences cut,
+    in whole or in part.
 
     All rows stay, even if nothing is left of their text, and so do all other columns (an older
     ``removed`` is replaced).  Null texts stay null.  Ids are integers; rows with a null id are not
@@ -105,15 +130,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in (x for whole in batches for x in slices(whole)):
             texts, removed = [], []
             for text, places in zip(batch.column(at).to_pylist(), batch.column(len(kept)).to_pylist()):
-                gone = 0
+                gone, places = 0, sorted(places or [])
                 if places and text:
-                    parts = sentences(text)
-                    _, lengths = spans(parts)
+                    cut_up = [pieces(c) for c in clauses(text)]
+                    parts = [p for c in cut_up for p in c]
+                    hashes, lengths = spans(parts)
                     change = np.zeros(len(parts) + 1, int)
                     np.add.at(change, places, 1)
                     np.add.at(change, np.array(places) + lengths[places], -1)
                     stays = np.cumsum(change[:-1]) == 0
-                    gone = int((~stays).sum())
+                    # Where a text goes in circles, a span's repeats overlap its first place, which stays.
+                    repeats = dict(zip(hashes[places[::-1]].tolist(), places[::-1]))
+                    for first in np.setdiff1d(np.flatnonzero(np.isin(hashes, hashes[places])), places):
+                        if repeats[int(hashes[first])] < first + lengths[first]:
+                            stays[first:first + lengths[first]] = True
+                    gone = len(np.unique(np.repeat(np.arange(len(cut_up)), [len(c) for c in cut_up])[~stays]))
                     text = "".join(p for p, s in zip(parts, stays) if s)
                 texts.append(text)
                 removed.append(gone)
