@@ -79,7 +79,7 @@ def test_summary_reaggregates_to_product_reports(spark, tmp_path):
     """On clean data (one place chain per customer) the summary reproduces the direct
     product and status reports."""
     from builders import SMALL_CUSTOMERS, SMALL_LINES, SMALL_PRODUCTS, write_exports
-    from conftest import assert_same_rows
+    from comparing import assert_same_rows
     from shopcube.operators.summary import query_summary
     sf_small = write_exports(spark, str(tmp_path), product_feed=SMALL_PRODUCTS,
                              customer_feed=SMALL_CUSTOMERS, order_line_feed=SMALL_LINES)

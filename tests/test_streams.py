@@ -50,7 +50,7 @@ def test_split_and_out_of_order_requests_equal_batch(spark, root, tmp_path):
     assert outcomes_of(store) == expected
     totals = sorted(map(str, store.read("order_totals").collect()))
     assert totals == sorted(map(str, batch_jobs.refresh_order_totals(spark, root).collect()))
-    from conftest import assert_same_rows, duck_rows
+    from comparing import assert_same_rows, duck_rows
     from shopcube.plans.reference_sql import STREAM_DAILY_SALES
     assert_same_rows([tuple(r) for r in store.read("daily_sales").collect()],
                      duck_rows(root, STREAM_DAILY_SALES))
