@@ -87,16 +87,20 @@ def line_facts(order_item: DataFrame, order_dim: DataFrame) -> DataFrame:
         "line_item_total")
 
 
-def attach_product_member(lines: DataFrame, product_dim: DataFrame) -> DataFrame:
+def attach_product_member(lines: DataFrame, product_dim: DataFrame,
+                          keep_unlisted: bool = False) -> DataFrame:
     """Add product_code and is_unknown to rows carrying (product_group, variant_code).
 
     A NULL in either part sends the row to the Unknown member; others join the product
     dimension on both parts (never on the variant alone, which would count a line once
-    per group of its variant); unlisted pairs drop out."""
+    per group of its variant).  Unlisted pairs drop out, or stay with NULL in
+    product_group, product_code and is_unknown if ``keep_unlisted``."""
     unknown = F.col("product_group").isNull() | F.col("variant_code").isNull()
-    known = (lines.where(~unknown)
-             .join(product_dim, ["product_group", "variant_code"], "inner")
-             .withColumn("is_unknown", F.lit(False)))
+    known = lines.where(~unknown).join(product_dim, ["product_group", "variant_code"],
+                                       "left" if keep_unlisted else "inner")
+    listed = F.col("product_code").isNotNull()
+    known = known.withColumns({"product_group": F.when(listed, F.col("product_group")),
+                               "is_unknown": F.when(listed, F.lit(False))})
     missing = (lines.where(unknown)
                .withColumn("product_group", F.lit(UNKNOWN))
                .withColumn("product_code", F.lit(UNKNOWN))
@@ -111,27 +115,38 @@ def line_product_facts(line_fact: DataFrame, product_dim: DataFrame) -> DataFram
         "line_item_total")
 
 
-def _as_predicate(where: Column | Mapping[str, Sequence] | None) -> Column | None:
-    if where is None or isinstance(where, Column):
-        return where
-    preds = [F.col(k).isin(*v) for k, v in where.items()]
-    return reduce(lambda a, b: a & b, preds) if preds else None
+#: A filter: members per attribute, one condition, or several that must all hold.
+Filter = Column | Mapping[str, Sequence] | Sequence[Column] | None
 
 
-def _columns_of(where: Column | Mapping | None) -> set[str]:
-    """Attributes that a filter uses; for an expression, all whose names occur in it."""
-    if where is None or isinstance(where, Mapping):
-        return set(where or ())
-    return set(re.findall(r"\w+", str(where))) & {
-        *PRODUCT_ATTRIBUTES, *PLACE_ATTRIBUTES, *ORDER_ATTRIBUTES}
+def _columns_of(condition: Column, extra: Sequence[str] = ()) -> set[str]:
+    """Attributes whose names occur in an expression."""
+    return set(re.findall(r"\w+", str(condition))) & {
+        *PRODUCT_ATTRIBUTES, *PLACE_ATTRIBUTES, *ORDER_ATTRIBUTES, *extra}
 
 
-def _order_filter(where: Column | Mapping | None, without: set[str]) -> Column | Mapping | None:
-    """The part of a filter that limits order counts: no product attributes, and none of
-    ``without``.  An expression can't be taken apart, so it is left out if it uses any."""
+def _conditions(where: Filter, extra: Sequence[str] = ()) -> list[tuple[set[str], Column]]:
+    """The conditions of a filter, each with the attributes it uses."""
+    if where is None:
+        return []
     if isinstance(where, Mapping):
-        return {k: v for k, v in where.items() if k not in {*PRODUCT_ATTRIBUTES, *without}}
-    return None if _columns_of(where) & {*PRODUCT_ATTRIBUTES, *without} else where
+        return [({k}, F.col(k).isin(*v)) for k, v in where.items()]
+    return [(_columns_of(c, extra), c) for c in ([where] if isinstance(where, Column) else where)]
+
+
+def _all_of(conditions: list[tuple[set[str], Column]]) -> Column:
+    return reduce(lambda a, b: a & b, (c for _, c in conditions), F.lit(True))
+
+
+def _order_filter(where: Filter, without: set[str]) -> list[Column]:
+    """The conditions that limit order counts: those on product attributes, or on attributes in
+    ``without``, don't.  One expression that mixes both kinds can't be taken apart."""
+    ignored = {*PRODUCT_ATTRIBUTES, *without}
+    for used, condition in (found := _conditions(where)):
+        if used & ignored and used - ignored:
+            raise ValueError(f"give {condition} as a list of separate conditions: {sorted(used & ignored)} "
+                             f"doesn't limit the order count, but {sorted(used - ignored)} does")
+    return [condition for used, condition in found if not used & ignored]
 
 
 @dataclass
@@ -178,43 +193,42 @@ class CubeModel:
 
     # -- measures ---------------------------------------------------------------------
 
-    @cached_property
-    def order_facts_with_attributes(self) -> DataFrame:
-        if not self.order_attributes:
-            return self.order_facts
-        extra = self.order_dimension
-        places = self.customer_dimension.select("customer_city_id", "city", "region", "country")
-        return extra.join(places, "customer_city_id", "left")
-
-    def orders(self, by: Sequence[str], where: Column | Mapping | None = None,
-               name: str = "orders", source: str = "facts") -> DataFrame:
+    def orders(self, by: Sequence[str], where: Filter = None, name: str = "orders",
+               source: str = "facts") -> DataFrame:
         """Count of order rows per ``by`` cell: rows of the order facts (one per
         header and customer place match) or, with ``source='dimension'``, of the order
-        dimension (one per header), which needs no customer join."""
-        facts = self.order_facts_with_attributes if source == "facts" else self.order_dimension
-        pred = _as_predicate(where)
-        if pred is not None:
-            facts = facts.where(pred)
-        return facts.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
-
-    def line_base(self, product: Sequence[str] = ()) -> DataFrame:
-        """Lines summed per order number (and product key when product attributes are
-        needed); ``sales_dec`` stays decimal so results do not depend on partitioning."""
-        keys = ["order_number"] + (["product_group", "variant_code"] if product else [])
-        sums = self.warehouse.order_item.groupBy(*keys).agg(
-            F.sum("quantity").alias("units"), F.sum("line_item_total").alias("sales_dec"))
-        if product:
-            sums = attach_product_member(sums, self.product_dimension)
-        return sums
-
-    def lines(self, by: Sequence[str], where: Column | Mapping | None = None) -> DataFrame:
-        """Units and decimal sales of line facts per ``by`` cell.
+        dimension (one per header), which needs no customer join.
+
+        Orders are counted per customer before they meet the customer's places, so an account
+        that places a large share of all orders brings a few rows to the join."""
+        conditions = _conditions(where, list(self.order_attributes))
+        needed = {*by}.union(*(used for used, _ in conditions))
+        count = F.count(F.lit(1))
+        facts = self.order_dimension
+        if source == "facts":
+            places = self.customer_dimension.select("customer_city_id", *PLACE_ATTRIBUTES)
+            own = sorted(needed - {*PLACE_ATTRIBUTES, "customer_city_id"})
+            facts = (facts.groupBy("customer_city_id", *own).agg(count.alias("_rows"))
+                     .join(places, "customer_city_id", "left"))
+            count = F.sum("_rows").cast("bigint")
+        if conditions:
+            facts = facts.where(_all_of(conditions))
+        if source == "facts" and not by:
+            count = F.coalesce(count, F.lit(0))
+        return facts.groupBy(*by).agg(count.alias(name))
+
+    def lines(self, by: Sequence[str], where: Filter = None) -> DataFrame:
+        """Units and decimal sales of line facts per ``by`` cell; ``sales_dec`` stays decimal so
+        results do not depend on partitioning.
 
         Lines meet their order's rows (keeping their multiplicity) and, for place
         attributes, the distinct (order_number, places) rows of the order facts, so a
-        line counts once per place of its order."""
-        needed = list(dict.fromkeys([*by, *sorted(_columns_of(where))]))
-        product = [c for c in needed if c in PRODUCT_ATTRIBUTES]
+        line counts once per place of its order.  They are summed per order before these joins,
+        and per cell and product key before the catalogue joins, so that a variant sold
+        everywhere brings a few rows to it."""
+        conditions = _conditions(where, list(self.order_attributes))
+        needed = list(dict.fromkeys([*by, *sorted(set().union(*(used for used, _ in conditions)))]))
+        product_key = ["product_group", "variant_code"] if {*needed} & {*PRODUCT_ATTRIBUTES} else []
         order_attrs = set(ORDER_ATTRIBUTES) | set(self.order_attributes)
         order_cols = [c for c in needed if c in order_attrs and c != "order_number"]
         place = [c for c in needed if c in PLACE_ATTRIBUTES]
@@ -223,17 +237,21 @@ class CubeModel:
             # through the same bridge rows as its places.
             order_cols.remove("customer_city_id")
             place.append("customer_city_id")
-        base = self.line_base(product)
+        base = self.warehouse.order_item.groupBy("order_number", *product_key).agg(
+            F.sum("quantity").alias("units"), F.sum("line_item_total").alias("sales_dec"))
         base = base.join(self.order_dimension.select("order_number", *order_cols),
                          "order_number", "inner")
         if place:
             bridge = self.order_facts.select("order_number", *place).distinct()
             base = base.join(bridge, "order_number", "inner")
-        pred = _as_predicate(where)
-        if pred is not None:
-            base = base.where(pred)
-        return base.groupBy(*by).agg(F.sum("units").cast("bigint").alias("units"),
-                                     F.sum("sales_dec").alias("sales_dec"))
+        sums = [F.sum("units").cast("bigint").alias("units"), F.sum("sales_dec").alias("sales_dec")]
+        if product_key:
+            cell = [c for c in needed if c not in PRODUCT_ATTRIBUTES]
+            base = attach_product_member(base.groupBy(*cell, *product_key).agg(*sums),
+                                         self.product_dimension)
+        if conditions:
+            base = base.where(_all_of(conditions))
+        return base.groupBy(*by).agg(*sums)
 
     def product_members(self, attrs: Sequence[str]) -> DataFrame:
         """Distinct members of the product attributes, Unknown included."""
@@ -301,7 +319,7 @@ def with_measure(result: DataFrame, name: str, expr: Column) -> DataFrame:
 
 
 def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
-               where: Column | Mapping | None = None, non_empty: bool = True,
+               where: Filter = None, non_empty: bool = True,
                unrelated: str = "repeat",
                calculated: Mapping[str, Column] | None = None) -> DataFrame:
     """Any of orders, units, sales and share by any attributes, with filters.
@@ -311,6 +329,10 @@ def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
     with ``unrelated='null'``); line measures use every attribute.  ``share`` is the
     status share over the requested cell with the filter on the numerator only.
 
+    ``where`` maps attributes to members, or lists conditions that must all hold.  Conditions on
+    product attributes limit line measures only; a single expression that mixes them with
+    other attributes is an error when orders are asked for.
+
     ``non_empty=False`` keeps every combination of the attributes' members with NULL
     measures and a share of 0; the grid has the product of the member counts as rows,
     so it is meant for attributes with bounded members (status, time, place levels,
@@ -358,12 +380,9 @@ def cube_query(model: CubeModel, measures: Sequence[str], by: Sequence[str],
                    else model.order_dimension)
             col = src.select(attr).distinct()
             grid = col if grid is None else grid.crossJoin(col)
-        if isinstance(where, Mapping):
-            chosen = {k: v for k, v in where.items() if k in by}
-        else:
-            chosen = where if _columns_of(where) <= set(by) else None
-        if grid is not None and (pred := _as_predicate(chosen)) is not None:
-            grid = grid.where(pred)
+        chosen = [c for c in _conditions(where) if c[0] <= set(by)]
+        if grid is not None and chosen:
+            grid = grid.where(_all_of(chosen))
         if grid is not None:
             result = empty_cells(result, grid, by)
     for name, expr in (calculated or {}).items():

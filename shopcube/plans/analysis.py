@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from shopcube.functions.numeric import format_percent, safe_ratio
 from shopcube.operators.cube import (
-    UNKNOWN, CubeModel, drill_across, null_safe_join, status_share, with_sales_double,
+    PRODUCT_ATTRIBUTES, CubeModel, drill_across, null_safe_join, status_share, with_sales_double,
 )
 from shopcube.operators.normalize import Warehouse
+from shopcube.plans.reference_sql import WITH
 
 
 def model_of(spark: SparkSession, root: str) -> CubeModel:
@@ -319,19 +320,71 @@ def unlisted_line_sales(spark: SparkSession, root: str) -> DataFrame:
     return with_sales_double(out).select("product_group", "lines", "units", "sales")
 
 
-def summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Country, year and status cells from the cube summary beside the direct query,
+def reconcile_summary(summary: DataFrame, model: CubeModel) -> DataFrame:
+    """Country, year and status cells from a stored summary beside the direct query,
     with a flag telling whether all three measures agree."""
     from shopcube.operators.summary import query_summary
     by = ["country", "year", "order_status_code"]
-    summary = query_summary(cube_summary(spark, root), by).select(
+    stored = query_summary(summary, by).select(
         *by, F.col("orders").alias("summary_orders"), F.col("units").alias("summary_units"),
         F.col("sales").cast("double").alias("summary_sales"))
-    direct = _cells(model_of(spark, root), by, "full").select(
+    direct = _cells(model, by, "full").select(
         *by, F.col("orders").alias("direct_orders"), F.col("units").alias("direct_units"),
         F.col("sales").alias("direct_sales"))
-    both = null_safe_join(summary, direct, by, "full")
+    both = null_safe_join(stored, direct, by, "full")
     same = (F.col("summary_orders").eqNullSafe(F.col("direct_orders"))
             & F.col("summary_units").eqNullSafe(F.col("direct_units"))
             & F.col("summary_sales").eqNullSafe(F.col("direct_sales")))
     return both.withColumn("matches", same)
+
+
+def summary_reconciliation(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Check the cube summary stored at ``location`` against the exports as they are now; without
+    a location, one is stored first.  Cells that differ show that the summary is stale, or that
+    an order's customer has several places in one country."""
+    from shopcube.operators.summary import read_summary
+    summary = read_summary(spark, location) if location else build_cube_summary(spark, root)
+    return reconcile_summary(summary, model_of(spark, root))
+
+
+def measure_share(spark: SparkSession, root: str, measures: Iterable[str] = ("units", "sales"),
+                  by: Iterable[str] = ("country", "year", "product_group"),
+                  within: Iterable[str] = ("country", "year")) -> DataFrame:
+    """Each cell's measures, and their share of the total over the attributes in ``within``.
+
+    The total has a grain of its own: it counts all lines, also those whose (group, variant) pair
+    the catalogue doesn't list, so the shares of the listed groups may add up to less than one."""
+    by, within, measures = list(by), list(within), list(measures)
+    if not set(within) <= set(by):
+        raise ValueError("the attributes of the total must be among those of the cells")
+    model = model_of(spark, root)
+    if set(by) & {"product_group", "product_code"}:
+        by.append("is_unknown")
+
+    def cells(attributes: list[str]) -> DataFrame:
+        found = with_sales_double(model.lines(attributes))
+        if "orders" not in measures:
+            return found
+        of_orders = [a for a in attributes if a not in PRODUCT_ATTRIBUTES]
+        return null_safe_join(found, model.orders(of_orders), of_orders, "left" if of_orders != attributes else "full")
+
+    totals = cells(within).select(*within, *[F.col(m).alias(f"_all_{m}") for m in measures])
+    shared = null_safe_join(cells(by), totals, within, "left")
+    return shared.select(*by, *measures, *[
+        safe_ratio(F.col(m), F.col(f"_all_{m}")).alias(f"{m}_share") for m in measures])
+
+
+MEASURE_SHARE = WITH + r""",
+places AS (SELECT DISTINCT order_number, country FROM order_facts),
+cells AS (
+  SELECT p.country, l.year, l.product_group, l.is_unknown, CAST(SUM(l.quantity) AS BIGINT) AS units,
+         CAST(SUM(l.line_item_total) AS DOUBLE) AS sales
+  FROM line_product_facts l JOIN places p ON l.order_number = p.order_number GROUP BY ALL),
+totals AS (
+  SELECT p.country, l.year, SUM(l.quantity) AS units, CAST(SUM(l.line_item_total) AS DOUBLE) AS sales
+  FROM line_facts l JOIN places p ON l.order_number = p.order_number GROUP BY ALL)
+SELECT c.country, c.year, c.product_group, c.is_unknown, c.units, c.sales,
+       CASE WHEN c.units IS NULL THEN 0 WHEN t.units <> 0 THEN c.units / t.units END AS units_share,
+       CASE WHEN c.sales IS NULL THEN 0 WHEN t.sales <> 0 THEN c.sales / t.sales END AS sales_share
+FROM cells c JOIN totals t ON c.country IS NOT DISTINCT FROM t.country AND c.year IS NOT DISTINCT FROM t.year
+"""

@@ -657,19 +657,32 @@ SELECT m.seq, m.order_number, m.header_seq,
 FROM m JOIN o ON o.seq = m.header_seq
 """
 
-BUILD_CUBE_SUMMARY = WITH + r"""
-SELECT order_status_code, year, quarter, month, day, country, region, city,
-       NULL::VARCHAR AS product_group, NULL::VARCHAR AS product_code, NULL::BOOLEAN AS is_unknown,
-       COUNT(*) AS orders, NULL::BIGINT AS units, NULL::DECIMAL(29,4) AS sales
-FROM order_facts GROUP BY ALL
-UNION ALL
-SELECT l.order_status_code, l.year, l.quarter, l.month, l.day, p.country, p.region, p.city,
-       l.product_group, l.product_code, l.is_unknown, 0, CAST(SUM(l.quantity) AS BIGINT),
-       CAST(SUM(l.line_item_total) AS DECIMAL(29,4))
-FROM line_product_facts l
-JOIN (SELECT DISTINCT order_number, country, region, city FROM order_facts) p
-  ON l.order_number = p.order_number
-GROUP BY ALL
+BUILD_CUBE_SUMMARY = WITH + r""",
+all_lines AS (
+  SELECT order_number, order_status_code, year, quarter, month, day, product_group, product_code,
+         is_unknown, quantity, line_item_total FROM line_product_facts
+  UNION ALL
+  SELECT l.order_number, l.order_status_code, l.year, l.quarter, l.month, l.day, NULL, NULL, NULL,
+         l.quantity, l.line_item_total
+  FROM line_facts l
+  WHERE l.product_group IS NOT NULL AND l.variant_code IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM product_dimension p
+                    WHERE p.product_group = l.product_group AND p.variant_code = l.variant_code)),
+both_facts AS (
+  SELECT order_status_code, year, quarter, month, day, country, region, city,
+         NULL::VARCHAR AS product_group, NULL::VARCHAR AS product_code, NULL::BOOLEAN AS is_unknown,
+         1 AS n, NULL::INT AS quantity, NULL::DECIMAL(19,4) AS line_item_total
+  FROM order_facts
+  UNION ALL
+  SELECT l.order_status_code, l.year, l.quarter, l.month, l.day, p.country, p.region, p.city,
+         l.product_group, l.product_code, l.is_unknown, 0, l.quantity, l.line_item_total
+  FROM all_lines l
+  JOIN (SELECT DISTINCT order_number, country, region, city FROM order_facts) p
+    ON l.order_number = p.order_number)
+SELECT order_status_code, year, quarter, month, day, country, region, city, product_group,
+       product_code, is_unknown, CAST(SUM(n) AS BIGINT) AS orders,
+       CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(line_item_total) AS DECIMAL(29,4)) AS sales
+FROM both_facts GROUP BY ALL
 """
 
 # A streamed run ends equal to the batch decision over all requests read.
