@@ -17,10 +17,14 @@ from shopcube.functions.text import text_length, trim_spaces
 from shopcube.schemas import FOREIGN_KEYS, TABLE_SPECS, ForeignKey, TableSpec
 
 
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """Conjunctive equality lookup: rows whose columns equal all given values."""
-    preds = [F.col(c) == F.lit(v) for c, v in values.items()]
-    return df.where(reduce(lambda a, b: a & b, preds)) if preds else df
+def filter_equals(df: DataFrame, **wanted) -> DataFrame:
+    """Rows whose columns equal a wanted value each: one, or any of several; NULL never does, and a
+    column without wanted values isn't looked at."""
+    for column, values in wanted.items():
+        values = list(values) if isinstance(values, (list, tuple, set)) else [values]
+        if values:
+            df = df.where(F.col(column).isin(*values))
+    return df
 
 
 def key_parts(cols: Sequence[str]) -> Column:

@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 from shopcube.operators.constraints import constraint_audit
 from shopcube.operators.normalize import Warehouse
 from shopcube.plans.catalogue import row_count_guard
-from shopcube.schemas import TABLE_ORDER
+from shopcube.schemas import TABLE_ORDER, TABLE_SPECS
 from shopcube.session import shared_dir
-from shopcube.sources.versioned import VersionedTables
+from shopcube.sources.versioned import VersionedTables, typed
 
 RESULT_SCHEMA = "table_name string, row_count bigint, violations bigint, published boolean"
 
 
-class MigrationGuardError(RuntimeError):
-    """The cleaned catalogue lost rows; no table is built."""
-
-
 def _summary(tables: dict[str, DataFrame], order_line_feed: DataFrame) -> DataFrame:
     counts = reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -58,7 +54,7 @@ def publish_tables(tables: dict[str, DataFrame], order_line_feed: DataFrame,
     rows (row count and findings per table)."""
     spark = order_line_feed.sparkSession
     store = VersionedTables(spark, publish_root)
-    version = store.stage({name: tables[name] for name in TABLE_ORDER})
+    version = store.stage({name: typed(tables[name], TABLE_SPECS[name].columns) for name in TABLE_ORDER})
     staged = {name: store.read(name, version) for name in TABLE_ORDER}
     rows = _summary(staged, order_line_feed).collect()
     clean = sum(r["violations"] for r in rows) == 0

@@ -50,7 +50,7 @@ def test_product_dimension_leaves_features_alone(spark, sf_small):
 
 
 def test_order_totals_read_only_the_requested_lines(spark, sf_small):
-    text = plan_text(order_entry.refresh_order_totals(spark, sf_small))
+    text = plan_text(order_entry.recomputed_totals(spark, sf_small))
     assert "requested-lines" in text and "order_line_feed" not in text
 
 
