@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcube.llm import (
-    byte_bpe, chat_views, language_id, minhash_dedup, mixture, neighbour_graph, sharding, span_dedup, token_files, vector_dedup,
+    byte_bpe, chat_views, language_id, minhash_dedup, mixture, neighbour_graph, repeated_strings, sharding,
+    span_dedup, token_files, vector_dedup,
 )
 from shopcube.llm.storage import read_table
 from shopcube.session import fresh_dir
@@ -103,6 +104,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return span_dedup.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def documents_without_long_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from all documents each byte covered by a string of 100 bytes that came earlier; counts and
+    a digest of what is left allow the result to be verified."""
+    found = repeated_strings.remove_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text"), 100)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def dialogue_views(spark: SparkSession, folder: str) -> DataFrame:
     """Render every conversation once from the view of each participant."""
     return chat_views.participant_views(read_table(spark, folder, "conversations"))
