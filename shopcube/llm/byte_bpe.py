@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -25,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopcube.llm.storage import unused
 from shopcube.llm.token_files import id_lists, slices
+from shopcube.llm.workers import reused
 
 #: Splits a text into the pieces that are merged separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,9 +133,7 @@ class ByteBpe:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-@lru_cache(maxsize=1)
 def byte_bpe(rank_file: bytes, pattern: str) -> ByteBpe:
-    """An encoder that later tasks of the same Python worker use again, with the pieces it knows."""
     return ByteBpe(parse_ranks(rank_file), pattern)
 
 
@@ -151,33 +150,58 @@ class _Pieces(dict):
         return ids
 
 
-def _with_column(df: DataFrame, name: str, kind: T.DataType, source: str, make) -> DataFrame:
-    """Add a column that ``make`` computes from Arrow slices of the column ``source``."""
+def _with_columns(df: DataFrame, new: dict[str, T.DataType], source: str, make) -> DataFrame:
+    """Add columns that ``make`` computes from Arrow slices of the column ``source``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in (x for whole in batches for x in slices(whole)):
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], compute(batch.columns[-1])], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *compute(batch.columns[-1])], names=names)
 
-    kept = [c for c in df.columns if c != name]
-    names = [*kept, name]
-    schema = df.select(*kept).schema.add(name, kind)
-    return df.select(*kept, F.col(source).alias(name)).mapInArrow(run, schema)
+    kept = [c for c in df.columns if c not in new]
+    names = [*kept, *new]
+    schema = df.select(*kept).schema
+    for name, kind in new.items():
+        schema = schema.add(name, kind)
+    return df.select(*kept, F.col(source).alias(unused(df, "_input"))).mapInArrow(run, schema)
+
+
+def _joiner(ranks: dict[bytes, int]):
+    """Turns lists of ids into the bytes they stand for."""
+    token = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array([token.get(i) for i in range(max(token) + 1)], pa.binary())
+
+    def join(lists: pa.ListArray) -> pa.Array:
+        ends = lists.offsets.to_numpy()
+        found = tokens.take(lists.values.slice(ends[0], ends[-1] - ends[0]))
+        if found.null_count:
+            raise ValueError("the rank file lacks some of the ids")
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends - ends[0]), found), b"")
+
+    return join
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids",
-                 pattern: str = PIECES) -> DataFrame:
+                 pattern: str = PIECES, decoded_col: str | None = None) -> DataFrame:
     """Add ``ids_col``, the token ids of each whole text; null and empty texts get an empty list.
 
-    All rows and other columns stay; a column that already has the name is replaced.
+    With ``decoded_col``, the ids are decoded in the same pass, and that column gets their bytes.
+    All rows and other columns stay; columns that already have the names are replaced.
     """
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary file
 
     def encoder():
-        bpe = byte_bpe(ranks.value, pattern)
-        return lambda texts: id_lists([bpe.encode(t or "") for t in texts.to_pylist()])
+        bpe = reused(byte_bpe, ranks.value, pattern)
+        join = decoded_col and _joiner(bpe.ranks)
 
-    return _with_column(docs, ids_col, T.ArrayType(T.IntegerType()), text_col, encoder)
+        def encode(texts: pa.Array) -> list[pa.Array]:
+            ids = id_lists([bpe.encode(t or "") for t in texts.to_pylist()])
+            return [ids, join(ids)] if join else [ids]
+
+        return encode
+
+    new = {ids_col: T.ArrayType(T.IntegerType())} | ({decoded_col: T.BinaryType()} if decoded_col else {})
+    return _with_columns(docs, new, text_col, encoder)
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids_col: str = "ids",
@@ -187,16 +211,7 @@ def decode_ids(df: DataFrame, ranks_path: str, ids_col: str = "ids",
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
 
     def decoder():
-        token = {rank: token for token, rank in parse_ranks(ranks.value).items()}
-        tokens = pa.array([token.get(i) for i in range(max(token) + 1)], pa.binary())
-
-        def join(lists: pa.ListArray) -> pa.Array:
-            ends = lists.offsets.to_numpy()
-            found = tokens.take(lists.values.slice(ends[0], ends[-1] - ends[0]))
-            if found.null_count:
-                raise ValueError("the rank file lacks some of the ids")
-            return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends - ends[0]), found), b"")
-
-        return join
+        join = _joiner(parse_ranks(ranks.value))
+        return lambda lists: [join(lists)]
 
-    return _with_column(df, bytes_col, T.BinaryType(), ids_col, decoder)
+    return _with_columns(df, {bytes_col: T.BinaryType()}, ids_col, decoder)

@@ -58,7 +58,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents with byte-level BPE, decode the ids again, and return digests of both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    encoded = byte_bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks,
+                                    decoded_col="decoded")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (x for whole in batches for x in token_files.slices(whole)):
@@ -70,7 +71,7 @@ def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
                  pa.array([sha256(x).hexdigest() for x in batch.column(2).to_pylist()])],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return byte_bpe.decode_ids(encoded.select("doc_id", "ids"), ranks).mapInArrow(
+    return encoded.select("doc_id", "ids", "decoded").mapInArrow(
         digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 

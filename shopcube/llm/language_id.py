@@ -10,7 +10,7 @@ gets the language whose prototype has the largest cosine with its profile.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcube.llm.token_files import slices
+from shopcube.llm.workers import reused
 
 #: Length of the vectors, and letters told apart (0 stands for what lies between words).
 DIMENSIONS, LETTERS = 512, 64
@@ -78,12 +79,6 @@ class Profiler:
         return total / max(np.linalg.norm(total), 1e-12)
 
 
-@lru_cache(maxsize=1)
-def profiler(seed: int) -> Profiler:
-    """A profiler that later tasks of the same Python worker use again."""
-    return Profiler(seed)
-
-
 def fit_languages(labelled: DataFrame, *, most_texts: int = 20_000, id_col: str = "doc_id",
                   text_col: str = "text", lang_col: str = "lang", seed: int = 7) -> dict[str, np.ndarray]:
     """A prototype for each language of the labelled rows.
@@ -102,7 +97,7 @@ def fit_languages(labelled: DataFrame, *, most_texts: int = 20_000, id_col: str
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        profile, sums = profiler(seed).profile, {}
+        profile, sums = reused(Profiler, seed).profile, {}
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
                 if (p := profile(text)) is not None:
@@ -129,7 +124,7 @@ def predict_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_c
     matrix = np.array([prototypes[n] for n in names]).reshape(len(names), DIMENSIONS)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        profile = profiler(seed).profile
+        profile = reused(Profiler, seed).profile
         for batch in (x for whole in batches for x in slices(whole)):
             langs, scores = [], []
             for text in batch.column(batch.num_columns - 1).to_pylist():

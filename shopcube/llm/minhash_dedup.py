@@ -28,6 +28,7 @@ from shopcube.llm.components import component_ids
 from shopcube.llm.grouped import block_pairs, groups, lowest_linked, together
 from shopcube.llm.storage import saved
 from shopcube.llm.token_files import slices
+from shopcube.llm.workers import forget
 
 RUN_WORDS = 5
 PLACES, CHUNK, LEFT_OUT = 48, 4, 1
@@ -57,15 +58,24 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_tables: list[np.ndarray] = []
+#: Bytes of text for which powers are kept; longer stretches (of one word) get their own.
+KEPT_POWERS = 1 << 16
 
 
-def _powers(size: int) -> list[np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2**64, for texts of up to ``size`` bytes."""
-    if not _tables or len(_tables[0]) < size:
-        inverse = np.uint64(pow(int(_STEP), -1, 1 << 64))
-        _tables[:] = (np.cumprod(np.full(max(2 * size, 1 << 16), x, np.uint64)) for x in (_STEP, inverse))
-    return _tables
+def _new_powers(size: int) -> list[np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    return [np.cumprod(np.full(size, x, np.uint64)) for x in (_STEP, np.uint64(pow(int(_STEP), -1, 1 << 64)))]
+
+
+_powers = _new_powers(KEPT_POWERS)
+
+
+def _word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word: the sum of its bytes' numbers, each times a power that grows with the place."""
+    powers, inverses = _powers if len(raw) <= KEPT_POWERS else _new_powers(len(raw))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE[raw] * powers[:len(raw)], out=sums[1:])
+    return _mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def word_runs(text: str | None) -> np.ndarray:
@@ -80,11 +90,10 @@ def word_runs(text: str | None) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, np.uint64)
-    # A word's hash is the sum of its bytes' numbers, each times a power that grows with the place.
-    powers, inverses = _powers(len(raw))
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE[raw] * powers[:len(raw)], out=sums[1:])
-    words = _mix((sums[ends] - sums[starts]) * inverses[starts])
+    # Long texts are hashed in stretches of whole words, so that memory doesn't grow with them.
+    cuts = [0, *(np.flatnonzero(np.diff(ends // (KEPT_POWERS // 2))) + 1), len(ends)]
+    words = np.concatenate([_word_hashes(raw[starts[a]:ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a])
+                            for a, b in zip(cuts, cuts[1:])])
     size = min(RUN_WORDS, len(words))
     runs = np.full(len(words) - size + 1, np.uint64(size))
     for k in range(size):
@@ -103,6 +112,7 @@ def signature(runs: np.ndarray) -> np.ndarray:
 def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row: id, size of the set, two sums that tell different sets apart, the signature, and a hash of the text."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in (x for whole in batches for x in slices(whole)):
             rows = []
             for text in batch.column(1).to_pylist():

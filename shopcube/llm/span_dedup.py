@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopcube.llm.storage import saved, unused
 from shopcube.llm.token_files import slices
+from shopcube.llm.workers import forget
 
 #: Least number of words in a span.
 SPAN_WORDS = 20
@@ -89,6 +90,7 @@ def spans(parts: list[str], least: int = SPAN_WORDS) -> tuple[np.ndarray, np.nda
 
 def _all_spans(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in (x for whole in batches for x in slices(whole)):
             found = [spans(sentences(t or ""))[0] for t in batch.column(2).to_pylist()]
             sizes = [len(f) for f in found]
@@ -127,6 +129,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     names = [*kept, "removed"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in (x for whole in batches for x in slices(whole)):
             texts, removed = [], []
             for text, places in zip(batch.column(at).to_pylist(), batch.column(len(kept)).to_pylist()):

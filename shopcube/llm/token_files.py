@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopcube.llm.workers import reused
+
 #: Words kept with their ids in one Python worker, and the longest word that is kept.
 KNOWN_WORDS, KNOWN_LENGTH = 250_000, 40
 STOPS = ".,;:!?"
@@ -81,12 +82,6 @@ class _Words(dict):
         return ids
 
 
-@lru_cache(maxsize=1)
-def text_encoder(tokenizer_json: str, words_apart: bool) -> TextEncoder:
-    """An encoder that later tasks of the same Python worker use again, with the words it knows."""
-    return TextEncoder(tokenizer_json, words_apart)
-
-
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """An Arrow list column from each row's ids in bytes."""
     offsets = np.zeros(len(encoded) + 1, np.int32)
@@ -113,7 +108,7 @@ def encode_ordered(docs: DataFrame, tokenizer_path: str, *, end_id: int | None =
     end = b"" if end_id is None else np.asarray([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = text_encoder(rules.value, words_apart), TaskContext.get().partitionId(), 0
+        encoder, part, start = reused(TextEncoder, rules.value, words_apart), TaskContext.get().partitionId(), 0
         for batch in (x for whole in batches for x in slices(whole)):
             encoded = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
             n = np.array([len(x) // 4 for x in encoded], np.int64)
