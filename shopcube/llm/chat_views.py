@@ -49,14 +49,14 @@ def participant_views(turns: DataFrame, *, conversation: str = "conv_id", turn:
 
     A turn reads ``<|im_start|>role name=speaker`` and a line break, then its text, ``<|im_end|>``
     and a line break; ``<|`` in texts and names becomes ``< |``, so that no text can pose as a mark.
-    A dialogue of more than 1000 turns is rendered in parts of 1000 turns each; a participant gets a
-    view of the parts in which it speaks.
+    A dialogue of more than 1000 turns is rendered in parts of 1000 turns each, and every participant gets
+    a view of every part, so its views add up to the whole dialogue.
 
     Rows that repeat a turn in full count once.  Turns with equal numbers are ordered by speaker and
     text, and turns without a number come last, in parts of their own: -1, -2 and so on.  A null speaker is the user
     "unknown", who gets no view.  A null text is empty.  A dialogue with system turns only has no
     view.  Null dialogue ids count as one dialogue, in which equal turns all stay, as they may come from
-    different ones.  Other columns are ignored.
+    different ones, and whose participants only get the parts in which they speak.  Other columns are ignored.
     """
     safe = lambda c: F.replace(F.coalesce(c, F.lit("")), F.lit("<|"), F.lit("< |"))
     rows = turns.select(
@@ -64,10 +64,13 @@ def participant_views(turns: DataFrame, *, conversation: str = "conv_id", turn:
         F.col(speaker).cast("string").alias("who"), F.col(text).cast("string").alias("content"),
         F.col(turn).cast("bigint").isNull().alias("last"),
         F.when(F.col(conversation).isNull(), F.monotonically_increasing_id()).alias("copy"))
+    speaks = F.col("who") != system
     whole = (_parts(rows).groupBy("_id", "part")
              .agg(F.sort_array(F.collect_list(F.struct("n", "who", "content"))).alias("turns"),
-                  F.collect_set(F.when(F.col("who") != system, F.col("who"))).alias("who")))
-    view = whole.select("_id", "part", "turns", F.explode("who").alias("participant"))
+                  F.collect_set(F.when(speaks, F.col("who"))).alias("here")))
+    people = rows.where(F.col("_id").isNotNull() & speaks).select("_id", F.col("who").alias("participant")).distinct()
+    view = whole.where("_id IS NOT NULL").join(people, "_id").select("_id", "part", "turns", "participant").unionByName(
+        whole.where("_id IS NULL").select("_id", "part", "turns", F.explode("here").alias("participant")))
 
     def message(t):
         own = F.coalesce(t["who"] == F.col("participant"), F.lit(False))

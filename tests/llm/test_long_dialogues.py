@@ -20,3 +20,13 @@ def test_long_dialogues_come_in_bounded_parts(spark, monkeypatch):
         assert [len(part) for part in said[conversation]] == sizes
         expected = sorted((t[1] or 0, t[3]) for t in turns if t[0] == conversation)
         assert sum(said[conversation], []) == [text for _, text in expected]
+
+
+def test_each_participant_sees_the_whole_dialogue(spark, monkeypatch):
+    monkeypatch.setattr(chat_views, "PART_TURNS", 10)
+    turns = [(1, i, "ann" if i < 10 else "bob", f"t{i:02}") for i in range(20)]  # made up: one after the other
+    views = chat_views.participant_views(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"))
+    seen = defaultdict(list)
+    for r in views.orderBy("part").collect():
+        seen[r["participant"]] += [(m["content"], m["learn"]) for m in r["messages"]]
+    assert seen == {who: [(t[3], t[2] == who) for t in turns] for who in ("ann", "bob")}
