@@ -93,6 +93,7 @@ def _comparer(least: float):
             side, node = rows["side"].to_numpy(), rows["node"].to_numpy()
             units = np.frombuffer(b"".join(rows["unit"].to_pylist())).reshape(len(node), -1)
             steps = np.frombuffer(b"".join(rows["steps"].to_pylist()), "<i4").reshape(-1, TABLES)
+            copies = rows["copies"].to_numpy()
             left, right = np.flatnonzero(side == low), np.flatnonzero(side == high)
             a, b = np.nonzero(units[left] @ units[right].T >= least)
             a, b = left[a], right[b]
@@ -102,12 +103,12 @@ def _comparer(least: float):
                 new = steps[a, earlier] != steps[b, earlier]
                 a, b = a[new], b[new]
             if len(a):
-                links = np.bincount(a, minlength=len(node)) + np.bincount(b, minlength=len(node))
+                links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
                 linked = np.zeros((len(node), len(node)), bool)
                 linked[a, b] = linked[b, a] = True
                 some = links > 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node[some]), pa.array(node[lowest_linked(linked)[some]]), pa.array(links[some])], names=["node", "lowest", "links"])
+                    [pa.array(node[some]), pa.array(node[lowest_linked(linked)[some]]), pa.array(links[some].astype(np.int64))], names=["node", "lowest", "links"])
 
     return compare
 
@@ -119,18 +120,31 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, *, id_col: str
     ``n_links`` is the number of other rows with a cosine of at least ``least_cosine``,
     ``component_id`` the smallest id that can be reached over such links (the own one included), and
     ``kept`` says whether the row stands for its group.  Cosines are computed in double precision.
-    The tables are laid out for cosines of 0.95 and more.  Ids are integers that tell rows apart.
+    The tables are laid out for cosines of 0.95 and more.  Exact copies are compared as one vector, so
+    their number costs little.  Ids are integers; if some are repeated, each row counts as a vector, and
+    rows with one id get the largest number of links and the smallest component among them.
 
     Only vectors of equal length are compared.  Vectors that are null, empty or zero, or hold null or
     non-finite components are linked with nothing, as are rows with a null id.
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("node"), F.col(vector_col).alias("v"))
     hashed = saved(_hashed(rows.where("node is not null and size(v) > 0"), seed), "unit-vectors")
-    blocks = block_pairs(_at_steps(hashed), ["place", "step"], "node", BLOCK).join(hashed.drop("size"), "node")
+    # From here to the links, a node is a distinct vector; the number it gets is fixed once it is saved.
+    distinct = saved(hashed.groupBy("unit").agg(
+        F.min("node").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("steps").alias("steps"), F.first("size").alias("size"),
+    ).withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    blocks = block_pairs(_at_steps(distinct), ["place", "step"], "node", BLOCK).join(distinct.drop("size", "first"), "node")
     found = saved(together(blocks, ["place", "step", "low", "high"]).mapInArrow(
         _comparer(least_cosine), "node bigint, lowest bigint, links bigint"), "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("n_links"))
-    return (rows.select("node").join(links, "node", "left").join(component_ids(found, "node", "lowest"), "node", "left")
+    grouped = distinct.select("node", "unit", "first", "copies").join(links, "node", "left").join(
+        component_ids(found, "node", "lowest"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lowest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    grouped = grouped.join(lowest, "component").select(
+        "unit", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    linked = hashed.select("node", "unit").join(grouped, "unit").groupBy("node").agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    return (rows.select("node").join(linked, "node", "left")
             .select(F.col("node").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "node").alias("component_id"))
+                    F.coalesce("component_id", "node").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True))))

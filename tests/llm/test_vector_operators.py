@@ -54,3 +54,11 @@ def test_nearest_finds_nine_of_ten(spark, monkeypatch):
     assert good >= 0.9 * len(out)
     assert neighbour_graph.nearest(vectors.limit(0), "true").count() == 0
     assert neighbour_graph.nearest(vectors.where("vec_id < 3"), "vec_id = 0").count() == 2
+
+
+def test_repeated_ids_and_many_copies(spark):
+    near = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [1.0, 0.1]), (7, [0.0, 1.0])]
+    vectors = spark.createDataFrame(near + [(100 + i, [0.0, 2.0]) for i in range(3000)], "vec_id bigint, embedding array<double>")
+    got = sorted(map(tuple, vector_dedup.near_vectors(vectors).collect()))
+    assert got[:4] == [(5, 2, 5, True), (5, 2, 5, True), (6, 2, 5, False), (7, 3000, 7, True)]
+    assert got[4:] == [(100 + i, 3000, 7, False) for i in range(3000)]
