@@ -25,8 +25,11 @@ from shopcube.llm.storage import saved
 from shopcube.llm.token_files import slices
 from shopcube.llm.vector_dedup import unit_rows
 
-#: Neighbours that NN-descent keeps, links of a node in the graph, and the length of a search's list.
-NEIGHBOURS, DEGREE, LIST = 20, 32, 250
+#: Neighbours that NN-descent keeps, and links of a node in the graph.
+NEIGHBOURS, DEGREE = 20, 32
+#: The length of a search's list up to a number of vectors, and the power of the table's size with which it
+#: grows from there, as a longer way leads through a larger graph.
+LIST, LIST_ROWS, LIST_GROWTH = 250, 50_000, 0.75
 #: How often vectors are cut into cells, about how many share a cell, and rounds of NN-descent.
 CUTS, CELL, ROUNDS = 8, 1000, 1
 #: Vectors that the hyperplanes are fitted to, at most.
@@ -233,13 +236,14 @@ def _nearest(units: DataFrame, size: int, count: int, seed: int) -> DataFrame:
     for _ in range(ROUNDS):
         lists = _advance(lists, _graph(lists, units), NEIGHBOURS, size)
     graph = _graph(lists, units)
+    longest = int(LIST * max(1, units.count() / LIST_ROWS) ** LIST_GROWTH)
 
     # A search starts with the list that NN-descent has made for its own node.
     lists = lists.join(units.where("asks").select("node"), "node", "left_semi").select(
         "node", "unit", "ids", "scores", F.lit(None).cast("binary").alias("seen"))
     searching = True
     while searching:
-        lists = _advance(lists, graph, LIST, size)
+        lists = _advance(lists, graph, longest, size)
         searching = bool(lists.where(F.contains("seen", F.lit(b"\0"))).limit(1).count())
     return _rechecked(lists, units, count)
 
