@@ -1,136 +1,58 @@
 """Load order-line export files as they land.
 
-Each micro-batch appends its distinct new lines (full rows not yet stored) and its
-per-header partial sums to append-only tables partitioned by batch.  Order totals
-count every occurrence of a line, so they are sums of the partial sums; only orders
-touched by the batch are recomputed, and only the hash buckets of the order table
-holding them are rewritten.  A batch already in the commit log (replay
-after a restart) is skipped; the file source never hands the same file twice.
+Each micro-batch stores its lines, each distinct line of a file once with its number of copies, and
+their sums for each file and order header.  Nothing stored is read or rewritten for that.  Reading
+adds up the sums; those of a file that was sent again, or of a micro-batch that was replayed after a
+restart, are equal rows and count once.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcube.operators.normalize import HEADER_COLUMNS, LINE_COLUMNS
-from shopcube.schemas import MONEY, ORDER_LINE_FEED
+from shopcube.operators.normalize import HEADER_COLUMNS, order_group, order_item
+from shopcube.schemas import ORDER_LINE_FEED
+from shopcube.session import fresh_dir
+from shopcube.sources.batches import append_batch, read_batches
 from shopcube.sources.exports import export_path
-from shopcube.sources.bucketed import BucketedTables
-from shopcube.sources.versioned import read_parquet_or_none
-
-ORDER_BUCKETS = 64  # hash buckets of the order table; a batch rewrites touched ones
-
-ORDER_TABLE_SCHEMA = ("order_number string, order_create_date timestamp_ntz, "
-                      "order_status_code int, billing_currency string, customer_city_id bigint, "
-                      "total_line_items bigint, saved_total decimal(19,4)")
 
-
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols])
-    return left.join(r, cond, "left_anti")
+_FEED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_LINE_FEED)
+_LINES = f"path string, {_FEED}, copies bigint, batch bigint"
+_SUMS = ("file string, file_rows bigint, file_hash decimal(38,0), order_number string, order_create_date timestamp_ntz, "
+         "order_status_code int, billing_currency string, customer_city_id bigint, quantity bigint, "
+         "line_item_total decimal(38,4), batch bigint")
 
 
 class LineLoadSink:
-    """``foreachBatch`` handler merging export files into the line and order tables."""
+    """``foreachBatch`` handler merging export files into the line and order tables.
+
+    A file is known by its name, its number of rows and the sum of its rows' hashes, in whatever
+    folder it arrives.  Exports with different names all count, even if they hold equal lines."""
 
     def __init__(self, spark: SparkSession, store_root: str):
         self.spark = spark
         self.root = store_root.rstrip("/")
-        self.store = BucketedTables(spark, f"{self.root}/orders")
-
-    def _committed(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
-        """Committed rows of an append-only table, optionally only some order buckets
-        (partition pruning on ``_bucket``)."""
-        log = self.store.log()
-        data = read_parquet_or_none(self.spark, f"{self.root}/{name}")
-        if log is None or data is None:
-            return None
-        if buckets is not None:
-            data = data.where(F.col("_bucket").isin(buckets))
-        done = log.select(F.col("batch_id").alias("_batch")).distinct()
-        return data.join(done, "_batch", "left_semi").drop("_batch", "_bucket")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bid = f"batch-{batch_id}"
-        log = self.store.log()
-        if log is not None and log.where(F.col("batch_id").startswith(bid + "-")).limit(1).count():
-            return
-        # Files of an attempt that died before committing stay invisible: each attempt
-        # writes under its own tag and only committed tags are ever read.
-        bid = f"{bid}-{uuid.uuid4().hex[:12]}"
-        batch = self._unseen_files(batch, bid)
-        bucket = F.pmod(F.xxhash64("order_number"), F.lit(ORDER_BUCKETS))
-        buckets = [int(r[0]) for r in batch.select(bucket).distinct().collect()]
-        if not buckets:
-            return
-        lines = self._committed("lines", buckets)
-        distinct = batch.select(*LINE_COLUMNS).distinct()
-        new_lines = distinct if lines is None else _null_safe_anti(distinct, lines, list(LINE_COLUMNS))
-        partials = batch.groupBy(*HEADER_COLUMNS).agg(
-            F.sum("quantity").alias("units"), F.sum("line_item_total").alias("sales"))
-        extra = [bucket.alias("_bucket"), F.lit(bid).alias("_batch")]
-        new_lines.select("*", *extra).write.mode("append").partitionBy("_bucket", "_batch") \
-            .parquet(f"{self.root}/lines")
-        partials.select("*", *extra).write.mode("append").partitionBy("_bucket", "_batch") \
-            .parquet(f"{self.root}/partials")
-        written = self.spark.read.parquet(f"{self.root}/partials")
-        mine = written.where(F.col("_batch") == bid).drop("_batch", "_bucket")
-        touched = mine.select("order_number").distinct()
-        committed = self._committed("partials", buckets)
-        history = mine if committed is None else committed.unionByName(mine)
-        relevant = history.join(touched, "order_number", "left_semi")
-        headers = relevant.select(*HEADER_COLUMNS).distinct()
-        totals = relevant.groupBy("order_number").agg(
-            F.sum("units").cast("bigint").alias("total_line_items"),
-            F.sum("sales").cast(MONEY).alias("saved_total"))
-        refreshed = headers.join(totals, "order_number", "inner")
-        previous = self.store.read("order_group", ORDER_TABLE_SCHEMA, buckets)
-        current = previous.join(touched, "order_number", "left_anti").unionByName(refreshed)
-        version = self.store.begin()
-        self.store.write(version, "order_group", current, bucket, buckets)
-        self.store.commit(version, bid)
-
-    def _unseen_files(self, batch: DataFrame, bid: str) -> DataFrame:
-        """Rows of the files that were not loaded before.
-
-        A file's fingerprint is its name, its row count and the sum of its rows' hashes; a
-        file sent again, to whatever folder, has the same fingerprint and is skipped.
-        Two exports with different names both count, even if they hold equal lines.  Fingerprints are stored with the batch and count once it
-        commits."""
-        cols = [F.col(c) for c in batch.columns]
-        same = ["_name", "_rows", "_hash_sum"]
-        tagged = batch.withColumn("_file", F.input_file_name()).withColumn(
-            "_row_hash", F.xxhash64(*cols))
-        prints = tagged.groupBy("_file", F.substring_index("_file", "/", -1).alias("_name")).agg(
-            F.count(F.lit(1)).alias("_rows"), F.sum(F.col("_row_hash").cast("decimal(38,0)"))
-            .alias("_hash_sum"))
-        first = prints.groupBy(*same).agg(F.min("_file").alias("_file"))
-        seen = self._committed("fingerprints")
-        if seen is not None:
-            first = first.join(seen, same, "left_anti")
-        first.select(*same, F.lit(-1).alias("_bucket"),
-                     F.lit(bid).alias("_batch")) \
-            .write.mode("append").partitionBy("_bucket", "_batch") \
-            .parquet(f"{self.root}/fingerprints")
-        keep = self.spark.read.parquet(f"{self.root}/fingerprints").where(
-            F.col("_batch") == bid).select(*same)
-        files = prints.join(keep, same, "left_semi").join(
-            first.select("_file"), "_file", "left_semi").select("_file")
-        return tagged.join(files, "_file", "left_semi").drop("_file", "_row_hash")
+        columns = ORDER_LINE_FEED.fieldNames()
+        lines = batch.groupBy(F.input_file_name().alias("path"), *columns).agg(F.count(F.lit(1)).alias("copies"))
+        append_batch(lines, f"{self.root}/lines", batch_id)
+        stored = read_batches(self.spark, f"{self.root}/lines", _LINES).where(F.col("batch") == batch_id).distinct()
+        copies = F.col("copies")
+        sums = stored.groupBy("path", *HEADER_COLUMNS).agg(
+            F.sum(F.col("quantity") * copies).alias("quantity"),
+            F.sum((F.col("line_item_total") * copies).cast("decimal(38,4)")).cast("decimal(38,4)").alias("line_item_total"),
+            F.sum(copies).alias("file_rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)") * copies).cast("decimal(38,0)").alias("file_hash"))
+        files = sums.groupBy("path").agg(F.sum("file_rows").alias("file_rows"), F.sum("file_hash").cast("decimal(38,0)").alias("file_hash"))
+        append_batch(sums.drop("file_rows", "file_hash").join(files, "path")
+                     .withColumn("file", F.substring_index("path", "/", -1)).drop("path"), f"{self.root}/sums", batch_id)
 
     def order_table(self) -> DataFrame:
-        return self.store.read("order_group", ORDER_TABLE_SCHEMA)
+        return order_group(read_batches(self.spark, f"{self.root}/sums", _SUMS).drop("batch").distinct())
 
     def line_table(self) -> DataFrame:
-        df = self._committed("lines")
-        return df if df is not None else self.spark.createDataFrame(
-            [], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_LINE_FEED.fields
-                          if f.name in LINE_COLUMNS))
+        return order_item(read_batches(self.spark, f"{self.root}/lines", _LINES))
 
 
 def run_line_load(spark: SparkSession, source: str, work_dir: str,
@@ -149,7 +71,6 @@ def run_line_load(spark: SparkSession, source: str, work_dir: str,
 
 def stream_order_line_load(spark: SparkSession, root: str) -> DataFrame:
     """The order table after streaming the order-line export."""
-    from shopcube.session import fresh_dir
     sink = run_line_load(spark, export_path(root, "order_line_feed") + "*",
                          fresh_dir(spark, "line-load-stream"))
     return sink.order_table()

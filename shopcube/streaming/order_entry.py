@@ -1,29 +1,34 @@
 """Order entry as a Structured Streaming job.
 
 Both request exports are read as file streams and unioned into one stream; each
-micro-batch is handed to ``foreachBatch``.  State lives in versioned tables, not in the
-state store: keys are unique for ever, so a watermark would be wrong.
+micro-batch is handed to ``foreachBatch``.  State lives in tables that grow by batches, not in
+the state store: keys are unique for ever, so a watermark would be wrong.
 
 Decisions only depend on lower ``seq`` values, so a micro-batch re-decides just the
 requests at or after the lowest new ``seq`` (normally only the new ones) against the
-stored tables plus what was accepted before that point.  The final outcome therefore
-equals deciding all requests at once, whatever the arrival batches.  A redelivered
-``seq`` is ignored; a replayed micro-batch (same batch id after a restart) is skipped
-through the commit log.
+stored tables plus what was accepted before that point.  The newest decision of a request
+counts, so the final outcome equals deciding all requests at once, whatever the arrival
+batches.  A redelivered ``seq`` is ignored, and a micro-batch replayed after a restart decides
+the same again.
+
+Stored lines and decisions are split into parts by order number, and a micro-batch reads only the
+parts that its requests name.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcube.functions.numeric import line_total
 from shopcube.operators import order_entry as E
 from shopcube.operators.normalize import HEADER_COLUMNS, Warehouse
-from shopcube.schemas import ITEM_REQUESTS, ORDER_REQUESTS
-from shopcube.session import saved
+from shopcube.schemas import ITEM_REQUESTS, MONEY, ORDER_REQUESTS
+from shopcube.session import fresh_dir, saved
+from shopcube.sources.batches import append_batch, read_batches
 from shopcube.sources.exports import export_path
-from shopcube.sources.bucketed import BucketedTables
 
 # One stream carries both request kinds: the union of their columns plus the kind.
 REQUEST_COLUMNS = [
@@ -54,166 +59,166 @@ def request_stream(spark: SparkSession, order_source: str, item_source: str,
         _as_requests(read(ITEM_REQUESTS, item_source), "item"))
 
 
-SEQ_SPAN = 100_000          # requests per seq bucket
-ORDER_BUCKETS = 64          # hash buckets of the refreshed order totals
+#: Parts of the stored lines and of each batch's decisions.
+PARTS = 64
+
+_REQUESTS = ", ".join(f"{c} {t}" for c, t in REQUEST_COLUMNS) + ", batch bigint"
+_DECISIONS = ("seq bigint, kind string, order_number string, record_number string, outcome string, "
+              "submitted_at timestamp_ntz, order_create_date timestamp_ntz, customer_city_id bigint, "
+              "product_group string, variant_code string, quantity int, line_item_total decimal(19,4), "
+              "batch bigint, part bigint")
+_TOTALS = ("order_number string, order_create_date timestamp_ntz, order_status_code int, billing_currency string, "
+           "customer_city_id bigint, total_line_items bigint, saved_total decimal(19,4), batch bigint")
+_DAILY = "day date, lines bigint, units bigint, sales decimal(29,4), batch bigint"
+
+
+def _part(number: str) -> Column:
+    """The part of an order or line number.  A line number begins with its order's number, up to the third
+    backslash, so that both have the same part."""
+    return F.pmod(F.xxhash64(F.substring_index(number, "\\", 3)), F.lit(PARTS))
+
 
-_SCHEMAS = {
-    "requests": ", ".join(f"{c} {t}" for c, t in REQUEST_COLUMNS),
-    "outcomes": "seq bigint, kind string, order_number string, record_number string, "
-                "outcome string, submitted_at timestamp_ntz",
-    "new_orders": "seq bigint, order_number string, order_create_date timestamp_ntz, "
-                  "order_status_code int, billing_currency string, customer_city_id bigint, "
-                  "total_line_items bigint, saved_total decimal(19,4)",
-    "new_items": "seq bigint, order_item_number string, order_number string, "
-                 "product_group string, variant_code string, quantity int, "
-                 "line_item_total decimal(19,4), submitted_at timestamp_ntz",
-    "rejected": "seq bigint, kind string, order_number string, record_number string, "
-                "reason string",
-    "order_totals": "order_number string, order_create_date timestamp_ntz, "
-                    "order_status_code int, billing_currency string, customer_city_id bigint, "
-                    "total_line_items bigint, saved_total decimal(19,4)",
-    "daily_sales": "day date, lines bigint, units bigint, sales decimal(29,4)",
-}
+def _in_parts(df: DataFrame, order: str, line: str) -> DataFrame:
+    """Each row in the part of its order number, and in that of its line number if it differs."""
+    return df.withColumn("part", F.explode(F.array_distinct(F.array(_part(order), _part(line)))))
 
 
-def _seq_bucket() -> Column:
-    return F.floor(F.col("seq") / SEQ_SPAN)
+def store_lines(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
+    """The order lines split into parts, written once below ``location`` and found there later.
 
+    The place is noted after the write, so a write that broke off is never read."""
+    places = read_batches(spark, f"{location}/place", "path string").collect()
+    if not places:
+        path = f"{location}/lines-{uuid.uuid4().hex}"
+        _in_parts(lines, "order_number", "order_item_number").hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        place = spark.createDataFrame([(path,)], "path string")
+        place.write.parquet(f"{location}/place")
+        places = place.collect()
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema) + ", part bigint"
+    return spark.read.schema(schema).parquet(places[0]["path"])
 
-def _order_bucket() -> Column:
-    return F.pmod(F.xxhash64("order_number"), F.lit(ORDER_BUCKETS))
 
+def _newest(decisions: DataFrame) -> DataFrame:
+    """The newest decision of each request."""
+    held = F.struct(*[c for c in decisions.columns if c not in ("seq", "batch", "part")])
+    return decisions.groupBy("seq").agg(F.max_by(held, "batch").alias("d")).select("seq", "d.*")
 
-def _day_bucket() -> Column:
-    return (F.year("day") * 10000 + F.month("day") * 100 + F.dayofmonth("day")).cast("bigint")
 
+def _accepted(decisions: DataFrame, kind: str) -> DataFrame:
+    rows = decisions.where((F.col("kind") == kind) & (F.col("outcome") == E.ACCEPTED))
+    if kind == "item":
+        return rows.select("seq", F.col("record_number").alias("order_item_number"), "order_number", "product_group",
+                           "variant_code", "quantity", "line_item_total", "submitted_at")
+    return rows.select("seq", "order_number", "order_create_date", F.lit(E.NEW_ORDER_STATUS).alias("order_status_code"),
+                       F.lit(E.NEW_ORDER_CURRENCY).alias("billing_currency"), "customer_city_id")
 
-def _ints(df: DataFrame, col: Column) -> list[int]:
-    """A short list of bucket numbers (bounded by the buckets a batch touches)."""
-    return [int(r[0]) for r in df.select(col.cast("bigint")).distinct().collect() if r[0] is not None]
+
+def _totals(stored: Warehouse, orders: DataFrame, items: DataFrame, touched: DataFrame) -> DataFrame:
+    """The touched orders' headers with the totals of stored and new lines.  An order without new
+    lines keeps its stored totals and gets one row of nulls, which replaces what an earlier batch found."""
+    new = items.join(touched, "order_number", "left_semi")
+    gained = new.select("order_number").distinct()
+    columns = ["order_number", "quantity", "line_item_total"]
+    lines = stored.order_item.join(gained, "order_number", "left_semi").select(*columns).unionByName(new.select(*columns))
+    sums = lines.groupBy("order_number").agg(
+        F.sum("quantity").cast("bigint").alias("total_line_items"), F.sum("line_item_total").cast(MONEY).alias("saved_total"))
+    headers = stored.order_headers.unionByName(orders.select(*HEADER_COLUMNS))
+    return touched.join(headers.join(sums, "order_number"), "order_number", "left")
+
+
+def _daily(items: DataFrame, sign: int) -> DataFrame:
+    return items.select(F.to_date("submitted_at").alias("day"), F.lit(sign).alias("lines"),
+                        (F.col("quantity").cast("bigint") * sign).alias("units"), (F.col("line_item_total") * sign).alias("sales"))
+
+
+def _summed(daily: DataFrame) -> DataFrame:
+    return daily.groupBy("day").agg(F.sum("lines").cast("bigint").alias("lines"), F.sum("units").cast("bigint").alias("units"),
+                                    F.sum("sales").cast("decimal(29,4)").alias("sales"))
 
 
 class OrderEntrySink:
-    """``foreachBatch`` handler keeping the request log, outcomes, new headers and
-    lines, rejects, refreshed order totals and daily sales of accepted lines.
+    """``foreachBatch`` handler keeping requests, decisions, totals of touched orders and daily sales.
 
-    Tables keyed by seq are bucketed by seq range, so a batch rewrites only the buckets
-    from its lowest new seq on (normally the last one); order totals are bucketed by a
-    hash of the order number and daily sales by day, and only touched buckets are
-    rewritten."""
+    ``lines_in_parts`` holds the stored order lines with their part; without it, each batch reads
+    all lines of the warehouse once, which suits a single batch."""
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse, store_root: str):
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, store_root: str, lines_in_parts: DataFrame | None = None):
         self.spark = spark
         self.wh = warehouse
-        self.store = BucketedTables(spark, store_root)
-
-    def read(self, name: str, buckets=None) -> DataFrame:
-        return self.store.read(name, _SCHEMAS[name], buckets)
+        self.root = store_root.rstrip("/")
+        self.lines_in_parts = lines_in_parts
+
+    def _rows(self, name: str, schema: str) -> DataFrame:
+        return read_batches(self.spark, f"{self.root}/{name}", schema)
+
+    def read(self, name: str) -> DataFrame:
+        """The current ``outcomes``, ``new_orders``, ``new_items``, ``rejected``, ``order_totals`` or ``daily_sales``."""
+        if name == "daily_sales":
+            return _summed(self._rows("daily_sales", _DAILY).distinct()).where("lines > 0")
+        if name == "order_totals":
+            rows = self._rows("order_totals", _TOTALS)
+            newest = rows.groupBy("order_number").agg(F.max("batch").alias("batch"))
+            return rows.join(newest, ["order_number", "batch"]).where("total_line_items IS NOT NULL").select(
+                *HEADER_COLUMNS, "total_line_items", "saved_total").distinct()
+        decisions = _newest(self._rows("decisions", _DECISIONS))
+        if name in ("new_orders", "new_items"):
+            return _accepted(decisions, "order" if name == "new_orders" else "item")
+        outcomes = decisions.select(*E.OUTCOME_COLUMNS, "submitted_at")
+        return {"outcomes": outcomes, "rejected": outcomes.where(F.col("outcome") != E.ACCEPTED)}[name]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bid = f"batch-{batch_id}"
-        if self.store.is_applied(bid):
+        columns = [c for c, _ in REQUEST_COLUMNS]
+        first = batch.agg(F.min("seq")).first()[0]
+        if first is None:
             return
-        incoming = E.unique_requests(batch.select(*[c for c, _ in REQUEST_COLUMNS]))
-        req_buckets = _ints(incoming, _seq_bucket())
-        seen = self.read("requests", req_buckets)
-        new = incoming.join(seen.select("seq"), "seq", "left_anti")
-        low = new.agg(F.min("seq")).first()[0]
+        known = self._rows("requests", _REQUESTS).where((F.col("batch") < batch_id) & (F.col("seq") >= first))
+        incoming = E.unique_requests(batch.select(*columns))
+        append_batch(incoming.join(known.select("seq"), "seq", "left_anti"), f"{self.root}/requests", batch_id)
+        requests = self._rows("requests", _REQUESTS)
+        low = requests.where(F.col("batch") == batch_id).agg(F.min("seq")).first()[0]
         if low is None:
             return
-        version = self.store.begin()
-        self.store.write(version, "requests", seen.unionByName(new), _seq_bucket(), req_buckets)
-        first = low // SEQ_SPAN
-        known = [b for b, _, _ in self.store.current_buckets("outcomes")]
-        touched = sorted({b for b in [*known, *req_buckets] if b >= first})
-        stored_reqs = self.read("requests", [b for b in touched if b not in req_buckets])
-        pending = (stored_reqs.unionByName(self.store.read_version("requests", version,
-                                                                   _SCHEMAS["requests"]))
-                   .where(F.col("seq") >= low))
-        # Accepted keys of every bucket are needed to check new keys; outcomes and
-        # rejects only for the buckets being rewritten.
-        before = {n: self.read(n).where(F.col("seq") < low) for n in ("new_orders", "new_items")}
-        before.update({n: self.read(n, touched).where(F.col("seq") < low)
-                       for n in ("outcomes", "rejected")})
-        lines = saved(E.requested_lines(self.wh.order_line_feed, pending, pending), "requested-lines")
-        ids = self.wh.customer_feed.select(F.col("id").alias("customer_city_id"))
+        pending = E.unique_requests(requests.where((F.col("batch") <= batch_id) & (F.col("seq") >= low)).select(*columns))
+        named = _in_parts(pending, "order_number", "order_item_number").select("part").distinct()
+        parts = [r["part"] for r in named.collect()]
+
+        earlier = _newest(self._rows("decisions", _DECISIONS).where((F.col("batch") < batch_id) & F.col("part").isin(parts)))
+        before = earlier.where(F.col("seq") < low)
+        old_orders, old_items = _accepted(before, "order"), _accepted(before, "item")
+        feed = self.wh.order_line_feed
+        if self.lines_in_parts is not None:
+            feed = self.lines_in_parts.where(F.col("part").isin(parts)).select(*feed.columns)
+        lines = saved(E.requested_lines(feed, pending, pending), "requested-lines")
         state = E.EntryState.from_tables(
-            lines.select("order_number").unionByName(before["new_orders"].select("order_number")),
-            lines.select("order_item_number").unionByName(
-                before["new_items"].select("order_item_number")),
-            ids, self.wh.product_detail, self.wh.product_group)
-        decision = E.decide(pending.where(F.col("kind") == "order"),
-                            pending.where(F.col("kind") == "item"), state)
-        kept = {n: df.where(_seq_bucket() >= first) for n, df in before.items()}
-        self.store.write(version, "outcomes", kept["outcomes"].unionByName(decision.outcomes),
-                         _seq_bucket(), touched)
-        decided = self.store.read_version("outcomes", version, _SCHEMAS["outcomes"]).where(
-            F.col("seq") >= low)
-        accepted = decided.where(F.col("outcome") == E.ACCEPTED).select("seq")
-        reqs = pending.join(accepted, "seq", "left_semi")
-        new_orders = reqs.where(F.col("kind") == "order").select(
-            "seq", "order_number", "order_create_date",
-            F.lit(E.NEW_ORDER_STATUS).alias("order_status_code"),
-            F.lit(E.NEW_ORDER_CURRENCY).alias("billing_currency"),
-            E.parse_customer_id(F.col("customer_city_id")).alias("customer_city_id"),
-            F.lit(0).cast("bigint").alias("total_line_items"),
-            F.lit(0).cast("decimal(19,4)").alias("saved_total"))
-        new_items = reqs.where(F.col("kind") == "item").select(
-            "seq", "order_item_number", "order_number", "product_group", "variant_code",
-            "quantity", line_total("quantity", "unit_price").alias("line_item_total"),
-            "submitted_at")
-        rejected = decided.where(F.col("outcome") != E.ACCEPTED).select(
-            "seq", "kind", "order_number", "record_number", F.col("outcome").alias("reason"))
-        self.store.write(version, "new_orders", kept["new_orders"].unionByName(new_orders),
-                         _seq_bucket(), touched)
-        self.store.write(version, "new_items", kept["new_items"].unionByName(new_items),
-                         _seq_bucket(), touched)
-        self.store.write(version, "rejected", kept["rejected"].unionByName(rejected),
-                         _seq_bucket(), touched)
-        # Everything accepted after this batch: earlier decisions plus this batch's.
-        all_orders = before["new_orders"].unionByName(
-            self.store.read_version("new_orders", version, _SCHEMAS["new_orders"])
-            .where(F.col("seq") >= low))
-        all_items = before["new_items"].unionByName(
-            self.store.read_version("new_items", version, _SCHEMAS["new_items"])
-            .where(F.col("seq") >= low))
-        item_reqs = pending.where(F.col("kind") == "item")
-        self._refresh_totals(version, item_reqs.select("order_number").distinct(),
-                             all_orders, all_items, Warehouse(self.wh.product_feed, self.wh.customer_feed, lines))
-        self._refresh_daily(version, item_reqs, all_items)
-        self.store.commit(version, bid)
-
-    def _refresh_totals(self, version: int, touched: DataFrame, all_orders: DataFrame,
-                        all_items: DataFrame, stored_tables: Warehouse) -> None:
-        """Recompute the totals of orders named by re-decided line requests; ``stored_tables``
-        holds at least all stored lines of these orders."""
-        buckets = _ints(touched, _order_bucket())
-        items = all_items.join(touched, "order_number", "left_semi")
-        gained = items.select("order_number").distinct()
-        stored = stored_tables.order_item.join(gained, "order_number", "left_semi")
-        lines = stored.select("order_number", "quantity", "line_item_total").unionByName(
-            items.select("order_number", "quantity", "line_item_total"))
-        totals = lines.groupBy("order_number").agg(
-            F.sum("quantity").cast("bigint").alias("total_line_items"),
-            F.sum("line_item_total").cast("decimal(19,4)").alias("saved_total"))
-        headers = (stored_tables.order_headers.join(gained, "order_number", "left_semi")
-                   .unionByName(all_orders.select(*HEADER_COLUMNS)
-                                .join(gained, "order_number", "left_semi")))
-        refreshed = headers.join(totals, "order_number", "inner")
-        previous = self.read("order_totals", buckets).join(touched, "order_number", "left_anti")
-        self.store.write(version, "order_totals", previous.unionByName(refreshed),
-                         _order_bucket(), buckets)
-
-    def _refresh_daily(self, version: int, item_reqs: DataFrame, all_items: DataFrame) -> None:
-        """Recompute the days on which re-decided line requests were sent."""
-        days = item_reqs.select(F.to_date("submitted_at").alias("day")).distinct()
-        buckets = _ints(days, _day_bucket())
-        daily = (all_items.withColumn("day", F.to_date("submitted_at"))
-                 .join(days, "day", "left_semi")
-                 .groupBy("day").agg(F.count(F.lit(1)).alias("lines"),
-                                     F.sum("quantity").cast("bigint").alias("units"),
-                                     F.sum("line_item_total").cast("decimal(29,4)").alias("sales")))
-        self.store.write(version, "daily_sales", daily, _day_bucket(), buckets)
+            lines.select("order_number").unionByName(old_orders.select("order_number")),
+            lines.select("order_item_number").unionByName(old_items.select("order_item_number")),
+            self.wh.customer_feed.select(F.col("id").alias("customer_city_id")), self.wh.product_detail, self.wh.product_group)
+
+        self._decide(E.decide_orders(pending.where("kind = 'order'"), state)
+                     .withColumnRenamed("customer_id", "customer_city_id"), batch_id)
+        created = _accepted(self._decided(batch_id), "order").select("order_number", "seq")
+        self._decide(E.decide_items(pending.where("kind = 'item'"), created, state)
+                     .withColumn("line_item_total", line_total("quantity", "unit_price")), batch_id)
+        # One reading for both kinds: in one plan, Spark takes readings of a folder for the same, also if files came between.
+        decided = self._decided(batch_id)
+        new_orders, new_items = _accepted(decided, "order"), _accepted(decided, "item")
+
+        touched = pending.where("kind = 'item' AND order_number IS NOT NULL").select("order_number").distinct()
+        totals = _totals(Warehouse(self.wh.product_feed, self.wh.customer_feed, lines), old_orders.unionByName(new_orders),
+                         old_items.unionByName(new_items), touched)
+        append_batch(totals, f"{self.root}/order_totals", batch_id)
+        replaced = _accepted(earlier.where(F.col("seq") >= low), "item")
+        append_batch(_summed(_daily(new_items, 1).unionByName(_daily(replaced, -1))), f"{self.root}/daily_sales", batch_id)
+
+    def _decide(self, decided: DataFrame, batch_id: int) -> None:
+        """Store decisions of one kind with the columns of both."""
+        both = self.spark.createDataFrame([], _DECISIONS).drop("batch", "part")
+        kept = decided.select(*[c for c in both.columns if c in decided.columns])
+        rows = both.unionByName(kept, allowMissingColumns=True)
+        append_batch(_in_parts(rows, "order_number", "record_number"), f"{self.root}/decisions", batch_id, "part")
+
+    def _decided(self, batch_id: int) -> DataFrame:
+        return _newest(self._rows("decisions", _DECISIONS).where(F.col("batch") == batch_id))
 
 
 def run_order_entry_stream(spark: SparkSession, root: str, order_source: str,
@@ -221,7 +226,9 @@ def run_order_entry_stream(spark: SparkSession, root: str, order_source: str,
                            max_files_per_trigger: int | None = None) -> "OrderEntrySink":
     """Process every request file available now (resuming from the checkpoint) and
     return the store holding the current tables."""
-    sink = OrderEntrySink(spark, Warehouse.read(spark, root), f"{work_dir}/tables")
+    warehouse = Warehouse.read(spark, root)
+    lines = store_lines(spark, warehouse.order_line_feed, f"{work_dir}/stored")
+    sink = OrderEntrySink(spark, warehouse, f"{work_dir}/tables", lines)
     query = (request_stream(spark, order_source, item_source, max_files_per_trigger)
              .writeStream.foreachBatch(sink)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -251,7 +258,6 @@ def export_sources(root: str) -> tuple[str, str]:
 
 def stream_order_entry(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every request after streaming both request exports."""
-    from shopcube.session import fresh_dir
     sink = run_order_entry_stream(spark, root, *export_sources(root),
                                   work_dir=fresh_dir(spark, "order-entry-stream"))
     return sink.read("outcomes").select(*E.OUTCOME_COLUMNS)
@@ -259,7 +265,6 @@ def stream_order_entry(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily lines, units and sales of lines accepted from the request streams."""
-    from shopcube.session import fresh_dir
     sink = run_order_entry_stream(spark, root, *export_sources(root),
                                   work_dir=fresh_dir(spark, "daily-sales-stream"))
     return sink.read("daily_sales")
