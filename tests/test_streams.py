@@ -10,7 +10,7 @@ import pytest
 
 from shopcube.plans import order_entry as batch_jobs, tables
 from shopcube.streaming.line_load import run_line_load
-from shopcube.streaming.order_entry import run_order_entry_stream
+from shopcube.streaming.order_entry import apply_order_entry_batch, run_order_entry_stream
 
 
 def split_file(src: str, folder: str, parts: int, reverse: bool = False) -> list[str]:
@@ -113,4 +113,16 @@ def test_line_load_counts_equal_lines_of_different_files(spark, root, tmp_path):
     for name in ("monday.parquet", "tuesday.parquet"):
         os.link(tmp_path / "one" / part, tmp_path / "src" / name)
     sink = run_line_load(spark, str(tmp_path / "src"), str(tmp_path / "load"))
-    assert [r["total_line_items"] for r in sink.order_table().collect()] == [2]
\ No newline at end of file
+    assert [r["total_line_items"] for r in sink.order_table().collect()] == [2]
+
+
+def test_batch_applied_again_changes_nothing(spark, root, tmp_path):
+    requests = [spark.read.parquet(f"{root}/{name}_requests.parquet") for name in ("order", "item")]
+    middle = requests[1].approxQuantile("seq", [0.5], 0.01)[0]
+    halves = [[r.where(f"seq {side} {middle}") for r in requests] for side in (">", "<=")]
+    for number in (0, 1, 0):  # the later half comes first, and once more at the end
+        store = apply_order_entry_batch(spark, root, str(tmp_path), number, *halves[number])
+    assert outcomes_of(store) == sorted(tuple(r) for r in batch_jobs.order_entry_outcomes(spark, root).collect())
+    totals = sorted(map(str, store.read("order_totals").collect()))
+    assert totals == sorted(map(str, batch_jobs.refresh_order_totals(spark, root).collect()))
+    assert sum(r["lines"] for r in store.read("daily_sales").collect()) == batch_jobs.create_order_items(spark, root).count()
