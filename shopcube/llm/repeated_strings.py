@@ -33,8 +33,8 @@ MODULUS, COVER = 31, np.array([0, 1, 3, 8, 12, 18])
 RANKED = 2 * MODULUS  # bytes that a rank stands for
 SHORTEST = 3 * MODULUS  # windows must be long enough to be covered by their ends and one rank
 GRAM = 16
-#: Bytes of text that a task buckets at once, and that it sorts at once.
-BLOCK, CHUNK = 1 << 21, 1 << 20
+#: Bytes of text that a task buckets at once, that it sorts at once, and for which there is a bucket.
+BLOCK, CHUNK, SHARE = 1 << 21, 1 << 20, 1 << 23
 PIECE = pa.schema([("key", pa.uint64()), ("doc", pa.int64()), ("hash", pa.int64()), ("start", pa.int64()),
                    ("end", pa.int64()), ("text", pa.binary())])
 SPAN = PIECE.names[1:5]
@@ -97,6 +97,31 @@ def came_earlier(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return earlier
 
 
+def earlier_in_turns(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """``came_earlier`` with bounded memory, however many windows share a key.
+
+    Stretches of the text are searched one by one.  What is left holds no window twice in a stretch, so
+    digests of whole windows deal it evenly into turns, in which equal windows meet."""
+    if len(text) <= 2 * CHUNK:
+        return came_earlier(text, at, length)
+    earlier, step = np.zeros(len(at), bool), max(CHUNK // 2, 1)
+    for a in range(0, len(at), step):
+        here = at[a:a + step]
+        earlier[a:a + step] = came_earlier(text[here[0]:here[-1] + length], here - here[0], length)
+    left = np.flatnonzero(~earlier)
+    words, digest = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)), np.zeros(len(left), np.uint64)
+    for shift in (*range(0, length - 8, 8), length - 8):
+        digest ^= words[at[left] + shift]
+        digest *= np.uint64(0x9E3779B97F4A7C15)
+        digest ^= digest >> np.uint64(32)
+    turn = digest % np.uint64(len(left) * length // (2 * CHUNK) + 1)
+    order = np.argsort(turn, kind="stable")
+    windows = np.lib.stride_tricks.as_strided(text, (len(text) - length + 1, length), (1, 1))
+    for rows in np.split(left[order], np.flatnonzero(np.diff(turn[order])) + 1):
+        earlier[rows] = came_earlier(windows[at[rows]].ravel(), np.arange(len(rows)) * length, length)
+    return earlier
+
+
 def bucketed(docs: list[tuple[int, int, int, bytes]], length: int) -> pa.Table:
     """The pieces of a block of documents (id, hash, offset, text); those known to be repeats have no key."""
     docs.sort(key=lambda d: d[:3])
@@ -156,10 +181,10 @@ def _search(pieces: pa.Table, length: int) -> pa.Table:
     start, size = pieces.column("start").to_numpy(), pieces.column("end").to_numpy() - pieces.column("start").to_numpy()
     offset = np.cumsum(size) - size
     windows = size - length + 1
-    owner = np.repeat(np.arange(len(size)), windows)
-    at = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows) + offset[owner]
-    found = np.flatnonzero(came_earlier(text, at, length))
-    at, owner = at[found], owner[found]
+    at = np.repeat(offset - np.cumsum(windows) + windows, windows)
+    at += np.arange(len(at))
+    at = at[earlier_in_turns(text, at, length)]
+    owner = np.searchsorted(offset, at, "right") - 1
     new = np.append(True, (np.diff(at) != 1) | (np.diff(owner) != 0))[:len(at)]
     first, last = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True))[:new.sum()]
     owner, move = owner[first], (start - offset)[owner[first]]
@@ -168,27 +193,30 @@ def _search(pieces: pa.Table, length: int) -> pa.Table:
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, hash, start, end): the longest spans, in bytes, that are covered by earlier strings."""
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """(doc, hash, start, end): the longest spans, in bytes, that are covered by earlier strings.
+
+    The number of buckets grows with the text, so that a bucket always fits a task."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARE))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pack() -> Iterator[pa.RecordBatch]:
             table = bucketed(held, length)
-            bucket = (pc.fill_null(table.column("key"), 0).to_numpy() % buckets).astype(np.int64)
+            bucket = (pc.fill_null(table.column("key"), 0).to_numpy() % buckets).astype(np.int32)
+            settled = np.flatnonzero(table.column("key").is_null().to_numpy())
+            bucket[settled] = settled % buckets  # these need not meet others
             order = np.argsort(bucket, kind="stable")
             table, bucket = table.take(pa.array(order)).combine_chunks(), bucket[order]
             cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)] if len(bucket) else [0]
-            packed = []
+            packed, sizes = [], []
             for a, b in zip(cuts, cuts[1:]):
-                sink = pa.BufferOutputStream()
-                part = pa.Table.from_batches([pa.RecordBatch.from_arrays(
-                    [c.combine_chunks() for c in table.slice(a, b - a).columns], schema=PIECE)])
-                with pa.ipc.new_stream(sink, PIECE, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_table(part)
-                packed.append(sink.getvalue().to_pybytes())
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]], pa.int64()), pa.array(packed, pa.binary())],
-                                             names=["bucket", "pieces"])
+                part = pa.RecordBatch.from_arrays([c.combine_chunks() for c in table.slice(a, b - a).columns], schema=PIECE).serialize()
+                packed.append(codec.compress(part, asbytes=True))
+                sizes.append(part.size)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
+                                             names=["bucket", "size", "pieces"])
 
+        codec = pa.Codec("zstd", compression_level=3)
         held, size = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
@@ -203,20 +231,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             yield from pack()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, tables = None, []
+        codec, parts = pa.Codec("zstd"), []
         for batch in batches:
-            for bucket, pieces in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if bucket != last and tables:
-                    for found in repeats_in(pa.concat_tables(tables).combine_chunks(), length):
-                        yield from found.to_batches()
-                    tables = []
-                last = bucket
-                tables.append(pa.ipc.open_stream(pieces.as_buffer()).read_all())
-        if tables:
-            for found in repeats_in(pa.concat_tables(tables).combine_chunks(), length):
+            for size, pieces in zip(batch.column(1).to_pylist(), batch.column(2)):
+                parts.append(pa.ipc.read_record_batch(codec.decompress(pieces.as_buffer(), size), PIECE))
+        if parts:
+            bucket = pa.Table.from_batches(parts).combine_chunks()
+            parts.clear()
+            for found in repeats_in(bucket, length):
                 yield from found.to_batches()
 
-    found = (docs.mapInArrow(deal, "bucket bigint, pieces binary").repartition("bucket").sortWithinPartitions("bucket")
+    found = (docs.mapInArrow(deal, "bucket int, size bigint, pieces binary").repartitionById(buckets, "bucket")
              .mapInArrow(search, "doc bigint, hash bigint, start bigint, end bigint"))
     before = Window.partitionBy("doc", "hash").orderBy("start", "end")
     island = F.sum((F.col("start") > F.coalesce("_reach", F.lit(-1))).cast("int")).over(before)

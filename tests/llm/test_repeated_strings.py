@@ -73,3 +73,21 @@ def test_windows_are_compared_in_full(parts):
         want.append(text[i:i + 100] in seen)
         seen.add(text[i:i + 100])
     assert came_earlier(np.frombuffer(text, np.uint8), at, 100).tolist() == want
+
+
+def test_a_common_passage_is_searched_in_bounded_steps(monkeypatch):
+    """Made-up documents that share a passage in different surroundings, so that their windows share a key."""
+    rng = random.Random(3)
+    noise = lambda: "".join(rng.choices("abcdefgh ", k=150))
+    passage = noise()[:110]
+    texts = [noise() + passage + noise() for _ in range(400)]
+    steps = []
+    monkeypatch.setattr(repeated_strings, "CHUNK", 4000)
+    monkeypatch.setattr(repeated_strings, "came_earlier", lambda text, *rest: steps.append(len(text)) or came_earlier(text, *rest))
+    pieces = repeated_strings.bucketed([(i, 0, 0, t.encode()) for i, t in enumerate(texts)], 100)
+    gone = [np.zeros(len(t), bool) for t in texts]
+    for found in repeated_strings.repeats_in(pieces, 100):
+        for span in found.to_pylist():
+            gone[span["doc"]][span["start"]:span["end"]] = True
+    assert [bytes(b for b, cut in zip(t.encode(), g) if not cut) for t, g in zip(texts, gone)] == expected(texts, 100)
+    assert max(steps) < 10 * 4000
