@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopcube.operators.normalize import HEADER_COLUMNS, order_group, order_item
 from shopcube.schemas import ORDER_LINE_FEED
-from shopcube.session import fresh_dir
+from shopcube.session import fresh_dir, saved
 from shopcube.sources.batches import append_batch, read_batches
 from shopcube.sources.exports import export_path
 
@@ -38,12 +38,11 @@ class LineLoadSink:
         columns = ORDER_LINE_FEED.fieldNames()
         lines = batch.groupBy(F.input_file_name().alias("path"), *columns).agg(F.count(F.lit(1)).alias("copies"))
         append_batch(lines, f"{self.root}/lines", batch_id)
-        stored = read_batches(self.spark, f"{self.root}/lines", _LINES).where(F.col("batch") == batch_id).distinct()
-        copies = F.col("copies")
-        sums = stored.groupBy("path", *HEADER_COLUMNS).agg(
-            F.sum(F.col("quantity") * copies).alias("quantity"),
-            F.sum((F.col("line_item_total") * copies).cast("decimal(38,4)")).cast("decimal(38,4)").alias("line_item_total"),
-            F.sum(copies).alias("file_rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)") * copies).cast("decimal(38,0)").alias("file_hash"))
+        # From the files themselves: they are summed where they are read, and a replayed micro-batch has the same files.
+        sums = saved(batch.groupBy(F.input_file_name().alias("path"), *HEADER_COLUMNS).agg(
+            F.sum("quantity").alias("quantity"),
+            F.sum(F.col("line_item_total").cast("decimal(38,4)")).cast("decimal(38,4)").alias("line_item_total"),
+            F.count(F.lit(1)).alias("file_rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("decimal(38,0)").alias("file_hash")), "file-sums")
         files = sums.groupBy("path").agg(F.sum("file_rows").alias("file_rows"), F.sum("file_hash").cast("decimal(38,0)").alias("file_hash"))
         append_batch(sums.drop("file_rows", "file_hash").join(files, "path")
                      .withColumn("file", F.substring_index("path", "/", -1)).drop("path"), f"{self.root}/sums", batch_id)
