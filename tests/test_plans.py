@@ -92,3 +92,9 @@ def test_summary_reaggregates_to_product_reports(spark, tmp_path):
     by_status = query_summary(summary, ["order_status_code"]).select("order_status_code", "orders")
     facts = analysis.model_of(spark, sf_small).orders(["order_status_code"])
     assert_same_rows([tuple(r) for r in by_status.collect()], [tuple(r) for r in facts.collect()])
+
+
+def test_summary_cells_are_added_up_once(spark, sf_small):
+    plan = analysis.cube_summary(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    by_cell = [line for line in plan.splitlines() if "Aggregate [order_status_code" in line]
+    assert len(by_cell) == 1
