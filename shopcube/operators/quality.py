@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcube.operators.constraints import item_number_ok, order_number_ok
+from shopcube.operators.narrowing import maybe_named
 from shopcube.schemas import ORDER_LINE_FEED
 
 FEED_COLUMNS = [f.name for f in ORDER_LINE_FEED.fields]
@@ -18,8 +19,13 @@ def line_copies(order_line_feed: DataFrame) -> DataFrame:
 
 
 def duplicate_order_lines(order_line_feed: DataFrame) -> DataFrame:
-    """Full rows that the export repeats exactly."""
-    return line_copies(order_line_feed).where(F.col("copies") > 1)
+    """Full rows that the export repeats exactly.
+
+    Nearly all rows are unique, so only their hashes are counted at first; rows whose hash may
+    repeat are then compared in full."""
+    hashed = order_line_feed.withColumn("_hash", F.xxhash64(*FEED_COLUMNS))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    return line_copies(maybe_named(hashed, {"_hash": repeated})).where(F.col("copies") > 1)
 
 
 def quarantine_reasons(order_line_feed: DataFrame, customer_feed: DataFrame,
