@@ -49,11 +49,10 @@ def rejoined(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def compare_rows(name: str, given: DataFrame, held: DataFrame) -> DataFrame:
     """Count the distinct rows of both sides, and those that only one has; NULL equals NULL.
 
-    Both sides are tagged and grouped together, so they are shuffled once and not joined."""
+    Both sides are tagged, dealt out and grouped together, so each row is shuffled once and not joined."""
     held = held.select(*given.columns)
-    both = given.distinct().withColumn("_given", F.lit(1)).unionByName(
-        held.distinct().withColumn("_held", F.lit(1)), allowMissingColumns=True)
-    rows = both.groupBy(*given.columns).agg(F.count("_given").alias("g"), F.count("_held").alias("h"))
+    both = given.withColumn("_held", F.lit(0)).unionByName(held.withColumn("_held", F.lit(1))).repartition(*given.columns)
+    rows = both.groupBy(*given.columns).agg((1 - F.min("_held")).alias("g"), F.max("_held").alias("h"))
     return rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in (
         ("input_rows", F.col("g")), ("stored_rows", F.col("h")),
         ("lost_rows", F.greatest(F.col("g") - F.col("h"), F.lit(0))),
