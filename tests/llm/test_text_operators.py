@@ -157,7 +157,7 @@ def test_views_mark_what_each_participant_says(spark):
              (1, 3, None, None), (2, 0, "system", "Alone"), (None, 5, "eve", "x"), (1, None, "ann", "late")]
     df = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string").withColumn("n", F.lit(1))
     out = {(r["conv_id"], r["part"], r["participant"]): r for r in chat_views.participant_views(df).collect()}
-    assert set(out) == {(1, 0, "ann"), (1, 0, "bob"), (1, -1, "ann"), (None, 0, "eve")}
+    assert set(out) == {(1, 0, "ann"), (1, 0, "bob"), (1, -1, "ann"), (1, -1, "bob"), (None, 0, "eve")}
     ann = out[1, 0, "ann"]
     assert ann["text"] == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
                            "<|im_start|>user name=bob\nHello<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n")
