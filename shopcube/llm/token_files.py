@@ -15,7 +15,6 @@ writes the ids in ascending id order, one row per document:
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +25,13 @@ from pyspark.sql import functions as F
 
 from shopcube.llm.workers import reused
 
-#: Words kept with their ids in one Python worker, and the longest word that is kept.
-KNOWN_WORDS, KNOWN_LENGTH = 250_000, 40
+#: Words kept with their ids in one Python worker, those of them kept at first sight, and the longest word that is kept.
+KNOWN_WORDS, FIRST_WORDS, KNOWN_LENGTH = 400_000, 100_000, 40
+#: Places in which words that were met are marked.
+MET_WORDS = 1 << 23
 STOPS = ".,;:!?"
 #: Separators for Python's split() that the tokenizers' patterns do not take as white space.
-ODD_SEPARATORS = re.compile("[\x1c-\x1f\x85]")
+ODD_SEPARATORS = "\x1c\x1d\x1e\x1f\x85"
 
 
 class TextEncoder:
@@ -56,29 +57,34 @@ class TextEncoder:
         return np.asarray(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.words_apart or ODD_SEPARATORS.search(text):
+        if not self.words_apart or any(c in text for c in ODD_SEPARATORS):
             return self._plain(text)
         return b"".join(map(self.known.__getitem__, text.split()))
 
 
 class _Words(dict):
+    """Ids of words.  Most different words are met only once, so all but the first are kept when they come again."""
+
     def __init__(self, encode, model):
         super().__init__()
         self.encode, self.model = encode, model
+        self.met = bytearray(MET_WORDS)  # by hash, so a few words are kept too early
 
     def __missing__(self, word: str) -> bytes:
-        core, often = word.rstrip(STOPS), True
+        core = word.rstrip(STOPS)
         if word.isascii() and (small := word.lower()) != word:
-            often, ids = small in self, self[small]
+            ids = self[small]
         elif core != word and core[-1:].lower().isalpha():  # stops after a letter are encoded apart
-            often, ids = core in self, self[core] + self[word[len(core):]]
+            ids = self[core] + self[word[len(core):]]
         elif word.isascii() and word.isalpha():  # nothing to normalise or to split
             ids = np.asarray([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
         else:
             ids = self.encode(word)
-        # A spelling that is soon worked out from another one is kept only if that one was met before.
-        if often and len(self) < KNOWN_WORDS and len(word) <= KNOWN_LENGTH:
-            self[word] = ids
+        if len(self) < KNOWN_WORDS and len(word) <= KNOWN_LENGTH:
+            spot = hash(word) % MET_WORDS
+            if self.met[spot] or len(self) < FIRST_WORDS:
+                self[word] = ids
+            self.met[spot] = 1
         return ids
 
 
