@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcube.llm.storage import saved, unused
+from shopcube.llm.storage import saved, shuffles_removed, unused
 
 #: Residues with every distance modulo 31.
 MODULUS, COVER = 31, np.array([0, 1, 3, 8, 12, 18])
@@ -266,9 +266,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, *, id_col: str =
     doc, hash_ = unused(docs, "_doc"), unused(docs, "_hash")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     docs = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63))), hash_: F.xxhash64(text)})
-    spans = repeated_spans(docs.where(F.octet_length(text) >= length).select(doc, hash_, text.cast("binary").alias("text")), length)
-    spans = saved(spans.groupBy(F.col("doc").alias(doc), F.col("hash").alias(hash_)).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")), "repeated-strings")
+    with shuffles_removed(docs.sparkSession):
+        spans = repeated_spans(docs.where(F.octet_length(text) >= length).select(doc, hash_, text.cast("binary").alias("text")), length)
+        spans = saved(spans.groupBy(F.col("doc").alias(doc), F.col("hash").alias(hash_)).agg(
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")), "repeated-strings")
     found = docs.join(spans, [doc, hash_], "left").drop(doc, hash_).withColumns({
         "removed": F.coalesce("removed", F.array().cast(spans.schema["removed"].dataType)), "kept": text.cast("binary")})
     rest = [c for c in found.columns if c not in ("removed", "kept")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -91,3 +92,19 @@ def test_a_common_passage_is_searched_in_bounded_steps(monkeypatch):
             gone[span["doc"]][span["start"]:span["end"]] = True
     assert [bytes(b for b, cut in zip(t.encode(), g) if not cut) for t, g in zip(texts, gone)] == expected(texts, 100)
     assert max(steps) < 10 * 4000
+
+
+def test_no_shuffle_files_of_the_search_stay(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    # Made up for the test.
+    docs = spark.createDataFrame([(i, "abc " * 40 + str(i)) for i in range(50)], "doc_id bigint, text string")
+    before = shuffled()
+    remove_repeated_strings(docs)
+    for _ in range(50):  # Spark removes them in the background
+        if not (left := shuffled() - before):
+            break
+        time.sleep(0.2)
+    assert not left
