@@ -26,3 +26,12 @@ def test_order_lines_are_not_held_in_memory_where_they_are_read(spark):
     tree = plan_text(items).split("\n\n")[0]
     assert "HashAggregate" in tree and "HashAggregate" not in tree[tree.index("Exchange"):]
     assert items.columns == list(LINE_COLUMNS) and sorted(r[0] for r in items.collect()) == ["O1-1", "O1-2"]
+
+
+def test_lines_are_not_moved_again_to_meet_their_order(spark):
+    # Made up for the test.
+    line = ("O1-1", "O1", None, 0, "GBP", 1, "Baby", None, 1, money(10))
+    items = order_item(spark.createDataFrame([line, line], ORDER_LINE_FEED))
+    per_order = items.groupBy("order_number").count()
+    assert plan_text(per_order).count("Arguments: hashpartitioning") == 1
+    assert [tuple(r) for r in per_order.collect()] == [("O1", 1)]
