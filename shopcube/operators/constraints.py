@@ -36,9 +36,19 @@ def _any_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
+def key_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key with its number of rows.
+
+    Hardly any key repeats, so keys are dealt out before they are counted: counting them where rows are read
+    would keep nearly all of them in memory, and save nothing.  The number of parts is given, because Spark
+    merges parts by their compressed size, and keys compress so well that one task would count very many."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select(*key).repartition(parts, *key).groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def check_primary_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values that are repeated or have a NULL part, with their row counts."""
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    counts = key_counts(df, key)
     bad = counts.where((F.col("rows") > 1) | _any_null(key))
     return bad.select(key_parts(key).alias("key_parts"), "rows")
 

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from builders import O2, O3, SMALL_CUSTOMERS, SMALL_LINES, SMALL_PRODUCTS, money, ts, write_exports
 from comparing import assert_same_rows, data_root, duck_rows
+from shopcube.operators.constraints import check_primary_key
 from shopcube.operators.normalize import Warehouse
+from shopcube.operators.references import faulty_rows
 from shopcube.plans import audit, soundness
 from shopcube.schemas import TABLE_ORDER
+from test_plans import plan_text
 
 
 @pytest.fixture()
@@ -74,3 +77,16 @@ def test_one_lost_and_one_invented_row_are_both_reported(spark, tmp_path):
         line.selectExpr("order_item_number", "order_number", "product_group", "variant_code", "99", "line_item_total"))
     got = soundness.check_roundtrip(warehouse, tables).where("NOT lossless").collect()
     assert [tuple(r) for r in got] == [("order_line_feed", 4, 4, 1, 1, False)]
+
+
+def test_rows_are_not_moved_to_meet_few_faulty_keys(spark, faulty_shop, tmp_path):
+    tables = soundness.store_tables(Warehouse.read(spark, faulty_shop), str(tmp_path / "tables"))
+    assert "Arguments: hashpartitioning" not in plan_text(faulty_rows(tables, "order_item"))
+
+
+def test_keys_are_counted_only_after_they_are_dealt_out(spark):
+    # Keys made up for the test.
+    found = check_primary_key(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int"), ["k"])
+    tree = plan_text(found).split("\n\n")[0]
+    assert "HashAggregate" in tree and "HashAggregate" not in tree[tree.index("Exchange"):]
+    assert {(r[0][0], r[1]) for r in found.collect()} == {("a", 2), (None, 1)}
