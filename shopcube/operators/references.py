@@ -114,15 +114,22 @@ def sort_out(tables: Mapping[str, DataFrame], name: str, loaded: Mapping[str, Da
     """The rows of one table with ``reason``: why a row can't be loaded, or NULL.
 
     ``loaded`` holds the rows of the parents that were loaded; a row that refers to none of them
-    stays out.  No conflict is settled by picking a row: all rows with an equal key stay out."""
-    spec = TABLE_SPECS[name]
-    repeated = tables[name].groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").withColumn(
-        "_repeated", F.lit(True)).drop("_n")
-    rows, orphan = tables[name].join(repeated, list(spec.key), "left"), F.lit(False)
-    for i, ref in enumerate(r for r in FOREIGN_KEYS if r.child == name):
-        parents = loaded[ref.parent].select(*ref.columns).distinct().withColumn(f"_parent{i}", F.lit(True))
-        rows = rows.join(parents, list(ref.columns), "left")
-        orphan = orphan | (complete(ref.columns) & F.col(f"_parent{i}").isNull())
+    stays out.  No conflict is settled by picking a row: all rows with an equal key stay out.
+
+    Rows are moved once, to meet the parents of their first reference.  For any other, the keys without a
+    parent are looked for, which are usually few."""
+    spec, table = TABLE_SPECS[name], tables[name]
+    rows = table.join(repeated_keys(table, spec.key).withColumn("_repeated", F.lit(True)), list(spec.key), "left")
+    orphan = F.lit(False)
+    first, *others = [r for r in FOREIGN_KEYS if r.child == name] or [None]
+    for i, ref in enumerate(others):
+        missing = missing_keys(table, loaded[ref.parent], ref.columns).withColumn(f"_missing{i}", F.lit(True))
+        rows = rows.join(missing, list(ref.columns), "left")
+        orphan = orphan | F.col(f"_missing{i}").isNotNull()
+    if first:
+        parents = loaded[first.parent].select(*first.columns).distinct().withColumn("_parent", F.lit(True))
+        rows = rows.join(parents, list(first.columns), "left")
+        orphan = orphan | (complete(first.columns) & F.col("_parent").isNull())
     reason = (F.when(F.size(column_breaches(spec)) > 0, "column").when(number_broken(name), "number")
               .when(F.col("_repeated"), "key").when(orphan, "parent"))
     return rows.select(*spec.column_names, reason.alias("reason"))

@@ -9,7 +9,7 @@ from builders import O2, O3, SMALL_CUSTOMERS, SMALL_LINES, SMALL_PRODUCTS, money
 from comparing import assert_same_rows, data_root, duck_rows
 from shopcube.operators.constraints import check_primary_key
 from shopcube.operators.normalize import Warehouse
-from shopcube.operators.references import faulty_rows
+from shopcube.operators.references import faulty_rows, sort_out
 from shopcube.plans import audit, soundness
 from shopcube.schemas import TABLE_ORDER
 from test_plans import plan_text
@@ -84,6 +84,11 @@ def test_rows_are_not_moved_to_meet_few_faulty_keys(spark, faulty_shop, tmp_path
     assert "Arguments: hashpartitioning" not in plan_text(faulty_rows(tables, "order_item"))
 
 
+def test_sorting_lines_out_moves_them_once(spark, faulty_shop, tmp_path):
+    tables = soundness.store_tables(Warehouse.read(spark, faulty_shop), str(tmp_path / "tables"))
+    assert plan_text(sort_out(tables, "order_item", tables)).count("Arguments: hashpartitioning") == 1
+
+
 def test_keys_are_counted_only_after_they_are_dealt_out(spark):
     # Keys made up for the test.
     found = check_primary_key(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int"), ["k"])
