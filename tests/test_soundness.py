@@ -84,6 +84,25 @@ def test_rows_are_not_moved_to_meet_few_faulty_keys(spark, faulty_shop, tmp_path
     assert "Arguments: hashpartitioning" not in plan_text(faulty_rows(tables, "order_item"))
 
 
+def test_rows_are_read_once_for_all_checks(spark, faulty_shop, tmp_path):
+    tables = soundness.store_tables(Warehouse.read(spark, faulty_shop), str(tmp_path / "tables"))
+    tree = plan_text(faulty_rows(tables, "order_item")).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 4  # the lines, and the faulty keys of one primary key and two references
+
+
+def test_missing_and_repeated_numbers_are_each_found(spark, tmp_path):
+    # Made up for the test: a line without a number, one without an order, and two that share a number.
+    rest = SMALL_LINES[0][2:]
+    lines = [(None, O2, *rest), (O2 + "\\1", None, *rest), (O3 + "\\1", O3, *rest), (O3 + "\\1", O3, *SMALL_LINES[1][2:])]
+    shop = write_exports(spark, str(tmp_path / "shop"), product_feed=SMALL_PRODUCTS, customer_feed=SMALL_CUSTOMERS, order_line_feed=lines)
+    tables = soundness.store_tables(Warehouse.read(spark, shop), str(tmp_path / "tables"))
+    found = [(r["check_name"], *r["finding"]) for r in faulty_rows(tables, "order_item").collect()]
+    assert sorted(found, key=str) == sorted([
+        ("primary_key", None), ("column_rules", "order_item_number", "not_null"), ("item_number", None, O2),
+        ("column_rules", "order_number", "not_null"), ("item_number", O2 + "\\1", None),
+        ("primary_key", O3 + "\\1"), ("primary_key", O3 + "\\1")], key=str)
+
+
 def test_sorting_lines_out_moves_them_once(spark, faulty_shop, tmp_path):
     tables = soundness.store_tables(Warehouse.read(spark, faulty_shop), str(tmp_path / "tables"))
     assert plan_text(sort_out(tables, "order_item", tables)).count("Arguments: hashpartitioning") == 1
