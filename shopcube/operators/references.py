migration_blockers: references are reduced to their keys before they are moved

Symptom: migration_blockers moved every order line to look for product listings that do not exist, and all lines of a popular listing went to one task.
Evidence: Spark joined child rows with their parents before it removed repeated keys; over a 0.01 GB export, one stage read 416,434 shuffled rows, and with 211 partitions its largest task had 44,863 of them, the median task 1,736.
Fix: the keys of both sides are grouped together instead of joined, so that each task sends a key once; load_sound_rows uses the same step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2713 -> 2733 s, shuffle 6.37 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 4.03 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 12183 -> 11770 s, shuffle 35.11 -> 35.24 GB, spill 3.47 -> 3.47 GB, read 35.53 -> 24.39 GB, longest task 76 -> 71 s, peak JVM execution memory of a task 1913 -> 1913 MB; with hot keys, at 1 GB of input CPU 3541 -> 3214 s, shuffle 8.49 -> 8.60 GB, spill 0.04 -> 0.05 GB, read 6.13 -> 4.28 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 1611 -> 1611 MB.

@@ -51,9 +51,14 @@ def repeated_keys(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def missing_keys(child: DataFrame, parents: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The complete keys of a reference that lead to no parent, saved for the same reason."""
-    keys = child.where(complete(columns)).select(*columns).distinct()
-    return saved(keys.join(parents.select(*columns).distinct(), list(columns), "left_anti"), "missing-keys")
+    """The complete keys of a reference that lead to no parent, saved for the same reason.
+
+    The keys of both sides are grouped together and not joined: Spark would join before it removes repeated
+    keys, and so move every child row, all those of a common key to one task."""
+    keys = child.select(*columns, F.lit(False).alias("_parent")).unionByName(
+        parents.select(*columns, F.lit(True).alias("_parent"))).where(complete(columns))
+    found = keys.groupBy(*columns).agg(F.bool_or("_parent").alias("_parent"))
+    return saved(found.where("NOT _parent").select(*columns), "missing-keys")
 
 
 def faulty_rows(tables: Mapping[str, DataFrame], name: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from builders import O2, O3, SMALL_CUSTOMERS, SMALL_LINES, SMALL_PRODUCTS, money, ts, write_exports
 from comparing import assert_same_rows, data_root, duck_rows
+from shopcube.operators import references
 from shopcube.operators.constraints import check_primary_key
 from shopcube.operators.normalize import Warehouse
-from shopcube.operators.references import faulty_rows, sort_out
+from shopcube.operators.references import faulty_rows, missing_keys, sort_out
 from shopcube.plans import audit, soundness
 from shopcube.schemas import TABLE_ORDER
 from test_plans import plan_text
@@ -103,6 +104,17 @@ def test_missing_and_repeated_numbers_are_each_found(spark, tmp_path):
         ("primary_key", O3 + "\\1"), ("primary_key", O3 + "\\1")], key=str)
 
 
+def test_references_are_reduced_to_their_keys_before_they_are_moved(spark, monkeypatch):
+    # Made up for the test: a common key, one without a parent, incomplete ones, and a parent without children.
+    child = spark.createDataFrame([("a", 1)] * 3 + [("b", 1), ("b", 1), ("b", None), (None, None)], "g string, v int")
+    parents = spark.createDataFrame([("a", 1), ("a", 1), ("c", 2), ("b", None)], "g string, v int")
+    monkeypatch.setattr(references, "saved", lambda df, label: df)
+    found = missing_keys(child, parents, ("g", "v"))
+    tree = plan_text(found).split("\n\n")[0]
+    assert "Join" not in tree and tree.count("Exchange") == 1 and "HashAggregate" in tree[tree.index("Exchange"):]
+    assert [tuple(r) for r in found.collect()] == [("b", 1)]
+
+
 def test_sorting_lines_out_moves_them_once(spark, faulty_shop, tmp_path):
     tables = soundness.store_tables(Warehouse.read(spark, faulty_shop), str(tmp_path / "tables"))
     assert plan_text(sort_out(tables, "order_item", tables)).count("Arguments: hashpartitioning") == 1
