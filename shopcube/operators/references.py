@@ -18,6 +18,7 @@ from shopcube.schemas import FOREIGN_KEYS, TABLE_ORDER, TABLE_SPECS, TableSpec
 from shopcube.session import saved
 
 FINDING = ("table_name", "check_name", "finding")
+REASONS = ("column", "number", "key", "parent")
 NUMBER_RULES = {
     "order_group": ("order_number", ("order_number",), lambda: order_number_ok("order_number")),
     "order_item": ("item_number", ("order_item_number", "order_number"),

@@ -6,12 +6,12 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopcube.operators.clean import clean_variant_attributes
 from shopcube.operators.normalize import HEADER_COLUMNS, Warehouse
-from shopcube.operators.references import blocked_lines, sort_out
+from shopcube.operators.references import REASONS, blocked_lines, sort_out
 from shopcube.plans.reference_sql import CLEAN_PRODUCT_ROWS, WITH_ALL_TABLES
 from shopcube.schemas import FEATURE_COLUMNS, TABLE_ORDER, TABLE_SPECS
 from shopcube.session import fresh_dir
@@ -80,21 +80,24 @@ def load_sound_tables(warehouse: Warehouse, location: str) -> DataFrame:
     """Load the rows that no fault touches into nine tables at ``location`` and the others, with their
     reason, into nine quarantine tables; an earlier load is replaced whole or not at all.
 
-    Returns the number of rows per table and reason; the reason of loaded rows is NULL."""
+    Returns the number of rows per table and reason; the reason of loaded rows is NULL.  Rows are counted while
+    they are written, so that the stored tables need not be read again."""
     spark = warehouse.product_feed.sparkSession
     store = VersionedTables(spark, location)
     version, loaded, counts = store.begin(), {}, []
     tables = store_tables(warehouse, f"{location}/v={version}/all")
+    reason = F.col("reason")
     for name in TABLE_ORDER:
-        sorted_out = store.write(version, f"sorted/{name}", sort_out(tables, name, loaded))
+        seen = Observation()
+        rows = sort_out(tables, name, loaded).observe(
+            seen, F.count_if(reason.isNull()).alias("loaded"), *[F.count_if(reason == r).alias(r) for r in REASONS])
+        sorted_out = store.write(version, f"sorted/{name}", rows)
         loaded[name] = store.write(version, name, sorted_out.where("reason IS NULL").drop("reason"))
         store.write(version, f"quarantine/{name}", sorted_out.where("reason IS NOT NULL"))
-        count = F.count(F.lit(1)).alias("rows")
-        by_reason = sorted_out.where("reason IS NOT NULL").groupBy("reason").agg(count)
-        counts.append(by_reason.unionByName(loaded[name].agg(count), allowMissingColumns=True).select(
-            F.lit(name).alias("table_name"), "reason", "rows"))
+        counts.append((name, None, seen.get["loaded"]))
+        counts += [(name, r, seen.get[r]) for r in REASONS if seen.get[r]]
     store.commit(version, uuid.uuid4().hex)
-    return reduce(DataFrame.unionByName, counts)
+    return spark.createDataFrame(counts, "table_name string, reason string, rows bigint")
 
 
 def load_sound_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,20 @@ def test_sound_rows_are_loaded_and_the_rest_has_reasons(spark, faulty_shop):
     }
 
 
+def test_rows_are_counted_while_they_are_written(spark, faulty_shop, tmp_path):
+    counts = soundness.load_sound_tables(Warehouse.read(spark, faulty_shop), str(tmp_path / "load"))
+    assert "Scan parquet" not in plan_text(counts)
+    stored = [(name, None, spark.read.parquet(f"{tmp_path}/load/v=1/{name}").count()) for name in TABLE_ORDER]
+    for name in TABLE_ORDER:
+        stored += [(name, *r) for r in spark.read.parquet(f"{tmp_path}/load/v=1/quarantine/{name}").groupBy("reason").count().collect()]
+    assert_same_rows([tuple(r) for r in counts.collect()], stored)
+
+
+def test_empty_exports_load_nine_empty_tables(spark, tmp_path):
+    shop = write_exports(spark, str(tmp_path / "shop"))
+    assert [tuple(r) for r in soundness.load_sound_rows(spark, shop).collect()] == [(name, None, 0) for name in TABLE_ORDER]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_findings_are_those_of_the_audit_and_rows_add_up(spark, folder):
     root = f"{data_root()}/{folder}"
